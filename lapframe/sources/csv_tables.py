@@ -10,8 +10,8 @@ from lapframe.sources import files
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 
 # A null is written as an empty field and an empty text as a pair of quotes. The reader keeps the two apart
-# only if its own name for null is something else, so it gets a Unicode noncharacter.
-_NULL_PLACEHOLDER = "￿"
+# only if its own name for null is something else, so that name holds a Unicode noncharacter.
+_NULL_PLACEHOLDER = "\uffffnull"
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
