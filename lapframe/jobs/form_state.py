@@ -11,7 +11,7 @@ from lapframe.operators.joins import matching, not_matching
 from lapframe.racing.form import DRIVER_FORM, FORM_MEANS, TEAM_FORM, Form, with_form
 from lapframe.schemas import CHRONOLOGY, DOUBLE, ENTRY, ENTRY_TYPES, LONG, TEXT
 from lapframe.sources.store import StoredTable
-from lapframe.workspace import materialize_table
+from lapframe.sources.tables import read_driver_races
 
 _FORMS = (DRIVER_FORM, TEAM_FORM)
 _TALLIES = {f"{mean}_{part}": kind for mean in FORM_MEANS for part, kind in (("sum", DOUBLE), ("count", LONG))}
@@ -58,9 +58,9 @@ class FormState:
         fresh, totals = entries.where(is_new), self.totals.read()
         formed = reduce(lambda rows, form: with_form(rows, form, _totals_of(totals, form)), _FORMS, fresh)
         # The form is stored first: until the totals move on, a repeat computes the same rows again.
-        self.entry_form.upsert(materialize_table(formed.select(ENTRY_FORM.names)), ENTRY)
+        self.entry_form.upsert(formed, ENTRY)
         added = _contributions(fresh)
-        self.totals.replace_partitions(_add_up(self.totals.read_around(added).unionByName(added)))
+        self.totals.rewrite_partitions(_add_up(self.totals.read_around(added).unionByName(added)))
         return matching(self.entry_form.read_around(entries), entries, ENTRY)
 
     def _is_after_totals(self) -> Column:
@@ -70,6 +70,15 @@ class FormState:
         return F.struct(*CHRONOLOGY) > F.struct(*(F.lit(last[name]).alias(name) for name in CHRONOLOGY))
 
 
+def update_form(spark: SparkSession, driver_races: str, output_dir: str) -> None:
+    """Advance the saved form by a table of new entries. The first table given is taken as the history."""
+    state, entries = FormState(spark, output_dir), read_driver_races(spark, driver_races)
+    if state.totals.exists():
+        state.advance(entries)
+    else:
+        state.start(entries)
+
+
 def _totals_of(totals: DataFrame, form: Form) -> DataFrame:
     return totals.where(F.col("category") == form.owner).withColumnRenamed("label", form.owner)
 

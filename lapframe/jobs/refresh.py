@@ -1,89 +1,131 @@
 """Bringing stored tables up to date with new, late and corrected records. Every job can be repeated safely."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lapframe import schemas
 from lapframe.concurrency import run_together
 from lapframe.jobs.collect import driver_race_store
-from lapframe.operators.joins import latest, lookup
+from lapframe.operators.joins import lookup
 from lapframe.racing.rollup import roll_up_feeds
 from lapframe.schemas import LAP, RACE, RACE_DRIVER
-from lapframe.sources.feeds import Feeds
+from lapframe.sources.feeds import read_checked_feeds
 from lapframe.sources.store import StoredTable
+from lapframe.sources.tables import read_checked_table
 from lapframe.workspace import materialize_table
 
 
-def received_since(moment: datetime) -> Column:
-    """Whether a feed record landed at or after ``moment``, in UTC."""
-    return F.expr(f"received_at >= TIMESTAMP_NTZ '{moment:%Y-%m-%d %H:%M:%S.%f}'")
+def received_since(moment: datetime, column: str = "received_at") -> Column:
+    """Whether a feed record landed at or after ``moment``, which is in UTC unless it names a zone."""
+    if moment.tzinfo is not None:
+        moment = moment.astimezone(UTC)
+    return F.expr(f"{column} >= TIMESTAMP_NTZ '{moment:%Y-%m-%d %H:%M:%S.%f}'")
 
 
 def lap_store(spark: SparkSession, path: str) -> StoredTable:
-    """A stored table of lap records."""
+    """A stored copy of the lap feed, repeats and corrections included."""
     return StoredTable(spark, path, schemas.RACE_LAPS)
 
 
-def result_store(spark: SparkSession, path: str) -> StoredTable:
-    """A stored table of race results."""
-    return StoredTable(spark, path, schemas.RACE_RESULTS)
-
-
-def quarantine_of(store: StoredTable) -> StoredTable:
-    """The table beside ``store`` for records that lack part of its key."""
-    return StoredTable(store.spark, f"{store.path.rstrip('/')}_quarantine", store.schema)
-
-
-def refresh_lap_seasons(laps: DataFrame, since: datetime, table_path: str) -> list[int]:
+def refresh_lap_seasons(spark: SparkSession, feeds_dir: str, table_path: str, since: datetime) -> list[int]:
     """Rewrite from the lap feed the seasons that received a record ``since`` the last load; return them."""
-    seasons = sorted(row.season for row in laps.where(received_since(since)).select("season").distinct().collect())
+    laps = read_checked_table(spark, feeds_dir, "race_laps")
+    seasons = _seasons_of(laps.where(received_since(since)))
     if seasons:
-        lap_store(laps.sparkSession, table_path).replace_partitions(laps.where(F.col("season").isin(seasons)))
+        lap_store(spark, table_path).overwrite_partitions(laps.where(F.col("season").isin(seasons)))
     return seasons
 
 
-def merge_results(results: DataFrame, table_path: str) -> DataFrame:
-    """Merge new and revised classifications into the table of current results; return the changes."""
-    return _merge_records(results, result_store(results.sparkSession, table_path), RACE_DRIVER)
-
-
-def merge_laps(laps: DataFrame, table_path: str) -> DataFrame:
-    """Merge late laps and timing corrections into the table of current laps; return the changes."""
-    return _merge_records(laps, lap_store(laps.sparkSession, table_path), LAP)
-
-
-def refresh_driver_races(feeds: Feeds, since: datetime, table_path: str) -> DataFrame:
+def refresh_driver_races(spark: SparkSession, feeds_dir: str, table_path: str, since: datetime) -> DataFrame:
     """Roll up again the races that any feed has touched ``since`` the last load; return those races.
 
-    Feeds only ever add records, so a race never loses a driver and an upsert is enough.
+    Feeds only ever add records, so a race never loses its last driver and an upsert is enough.
     """
+    feeds = read_checked_feeds(spark, feeds_dir)
     arrivals = [feed.where(received_since(since)).select(*RACE) for feed in feeds.sessions()]
     touched = materialize_table(reduce(DataFrame.unionByName, arrivals).distinct())
-    seasons = [row.season for row in touched.select("season").distinct().collect()]
+    seasons = _seasons_of(touched)
     if seasons:
         affected = feeds.for_seasons(seasons).map_sessions(lambda feed: lookup(feed, touched, RACE, "left_semi"))
-        driver_race_store(touched.sparkSession, table_path).upsert(materialize_table(roll_up_feeds(affected)), RACE)
+        driver_race_store(spark, table_path).upsert(roll_up_feeds(affected), RACE)
     return touched
 
 
-def _merge_records(records: DataFrame, store: StoredTable, keys: tuple[str, ...]) -> DataFrame:
-    """Store each key's last issued record. Returns the records that won, as ``inserted`` or ``updated``."""
-    has_key = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+def merge_laps(spark: SparkSession, feeds_dir: str, output_dir: str, since: datetime) -> None:
+    """Merge the laps and timing corrections received ``since`` the last load into the table of current laps."""
+    laps = read_checked_table(spark, feeds_dir, "race_laps")
+    CurrentRecords.of_laps(spark, output_dir).merge(laps.where(received_since(since)))
+
 
-    def merge() -> DataFrame:
-        stored = store.read_around(records).select(*keys, F.col("source_order").alias("stored_order"))
-        newer = lookup(latest(records.where(has_key), keys), stored, keys).where(
-            "stored_order IS NULL OR source_order > stored_order"
+def merge_results(spark: SparkSession, feeds_dir: str, output_dir: str, since: datetime) -> None:
+    """Merge the classifications received ``since`` the last load into the table of current results."""
+    results = read_checked_table(spark, feeds_dir, "race_results")
+    CurrentRecords.of_results(spark, output_dir).merge(results.where(received_since(since)))
+
+
+def _seasons_of(rows: DataFrame) -> list[int]:
+    return sorted(row.season for row in rows.select("season").distinct().collect())
+
+
+@dataclass(frozen=True)
+class CurrentRecords:
+    """A stored ``table`` of each key's last issued record, and a ``quarantine`` for records without a full key.
+
+    Beside the winning record, the table keeps when its key was ``first_received_at``.
+    """
+
+    table: StoredTable
+    quarantine: StoredTable
+    keys: Sequence[str]
+
+    @classmethod
+    def of_laps(cls, spark: SparkSession, folder: str) -> "CurrentRecords":
+        """The current laps stored in ``folder``."""
+        return cls._of(spark, folder, schemas.RACE_LAPS, LAP)
+
+    @classmethod
+    def of_results(cls, spark: SparkSession, folder: str) -> "CurrentRecords":
+        """The current race results stored in ``folder``."""
+        return cls._of(spark, folder, schemas.RACE_RESULTS, RACE_DRIVER)
+
+    def merge(self, records: DataFrame) -> None:
+        """Insert new keys and update revised ones. Neither arrival order nor a repeat changes the outcome."""
+        has_key = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in self.keys))
+        run_together(
+            records.sparkSession,
+            lambda: self._keep_latest(records.where(has_key)),
+            lambda: self.quarantine.append_new(records.where(~has_key), "source_order"),
         )
-        action = "nvl2(stored_order, 'updated', 'inserted') AS merge_action"
-        changes = materialize_table(newer.selectExpr(*records.columns, action))
-        store.upsert(changes, keys)
-        return changes
 
-    def set_aside() -> None:
-        quarantine_of(store).append_new(records.where(~has_key), "source_order")
+    def changes_since(self, moment: datetime) -> DataFrame:
+        """The table, with the ``merge_action`` that the records received from ``moment`` on had on each row."""
+        action = (
+            F.when(received_since(moment, "first_received_at"), "inserted")
+            .when(received_since(moment), "updated")
+            .otherwise("unchanged")
+        )
+        return self.table.read().withColumn("merge_action", action)
+
+    def _keep_latest(self, records: DataFrame) -> None:
+        arrivals = records.withColumn("first_received_at", F.col("received_at"))
+        first_received = F.min("first_received_at").alias("first_received_at")
+        fields = [name for name in records.columns if name not in self.keys]
+        merged = (
+            self.table.read_around(arrivals)
+            .unionByName(arrivals)
+            .groupBy(*self.keys)
+            .agg(F.max_by(F.struct(*fields), "source_order").alias("winner"), first_received)
+        )
+        self.table.rewrite_partitions(merged.select(*self.keys, "winner.*", "first_received_at"))
 
-    return run_together(store.spark, merge, set_aside)[0]
+    @classmethod
+    def _of(cls, spark: SparkSession, folder: str, feed: T.StructType, keys: Sequence[str]) -> "CurrentRecords":
+        current = schemas.schema_of(**schemas.types_of(feed, *feed.names), first_received_at=schemas.TIMESTAMP)
+        table = StoredTable(spark, f"{folder}/current", current)
+        return cls(table, StoredTable(spark, f"{folder}/quarantine", feed), keys)

@@ -6,6 +6,7 @@ from lapframe import schemas
 from lapframe.models.network import load_network
 from lapframe.racing.scenarios import History, score_requests
 from lapframe.sources.tables import read_checked, read_driver_races, write_table
+from lapframe.workspace import spread
 
 SCORED_SCENARIOS = "scored_scenarios"
 
@@ -15,6 +16,6 @@ def score_scenario_table(
 ) -> DataFrame:
     """Replace the table of answers. A bad request gets an outcome of its own and does not affect the others."""
     network = load_network(spark, model_dir)
-    requests = read_checked(spark, scenarios, schemas.RACE_SCENARIOS)
+    requests = spread(read_checked(spark, scenarios, schemas.RACE_SCENARIOS))
     history = History.of(read_driver_races(spark, driver_races))
     return write_table(score_requests(requests, history, network), output_dir, SCORED_SCENARIOS)

@@ -7,8 +7,6 @@ partitioning, and decide only where work runs: every choice of cuts gives the sa
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,30 +22,27 @@ SAMPLES_PER_BLOCK = 32
 
 @dataclass(frozen=True)
 class Blocks:
-    """At most ``MAX_CUTS`` positions, each a group's keys followed by order values, as a sorted array."""
+    """At most ``MAX_CUTS`` positions, each a group's keys followed by order values, as a sorted array.
+
+    ``is_split`` tells whether a row's group has any cut.
+    """
 
     keys: Sequence[str]
     cuts: Column
     cut_count: int
+    is_split: Column
 
-    def number(self, *order: Column | str) -> Column:
-        """The block of a row with these order values: the count of cuts up to it, by binary search."""
-        position = _position(self.keys, order)
-        steps = F.lit([1 << bit for bit in reversed(range(self.cut_count.bit_length()))])
-
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(self.cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
-
-        return F.aggregate(steps, F.lit(0), advance)
-
-    def in_split_group(self) -> Column:
-        """Whether a row, already given its ``BLOCK``, belongs to a group that some cut divides."""
-
-        def owns(cut: Column) -> Column:
-            same = [cut[f"_{slot}"].eqNullSafe(F.col(key)) for slot, key in enumerate(self.keys)]
-            return reduce(and_, same, cut.isNotNull())
+    def assign(self, rows: DataFrame, order: Sequence[Column | str], name: str = BLOCK) -> DataFrame:
+        """Add the block of each row's ``order`` values: the number of cuts up to it, or 0 in an unsplit group.
 
-        return owns(F.get(self.cuts, F.col(BLOCK) - 1)) | owns(F.get(self.cuts, F.col(BLOCK)))
+        The binary search takes one projection per step, which keeps it inside generated code.
+        """
+        passed, position = F.col(name), F.col("_position")
+        rows = rows.withColumns({name: F.lit(0), "_position": F.when(self.is_split, _position(self.keys, order))})
+        for step in (1 << bit for bit in reversed(range(self.cut_count.bit_length()))):
+            beyond = position >= F.get(self.cuts, passed + (step - 1))
+            rows = rows.withColumn(name, passed + F.when(beyond, step).otherwise(0))
+        return rows.drop("_position")
 
 
 def find_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Blocks | None:
@@ -60,12 +55,13 @@ def find_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     stride = min(SAMPLES_PER_BLOCK, block_rows)
     sample = rows.select(*keys, _position(keys, order).alias("_position")).sample(stride / block_rows, seed=0)
     ranked = sample.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_position")))
-    cuts = ranked.where(F.col("_rank") % stride == 0).select(F.to_json("_position")).take(MAX_CUTS)
+    group = F.xxhash64(F.lit(0), *keys)
+    cuts = ranked.where(F.col("_rank") % stride == 0).select(F.to_json("_position"), group).take(MAX_CUTS)
     if not cuts:
         return None
-    as_json = "[" + ",".join(cut[0] for cut in cuts) + "]"
-    literal = F.from_json(F.lit(as_json), T.ArrayType(sample.schema["_position"].dataType))
-    return Blocks(keys, F.sort_array(literal), len(cuts))
+    positions, groups = zip(*cuts)
+    literal = F.from_json(F.lit(f"[{','.join(positions)}]"), T.ArrayType(sample.schema["_position"].dataType))
+    return Blocks(keys, F.sort_array(literal), len(cuts), group.isin(set(groups)))
 
 
 def _position(keys: Sequence[str], order: Sequence[Column | str]) -> Column:

@@ -36,9 +36,9 @@ def running_totals(
     if blocks is None:
         return rows.withColumns(_window_sums(keys, order, before, overall))
 
-    blocked = rows.withColumn(BLOCK, blocks.number(*order))
+    blocked = blocks.assign(rows, order)
     block_totals = (
-        blocked.where(blocks.in_split_group())
+        blocked.where(blocks.is_split)
         .groupBy(*keys, BLOCK)
         .agg(*(F.sum(amount).alias(name) for name, amount in {**before, **overall}.items()))
     )

@@ -1,9 +1,8 @@
 """Correlations, straight lines, error metrics and imputation, each from one aggregate."""
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -11,21 +10,23 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's r for each ordered pair of ``columns`` as (x, y, r, row_count).
 
     Only rows with a value in every column count. r is null if either column is constant, where Spark's own
-    ``corr`` would raise a division error.
+    ``corr`` would raise a division error. Each x is a group of its own, because a single aggregate over all
+    pairs generates more code than the JVM will compile.
     """
-    slots = range(len(columns))
-    complete = rows.select(*columns).dropna()
-    moments = complete.selectExpr(
-        "count(*) AS row_count",
-        *(f"covar_pop({columns[i]}, {columns[j]}) AS c_{i}_{j}" for i, j in combinations_with_replacement(slots, 2)),
+    complete = rows.selectExpr(*(f"double({name}) AS {name}" for name in columns)).dropna()
+    # Aggregates skip this row of nulls, but it gives every x a group even if no row is complete.
+    nulls = rows.sparkSession.range(1, numPartitions=1).selectExpr(*["double(NULL)"] * len(columns))
+    values = ", ".join(f"'{name}', {name}" for name in columns)
+    covariances = ", ".join(f"'{name}', covar_pop(value, {name})" for name in columns)
+    cells = (
+        complete.union(nulls)
+        .selectExpr("*", f"stack({len(columns)}, {values}) AS (x, value)")
+        .groupBy("x")
+        .agg(F.expr(f"map({covariances}) AS covariances"), F.count("value").alias("row_count"))
+        .selectExpr("x", "covariances[x] AS xx", "explode(covariances) AS (y, xy)", "row_count")
     )
-
-    def cell(i: int, j: int) -> str:
-        covariance = f"c_{min(i, j)}_{max(i, j)}"
-        return f"struct('{columns[i]}' AS x, '{columns[j]}' AS y, {covariance} AS xy, c_{i}_{i} AS xx, c_{j}_{j} AS yy)"
-
-    cells = ", ".join(cell(i, j) for i in slots for j in slots)
-    return moments.selectExpr(f"inline(array({cells}))", "row_count").selectExpr(
+    yy = F.max(F.expr("if(x = y, xy, NULL)")).over(Window.partitionBy("y"))
+    return cells.withColumn("yy", yy).selectExpr(
         "x", "y", "CASE WHEN xx * yy > 0 THEN greatest(-1, least(1, xy / sqrt(xx * yy))) END AS r", "row_count"
     )
 

@@ -40,6 +40,11 @@ def driver_season_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.season_trend(read_table(spark, data_dir, "driver_races"))
 
 
+def championship_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each driver's running points total through each season."""
+    return history.championship_points(read_table(spark, data_dir, "driver_races"))
+
+
 def driver_finish_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every driver's finishing quartiles and whiskers, in a busier and a less busy half."""
     return history.finish_distribution(read_table(spark, data_dir, "driver_races"))

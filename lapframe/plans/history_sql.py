@@ -34,6 +34,12 @@ SELECT driver, season, count(*) AS entries, avg(finish_position) AS avg_finish
 FROM driver_races SEMI JOIN ({TOP_DRIVERS_BY_POINTS}) USING (driver) GROUP BY ALL
 """
 
+CHAMPIONSHIP_PROGRESS = """
+SELECT season, race_name, event_date, driver, points,
+       sum(coalesce(points, 0)) OVER (PARTITION BY season, driver ORDER BY event_date, race_name) AS championship_points
+FROM driver_races
+"""
+
 
 def _boxes(observations: str, key: str) -> str:
     return f"""(

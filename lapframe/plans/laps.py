@@ -29,3 +29,8 @@ def driver_race_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def main_tyre_compound(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's most used, first and last tyre compound in each race."""
     return laps.tyre_use(read_table(spark, data_dir, "race_laps"))
+
+
+def tyre_degradation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much lap time each compound loses per lap of tyre age, in each season."""
+    return laps.tyre_wear(read_table(spark, data_dir, "race_laps"))

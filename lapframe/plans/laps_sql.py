@@ -43,3 +43,17 @@ SELECT season, race_name, driver, first(tyre_compound ORDER BY uses DESC, tyre_c
        arg_max(tyre_compound, place) AS last_compound
 FROM laps GROUP BY ALL
 """
+
+TYRE_DEGRADATION = f"""
+WITH centred AS (
+    SELECT season, tyre_compound, tyre_life - avg(tyre_life) OVER run AS age,
+           lap_time_ms - avg(lap_time_ms) OVER run AS loss
+    FROM {CURRENT_LAPS}
+    WHERE track_status = '1' AND pit_in_ms IS NULL AND pit_out_ms IS NULL AND tyre_compound IS NOT NULL
+      AND lap_time_ms + tyre_life IS NOT NULL
+    WINDOW run AS (PARTITION BY season, race_name, driver, tyre_compound)
+)
+SELECT season, tyre_compound, count(*) AS laps,
+       sum(age * loss) / nullif(sum(age * age), 0) / 1000 AS seconds_per_lap_of_age
+FROM centred GROUP BY ALL
+"""

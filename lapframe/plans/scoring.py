@@ -25,6 +25,11 @@ def prediction_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout.align_predictions(predictions, holdout.BASELINES)
 
 
+def team_prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which teams each simple predictor overrates or underrates on the holdout."""
+    return holdout.errors_by_team(prediction_alignment(spark, data_dir))
+
+
 def saved_network_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved network's prediction for every archived entry."""
     rows = model_inputs(read_table(spark, data_dir, "driver_races"))

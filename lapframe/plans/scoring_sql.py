@@ -28,6 +28,11 @@ LEFT JOIN (SELECT * FROM ({PREDICTION_ALIGNMENT}) WHERE residual IS NOT NULL) US
 GROUP BY model
 """
 
+TEAM_PREDICTION_ERRORS = f"""
+SELECT model, team, count(residual) AS entries, avg(residual) AS bias, avg(abs(residual)) AS mae
+FROM ({PREDICTION_ALIGNMENT}) WHERE team IS NOT NULL GROUP BY model, team HAVING entries > 0
+"""
+
 _FIRST_RACE = "(SELECT min(label) FROM network_embeddings WHERE category = 'race_name')"
 _ASSUMED = f"""30 AS avg_sector1, 40 AS avg_sector2, 30 AS avg_sector3, avg_track_temp - 10 AS avg_air_temp,
                50 AS avg_humidity, 1 AS is_classified, {_FIRST_RACE} AS race_name"""

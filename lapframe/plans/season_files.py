@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lapframe.jobs import prepare
+from lapframe.jobs.collect import collect_seasons
 from lapframe.operators.running import with_rank
 from lapframe.racing.rollup import chronological, clean_laps
+from lapframe.schemas import FILE_LINE
 from lapframe.sources.season_files import audit_headers, only_season_files, parse_lines
 from lapframe.sources.tables import read_table, table_path
 from lapframe.workspace import scratch_folder
@@ -41,6 +43,13 @@ def prepare_driver_races(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.prepare_season_files(spark, table_path(data_dir, _ARCHIVE), scratch_folder(spark, "processed"))
 
 
+def season_files_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect the feeds into season files, and load that folder tree like anyone else's exports."""
+    folder = scratch_folder(spark, "season-files")
+    collected = collect_seasons(spark, data_dir, f"{folder}/raw")
+    return prepare.load_season_files(spark, collected.laps_dir, f"{folder}/processed").drop(*FILE_LINE)
+
+
 def driver_race_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The driver-race table as the next stage reads it back from CSV."""
     return prepare.export_driver_races(read_table(spark, data_dir, "driver_races"), scratch_folder(spark, "export"))

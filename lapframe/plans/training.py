@@ -1,7 +1,10 @@
 """Queries that train, tune and compare the models of finishing position."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
+from lapframe.concurrency import run_together
 from lapframe.jobs import reports, train, workflow
 from lapframe.models.ensembles import fit_boosting, fit_forest
 from lapframe.models.linear import cross_validate_linear, linear_prediction
@@ -10,19 +13,32 @@ from lapframe.models.network_training import train_network
 from lapframe.models.perceptron import COMPACT
 from lapframe.models.tuning import tune_forest
 from lapframe.operators.folds import with_time_folds
-from lapframe.racing.features import PRE_RACE_NUMERICS, ClassicFrame, classic_frame, model_inputs, pre_race_inputs
+from lapframe.operators.statistics import regression_metrics
+from lapframe.racing.features import (
+    PRE_RACE_NUMERICS,
+    ClassicFrame,
+    FeatureOptions,
+    classic_frame,
+    model_inputs,
+    pre_race_inputs,
+)
 from lapframe.schemas import CHRONOLOGY, ENTRY
 from lapframe.sources.tables import read_table, table_path
 from lapframe.workspace import materialize_table, scratch_folder
 
 TOP_FEATURES = 10
 
+FEATURE_SETS = {
+    "standard": FeatureOptions(),
+    "imputed_sectors": FeatureOptions(impute_sectors=True),
+    "strict_team_form": FeatureOptions(strict_team_form=True),
+    "no_race_measures": FeatureOptions(strict_team_form=True, classic_numerics=PRE_RACE_NUMERICS),
+}
+
 
 def linear_regression_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout predictions of least squares on the standardised features."""
-    frame = _classic_frame(spark, data_dir)
-    prediction = linear_prediction(frame.split("train"), len(frame.feature_names))
-    return _against_actual(frame.split("test").withColumn("prediction", prediction))
+    return _against_actual(_linear_holdout(_classic_frame(spark, data_dir)))
 
 
 def linear_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +55,18 @@ def pre_race_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return _against_actual(rows.where("split = 'test'").withColumn("prediction", prediction))
 
 
+def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The linear model's holdout error under each of the ``FEATURE_SETS``, showing how much is hindsight."""
+    entries = read_table(spark, data_dir, "driver_races")
+
+    def evaluate(name: str) -> DataFrame:
+        frame = classic_frame(entries, FEATURE_SETS[name]).materialized()
+        return regression_metrics(_linear_holdout(frame), "target", {name: "prediction"})
+
+    metrics = run_together(spark, *(partial(evaluate, name) for name in FEATURE_SETS))
+    return reduce(DataFrame.unionByName, metrics).withColumnRenamed("model", "feature_set")
+
+
 def random_forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout predictions of a forest of 100 trees of depth 10."""
     frame = _classic_frame(spark, data_dir)
@@ -125,6 +153,11 @@ def _classic_frame(spark: SparkSession, data_dir: str) -> ClassicFrame:
     return classic_frame(read_table(spark, data_dir, "driver_races")).materialized()
 
 
+def _linear_holdout(frame: ClassicFrame) -> DataFrame:
+    prediction = linear_prediction(frame.split("train"), len(frame.feature_names))
+    return frame.split("test").withColumn("prediction", prediction)
+
+
 def _model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize_table(model_inputs(read_table(spark, data_dir, "driver_races")))
 

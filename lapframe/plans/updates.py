@@ -28,10 +28,9 @@ _LAP_FIELDS = ("lap_time_ms", "sector1_ms", "sector2_ms", "sector3_ms", "tyre_co
 
 def season_partition_refresh(spark: SparkSession, data_dir: str, cutoff: datetime = FEED_CUTOFF) -> DataFrame:
     """Rewrite the seasons of a lap store that received laps since the cutoff, and describe each season."""
-    laps = read_table(spark, data_dir, "race_laps")
     store = refresh.lap_store(spark, f"{scratch_folder(spark, 'lap-store')}/laps")
-    store.overwrite(laps.where(~refresh.received_since(cutoff)))
-    rewritten = refresh.refresh_lap_seasons(laps, cutoff, store.path)
+    store.overwrite(_before(cutoff, read_table(spark, data_dir, "race_laps")))
+    rewritten = refresh.refresh_lap_seasons(spark, data_dir, store.path, cutoff)
     seasons = (
         store.read()
         .groupBy("season")
@@ -47,31 +46,28 @@ def season_partition_refresh(spark: SparkSession, data_dir: str, cutoff: datetim
 
 def race_results_upsert(spark: SparkSession, data_dir: str, cutoff: datetime = FEED_CUTOFF) -> DataFrame:
     """The table of current results after the records received since the cutoff have been merged in."""
-    results = read_table(spark, data_dir, "race_results")
-    store = refresh.result_store(spark, f"{scratch_folder(spark, 'result-store')}/results")
-    refresh.merge_results(results.where(~refresh.received_since(cutoff)), store.path)
-    refresh.merge_results(results.where(refresh.received_since(cutoff)), store.path)
-    return store.read().select(*RACE_DRIVER, "source_order", *RESULT_FIELDS)
+    folder = scratch_folder(spark, "current-results")
+    current = refresh.CurrentRecords.of_results(spark, folder)
+    current.merge(_before(cutoff, read_table(spark, data_dir, "race_results")))
+    refresh.merge_results(spark, data_dir, folder, cutoff)
+    return current.table.read().select(*RACE_DRIVER, "source_order", *RESULT_FIELDS)
 
 
 def lap_corrections_merge(spark: SparkSession, data_dir: str, cutoff: datetime = FEED_CUTOFF) -> DataFrame:
     """The table of current laps, each marked by what the records received since the cutoff did to it."""
-    laps = read_table(spark, data_dir, "race_laps")
-    store = refresh.lap_store(spark, f"{scratch_folder(spark, 'lap-store')}/laps")
-    refresh.merge_laps(laps.where(~refresh.received_since(cutoff)), store.path)
-    changes = refresh.merge_laps(laps.where(refresh.received_since(cutoff)), store.path)
-    return lookup(store.read(), changes.select("source_order", "merge_action"), ["source_order"]).selectExpr(
-        *LAP, "source_order", *_LAP_FIELDS, "coalesce(merge_action, 'unchanged') AS merge_action"
-    )
+    folder = scratch_folder(spark, "current-laps")
+    current = refresh.CurrentRecords.of_laps(spark, folder)
+    current.merge(_before(cutoff, read_table(spark, data_dir, "race_laps")))
+    refresh.merge_laps(spark, data_dir, folder, cutoff)
+    return current.changes_since(cutoff).select(*LAP, "source_order", *_LAP_FIELDS, "merge_action")
 
 
 def driver_race_incremental_refresh(spark: SparkSession, data_dir: str, cutoff: datetime = FEED_CUTOFF) -> DataFrame:
     """The driver-race table after only the races touched since the cutoff have been rolled up again."""
-    feeds = read_feeds(spark, data_dir)
     store = driver_race_store(spark, f"{scratch_folder(spark, 'driver-race-store')}/driver_races")
-    store.overwrite(roll_up_feeds(feeds.map_sessions(lambda feed: feed.where(~refresh.received_since(cutoff)))))
-    touched = refresh.refresh_driver_races(feeds, cutoff, store.path).withColumn("refreshed", F.lit(True))
-    return lookup(store.read(), touched, RACE).fillna({"refreshed": False})
+    store.overwrite(roll_up_feeds(read_feeds(spark, data_dir).map_sessions(lambda feed: _before(cutoff, feed))))
+    touched = refresh.refresh_driver_races(spark, data_dir, store.path, cutoff)
+    return lookup(store.read(), touched.withColumn("refreshed", F.lit(True)), RACE).fillna({"refreshed": False})
 
 
 def form_incremental_update(spark: SparkSession, data_dir: str, cutoff: date = FORM_CUTOFF) -> DataFrame:
@@ -93,3 +89,7 @@ def prediction_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     table.merge(with_strict_form(entries, DRIVER_FORM).withColumnRenamed("past_avg_pos", "form_pred"), "form_pred")
     return table.read()
+
+
+def _before(cutoff: datetime, feed: DataFrame) -> DataFrame:
+    return feed.where(~refresh.received_since(cutoff))

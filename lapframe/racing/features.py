@@ -43,13 +43,15 @@ class FeatureOptions:
 
     ``strict_team_form`` hides a teammate's result from the same date. ``impute_sectors`` fills missing
     sector times with their mean and ``drop_missing_targets`` leaves out entries without a finish; by
-    default both become 0 like any other missing number.
+    default both become 0 like any other missing number. ``classic_numerics`` picks the numbers that the
+    linear and tree models see.
     """
 
     last_training_season: int = LAST_TRAINING_SEASON
     strict_team_form: bool = False
     impute_sectors: bool = False
     drop_missing_targets: bool = False
+    classic_numerics: Sequence[str] = CLASSIC_NUMERICS
 
 
 DEFAULT_FEATURES = FeatureOptions()
@@ -126,11 +128,10 @@ class ClassicFrame:
         return ClassicFrame(materialize_table(self.rows), self.numerics, self.vocabulary)
 
 
-def classic_frame(
-    entries: DataFrame, options: FeatureOptions = DEFAULT_FEATURES, numerics: Sequence[str] = CLASSIC_NUMERICS
-) -> ClassicFrame:
+def classic_frame(entries: DataFrame, options: FeatureOptions = DEFAULT_FEATURES) -> ClassicFrame:
     """Build the frame of the classic models. Labels are taken from both splits, so they share one layout."""
     vocabulary = materialize_table(fit_vocabulary(entries, list(INDICATOR_SLOTS)))
     coded = attach_by_label(model_inputs(entries, options), vocabulary, list(INDICATOR_SLOTS), "code")
     slots = (f"int(nullif({category}_code, 0) - 1) AS {slot}" for category, slot in INDICATOR_SLOTS.items())
+    numerics = options.classic_numerics
     return ClassicFrame(coded.selectExpr(*ENTRY, "team", "split", *numerics, *slots, "target"), numerics, vocabulary)

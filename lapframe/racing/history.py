@@ -11,7 +11,7 @@ from lapframe.operators.quantiles import BOX_MEASURES, QUARTILES, box_statistics
 from lapframe.operators.running import descending, running_totals, top, with_rank
 from lapframe.operators.statistics import correlations, line_measures
 from lapframe.racing.collection import current_results
-from lapframe.schemas import RACE_DRIVER, SECTOR_MEANS
+from lapframe.schemas import ENTRY, RACE_DRIVER, SECTOR_MEANS
 from lapframe.workspace import materialize
 
 # The measures that the correlation chart sets against each other.
@@ -62,6 +62,13 @@ def season_trend(entries: DataFrame, count: int = 5) -> DataFrame:
     )
 
 
+def championship_points(entries: DataFrame) -> DataFrame:
+    """Each driver's points total in the season after every race. Missing points count as none."""
+    scored = entries.select(*ENTRY, "points")
+    totals = running_totals(scored, ["season", "driver"], ["event_date", "race_name"], {"earlier": F.col("points")})
+    return totals.selectExpr(*scored.columns, "earlier + coalesce(points, 0) AS championship_points")
+
+
 def ranked_entry_counts(entries: DataFrame) -> DataFrame:
     """The entries of every driver and every team, ranked within each of the two categories."""
     labels = entries.unpivot([], ["driver", "team"], "category", "label").where("label IS NOT NULL")

@@ -3,6 +3,7 @@
 import csv
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lapframe.sources import files
@@ -15,9 +16,10 @@ _NULL_PLACEHOLDER = "\uffffnull"
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
-    """An overwriting CSV writer that keeps white space and doubles quotes."""
+    """An overwriting CSV writer that keeps white space, doubles quotes and writes ``True`` and ``False``."""
+    flags = {name: F.expr(f"initcap(string(`{name}`))") for name, kind in rows.dtypes if kind == "boolean"}
     options = {**_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    return rows.write.format("csv").mode("overwrite").options(**options)
+    return rows.withColumns(flags).write.format("csv").mode("overwrite").options(**options)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -13,6 +13,7 @@ from lapframe.operators.joins import not_matching
 from lapframe.session import table_buckets
 from lapframe.sources import files
 from lapframe.sources.staging import StagedWrite
+from lapframe.workspace import materialize_table
 
 _BUCKET = "bucket"
 
@@ -64,29 +65,41 @@ class StoredTable:
             self.overwrite(rows)
 
     def append_new(self, records: DataFrame, number: str) -> None:
-        """Add, once each, the records whose ``number`` is not stored yet. Repeating this adds nothing.
+        """Add the records whose ``number`` is not stored yet, without copies. Repeating this adds nothing.
 
         Only stored numbers within the range of ``records`` are compared, so files of older ones are skipped.
         """
-        lowest, highest = records.agg(F.min(number), F.max(number)).first()
-        if lowest is not None:
+        records = records.selectExpr(*self.schema.names)
+        if self.exists():
+            lowest, highest = records.agg(F.min(number), F.max(number)).first()
             stored = self.read_around(records).where(F.col(number).between(lowest, highest))
-            self.append(not_matching(records.dropDuplicates([number]), stored, [number]))
+            records = not_matching(records, stored, [number])
+        self.append(records.distinct())
+
+    def overwrite_partitions(self, rows: DataFrame) -> None:
+        """Make ``rows``, which must not be computed from the table, the content of the buckets they fall in.
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the content of the buckets that they fall in. Other files stay untouched."""
+        Other files stay untouched. After a stop, the same call completes the change.
+        """
+        if self.exists():
+            self._staged_write().finish()
+            self._publish(self._arrange(rows))
+        else:
+            self.overwrite(rows)
+
+    def rewrite_partitions(self, rows: DataFrame) -> None:
+        """Like ``overwrite_partitions`` for rows computed from the table: all buckets change, or none."""
         if self.exists():
             self._staged_write().write(self._arrange(rows))
         else:
             self.overwrite(rows)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Store ``rows`` in place of any stored rows with the same keys.
-
-        ``rows`` is read more than once, so materialize it if it is costly.
-        """
-        changes = rows.selectExpr(*self.schema.names)
-        self.replace_partitions(not_matching(self.read_around(changes), changes, keys).unionByName(changes))
+        """Store ``rows`` in place of any stored rows with the same keys."""
+        if self.exists():
+            changes = materialize_table(rows.selectExpr(*self.schema.names))
+            rows = not_matching(self.read_around(changes), changes, keys).unionByName(changes)
+        self.rewrite_partitions(rows)
 
     def _scan(self) -> DataFrame:
         schema = T.StructType([*self.schema.fields, T.StructField(_BUCKET, T.IntegerType())])
@@ -96,10 +109,10 @@ class StoredTable:
         return self.spark.read.schema(schema).parquet(self.path)
 
     def _staged_write(self) -> StagedWrite:
-        def publish(rows: DataFrame) -> None:
-            self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.path)
+        return StagedWrite(self.spark, self.path, self._publish)
 
-        return StagedWrite(self.spark, self.path, publish)
+    def _publish(self, rows: DataFrame) -> None:
+        self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.path)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Gather each bucket's rows into few files; Spark splits a bucket that is too large for one task."""

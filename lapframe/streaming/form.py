@@ -58,7 +58,7 @@ def start_form_totals(
 
         stored = totals.read_around(changes)
         pending = lookup(changes, stored.where(F.col("batch_id") == batch_id), _LABEL, "left_anti")
-        totals.replace_partitions(_add_up(stored.unionByName(pending)))
+        totals.rewrite_partitions(_add_up(stored.unionByName(pending)))
         records.append(arrivals)
 
     results = read_stream(spark, table_path(feeds_dir, "race_results"), schemas.RACE_RESULTS, cadence)

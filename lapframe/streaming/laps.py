@@ -92,7 +92,7 @@ def start_race_pace(
 
     def update(laps: DataFrame, _: int) -> None:
         earlier = matching(records.read_around(laps), laps, RACE_DRIVER)
-        table.upsert(materialize_table(corrected_pace(earlier.unionByName(laps))), RACE_DRIVER)
+        table.upsert(corrected_pace(earlier.unionByName(laps)), RACE_DRIVER)
         records.append(laps)
 
     arrivals = _feed(spark, feeds_dir, "race_laps", cadence).where(has_lap_key()).select(_PACE_RECORDS.names)
@@ -114,8 +114,7 @@ def start_weather_matching(
         new_readings = batch.where("source_order IS NULL").select(schemas.WEATHER_SAMPLES.names)
         reopened = matching(table.read_around(new_readings), new_readings, RACE).select(*_LAP_MOMENT)
         weather = matching(readings.read_around(batch), batch, RACE).unionByName(new_readings)
-        matches = with_weather(reopened.unionByName(new_laps).distinct(), weather)
-        table.upsert(materialize_table(matches), ["source_order"])
+        table.upsert(with_weather(reopened.unionByName(new_laps), weather).distinct(), ["source_order"])
         readings.append(new_readings)
 
     laps = _feed(spark, feeds_dir, "race_laps", cadence).select(*_LAP_MOMENT)

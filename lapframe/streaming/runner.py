@@ -45,12 +45,4 @@ def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], output_dir: str, cadence: Cadence
 ) -> StreamingQuery:
     """Pass each batch and its number to ``handle``. After a stop, the last batch is passed again unchanged."""
-
-    def handle_cached(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            handle(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    return cadence.start(stream.writeStream.foreachBatch(handle_cached), output_dir)
+    return cadence.start(stream.writeStream.foreachBatch(handle), output_dir)

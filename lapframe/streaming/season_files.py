@@ -40,7 +40,7 @@ def start_season_file_ingest(
         def write(rows: DataFrame, table: str) -> None:
             rows.write.mode("overwrite").parquet(f"{output_dir}/{table}/batch={batch_id}")
 
-        lines = batch if archived else season_files.number_lines(batch)
+        lines = materialize_table(batch) if archived else season_files.number_lines(batch)
         parsed = materialize_table(season_files.parse_lines(lines))
         run_together(
             spark,

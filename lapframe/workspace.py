@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapframe.session import task_slots
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -39,3 +41,9 @@ def materialize_table(rows: DataFrame) -> DataFrame:
     path = scratch_folder(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out the rows of a few well-compressed files to every core, ahead of costly work on each row."""
+    slots = task_slots(scan.sparkSession)
+    return scan.repartition(slots) if scan.rdd.getNumPartitions() < slots else scan

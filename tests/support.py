@@ -1,12 +1,16 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -33,6 +37,38 @@ def write_part(folder: Path, name: str, rows: Iterable[Mapping], part: int = 0)
     pq.write_table(arrow_table(rows, schemas.TABLES[name]), table / f"part-{part:03}.parquet")
 
 
+def write_tree(folder: Path, lines: Iterable[Mapping]) -> None:
+    """Write the rows of a line archive as the files that they stand for."""
+    for line in sorted(lines, key=lambda line: line["line_no"]):
+        path = folder / line["file_path"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        with path.open("a", encoding="utf-8") as file:
+            file.write(line["line_text"] + "\n")
+
+
+def data_files(folder: str | Path) -> set[Path]:
+    """The part files under a folder. Spark names them anew on every write."""
+    return {path for path in Path(folder).rglob("*") if path.is_file() and not path.name.startswith((".", "_"))}
+
+
+class SimulatedStop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at(owner: object, name: str, call: int = 1) -> Iterator[None]:
+    """Expect the block to be stopped just before the ``call``-th call of ``owner.name``."""
+    original, calls = getattr(owner, name), count(1)
+
+    def stop_or_call(*args: object, **kwargs: object) -> object:
+        if next(calls) == call:
+            raise SimulatedStop("SimulatedStop")
+        return original(*args, **kwargs)
+
+    with mock.patch.object(owner, name, stop_or_call), pytest.raises(Exception, match="SimulatedStop"):
+        yield
+
+
 def database(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view of each named table in the folder."""
     connection = duckdb.connect()
