@@ -30,7 +30,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The column names of a CSV table; raises ``FileNotFoundError`` if it has no files."""
     files.require(spark, path)
-    first_line = spark.read.text(path, recursiveFileLookup=True).first()
+    first_line = spark.read.text(path, recursiveFileLookup=True).where("_metadata.file_block_start = 0").first()
     if first_line is None:
         raise FileNotFoundError(f"{path} holds no CSV file with a header")
     return next(csv.reader([first_line.value]))

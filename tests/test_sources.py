@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lapframe import schemas
@@ -72,6 +73,12 @@ def test_too_many_files_to_broadcast_are_parsed_alike(spark, odd_dir, monkeypatc
     assert_same_rows(season_files.parse_lines(lines), broadcast)
 
 
+def test_archived_lines_without_their_header_are_an_error(spark):
+    lines = frame(spark, schemas.SEASON_FILE_LINES, [("season_2020.csv", 2, "2020,Hill Cup")])
+    with pytest.raises(PySparkException, match="without their header"):
+        season_files.parse_lines(lines).collect()
+
+
 def test_a_folder_without_season_files_is_an_error(spark, tmp_path):
     (tmp_path / "season_2020.csv.gz").write_bytes(gzip.compress(b"season\n2020\n"))
     with pytest.raises(FileNotFoundError, match="season_"):
