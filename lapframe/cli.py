@@ -25,7 +25,7 @@ _PATHS = {
     "scenarios": "Parquet table of what-if requests",
     "predictions": "CSV predictions table written by train-classic",
     "model_dir": "folder of the saved network",
-    "table_path": "stored table",
+    "table_dir": "folder of the stored table",
     "output_dir": "folder for the results",
 }
 
@@ -92,7 +92,7 @@ class _Command(NamedTuple):
 
 
 _FEEDS_TO_FOLDER = ("feeds_dir", "output_dir")
-_FEEDS_TO_TABLE = ("feeds_dir", "table_path")
+_FEEDS_TO_TABLE = ("feeds_dir", "table_dir")
 _SCORING = ("scenarios", "driver_races", "model_dir", "output_dir")
 
 COMMANDS = {
@@ -101,7 +101,8 @@ COMMANDS = {
     "collect": _Command(collect.collect_seasons, _FEEDS_TO_FOLDER, _SEASONS),
     "prepare": _Command(prepare.prepare_season_files, ("raw", "processed_dir"), _ROLL_UP),
     "roll-up": _Command(collect.build_driver_races, _FEEDS_TO_TABLE),
-    "explore": _Command(reports.write_exploratory_report, ("driver_races", *_FEEDS_TO_FOLDER)),
+    "explore": _Command(reports.write_prepared_report, ("processed_dir", "output_dir")),
+    "explore-feeds": _Command(reports.write_exploratory_report, ("driver_races", *_FEEDS_TO_FOLDER)),
     "dashboard": _Command(reports.write_dashboard_tables, ("driver_races", "output_dir")),
     "train-classic": _Command(train.train_classic, ("driver_races", "output_dir"), _MODELS),
     "network-inputs": _Command(train.prepare_network_inputs, ("driver_races", "output_dir"), _FEATURES),

@@ -41,7 +41,7 @@ class FormState:
     def start(self, history: DataFrame) -> None:
         """Replace the state by the totals of ``history``."""
         if self.entry_form.exists():
-            self.entry_form.overwrite(self.spark.createDataFrame([], ENTRY_FORM))
+            self.entry_form.overwrite(self.entry_form.read().limit(0))
         self.totals.overwrite(_add_up(_contributions(history)))
 
     def advance(self, entries: DataFrame) -> DataFrame:

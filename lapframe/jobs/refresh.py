@@ -28,32 +28,36 @@ def received_since(moment: datetime, column: str = "received_at") -> Column:
     return F.expr(f"{column} >= TIMESTAMP_NTZ '{moment:%Y-%m-%d %H:%M:%S.%f}'")
 
 
-def lap_store(spark: SparkSession, path: str) -> StoredTable:
+def lap_store(spark: SparkSession, folder: str) -> StoredTable:
     """A stored copy of the lap feed, repeats and corrections included."""
-    return StoredTable(spark, path, schemas.RACE_LAPS)
+    return StoredTable(spark, folder, schemas.RACE_LAPS)
 
 
-def refresh_lap_seasons(spark: SparkSession, feeds_dir: str, table_path: str, since: datetime) -> list[int]:
-    """Rewrite from the lap feed the seasons that received a record ``since`` the last load; return them."""
-    laps = read_checked_table(spark, feeds_dir, "race_laps")
-    seasons = _seasons_of(laps.where(received_since(since)))
+def refresh_lap_seasons(spark: SparkSession, feeds_dir: str, table_dir: str, since: datetime) -> list[int]:
+    """Rewrite from the lap feed the seasons that received a record ``since`` the last load; return them.
+
+    If there has been no load yet, all seasons are written.
+    """
+    laps, store = read_checked_table(spark, feeds_dir, "race_laps"), lap_store(spark, table_dir)
+    seasons = _seasons_of(laps.where(received_since(since)) if store.exists() else laps)
     if seasons:
-        lap_store(spark, table_path).overwrite_partitions(laps.where(F.col("season").isin(seasons)))
+        store.overwrite_partitions(laps.where(F.col("season").isin(seasons)))
     return seasons
 
 
-def refresh_driver_races(spark: SparkSession, feeds_dir: str, table_path: str, since: datetime) -> DataFrame:
+def refresh_driver_races(spark: SparkSession, feeds_dir: str, table_dir: str, since: datetime) -> DataFrame:
     """Roll up again the races that any feed has touched ``since`` the last load; return those races.
 
     Feeds only ever add records, so a race never loses its last driver and an upsert is enough.
     """
-    feeds = read_checked_feeds(spark, feeds_dir)
+    feeds, store = read_checked_feeds(spark, feeds_dir), driver_race_store(spark, table_dir)
+    store.require()
     arrivals = [feed.where(received_since(since)).select(*RACE) for feed in feeds.sessions()]
     touched = materialize_table(reduce(DataFrame.unionByName, arrivals).distinct())
     seasons = _seasons_of(touched)
     if seasons:
         affected = feeds.for_seasons(seasons).map_sessions(lambda feed: lookup(feed, touched, RACE, "left_semi"))
-        driver_race_store(spark, table_path).upsert(roll_up_feeds(affected), RACE)
+        store.upsert(roll_up_feeds(affected), RACE)
     return touched
 
 

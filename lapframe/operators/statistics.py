@@ -1,4 +1,8 @@
-"""Correlations, straight lines, error metrics and imputation, each from one aggregate."""
+"""Correlations, straight lines, error metrics and imputation, each from one aggregate.
+
+Whether a column is constant is decided by its extremes. Its variance would not do: merging the moments of
+several partitions can leave a rounding error where there should be zero.
+"""
 
 from collections.abc import Sequence
 
@@ -13,31 +17,41 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     ``corr`` would raise a division error. Each x is a group of its own, because a single aggregate over all
     pairs generates more code than the JVM will compile.
     """
-    complete = rows.selectExpr(*(f"double({name}) AS {name}" for name in columns)).dropna()
+    complete = rows.selectExpr(*(f"double({name}) AS _{name}" for name in columns)).dropna()
     # Aggregates skip this row of nulls, but it gives every x a group even if no row is complete.
     nulls = rows.sparkSession.range(1, numPartitions=1).selectExpr(*["double(NULL)"] * len(columns))
-    values = ", ".join(f"'{name}', {name}" for name in columns)
-    covariances = ", ".join(f"'{name}', covar_pop(value, {name})" for name in columns)
+    values = ", ".join(f"'{name}', _{name}" for name in columns)
+    covariances = ", ".join(f"'{name}', covar_pop(value, _{name})" for name in columns)
     cells = (
         complete.union(nulls)
         .selectExpr("*", f"stack({len(columns)}, {values}) AS (x, value)")
         .groupBy("x")
-        .agg(F.expr(f"map({covariances}) AS covariances"), F.count("value").alias("row_count"))
-        .selectExpr("x", "covariances[x] AS xx", "explode(covariances) AS (y, xy)", "row_count")
+        .agg(
+            F.expr(f"map({covariances}) AS covariances"),
+            F.expr("min(value) < max(value) AS varies"),
+            F.expr("count(value) AS row_count"),
+        )
+        .selectExpr("x", "if(varies, covariances[x], NULL) AS xx", "explode(covariances) AS (y, xy)", "row_count")
     )
-    yy = F.max(F.expr("if(x = y, xy, NULL)")).over(Window.partitionBy("y"))
+    yy = F.max(F.expr("if(x = y, xx, NULL)")).over(Window.partitionBy("y"))
     return cells.withColumn("yy", yy).selectExpr(
         "x", "y", "CASE WHEN xx * yy > 0 THEN greatest(-1, least(1, xy / sqrt(xx * yy))) END AS r", "row_count"
     )
 
 
+def varies(name: str, paired_with: str) -> str:
+    """An SQL aggregate for whether a column takes two values among the rows where another one is present."""
+    paired = f"FILTER (WHERE {paired_with} IS NOT NULL)"
+    return f"(min({name}) {paired} < max({name}) {paired})"
+
+
 def line_measures(y: str, x: str) -> list[Column]:
     """Aggregates for the least-squares line of ``y`` on ``x``; each is null where it is undefined."""
     return [
         F.expr(f"regr_count({y}, {x}) AS row_count"),
-        F.expr(f"regr_slope({y}, {x}) AS slope"),
-        F.expr(f"regr_intercept({y}, {x}) AS intercept"),
-        F.expr(f"CASE WHEN regr_sxx({y}, {x}) > 0 AND regr_syy({y}, {x}) > 0 THEN regr_r2({y}, {x}) END AS r2"),
+        F.expr(f"if({varies(x, y)}, regr_slope({y}, {x}), NULL) AS slope"),
+        F.expr(f"if({varies(x, y)}, regr_intercept({y}, {x}), NULL) AS intercept"),
+        F.expr(f"if({varies(x, y)} AND {varies(y, x)}, regr_r2({y}, {x}), NULL) AS r2"),
     ]
 
 
@@ -50,7 +64,7 @@ def regression_metrics(rows: DataFrame, actual: str, predictions: dict[str, str]
 
     def scores(model: str, prediction: str) -> str:
         error = f"(double({actual}) - {prediction})"
-        variance = f"var_pop({actual}) FILTER (WHERE {prediction} IS NOT NULL)"
+        variance = f"if({varies(actual, prediction)}, var_pop({actual}) FILTER (WHERE {prediction} IS NOT NULL), 0)"
         return f"""struct('{model}' AS model,
                           count({error}) AS row_count,
                           sqrt(avg({error} * {error})) AS rmse,

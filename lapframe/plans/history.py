@@ -82,8 +82,7 @@ def lap_time_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_lap_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated lap-time quartiles and tails for every team and season."""
-    lap_times = history.team_lap_times(*read_tables(spark, data_dir, "race_laps", "race_results"))
-    return history.estimated_lap_quantiles(lap_times)
+    return history.estimated_lap_quantiles(_lap_times(spark, data_dir))
 
 
 def exploratory_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,5 +97,9 @@ def history_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.long_form(reports.write_dashboard_tables(spark, entries, output))
 
 
+def _lap_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.feed_lap_times(*read_tables(spark, data_dir, "race_laps", "race_results"))
+
+
 def _top_team_lap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.top_team_lap_counts(*read_tables(spark, data_dir, "driver_races", "race_laps", "race_results"))
+    return history.top_team_lap_counts(read_table(spark, data_dir, "driver_races"), _lap_times(spark, data_dir))

@@ -22,9 +22,9 @@ from lapframe.racing.features import (
     model_inputs,
     pre_race_inputs,
 )
-from lapframe.schemas import CHRONOLOGY, ENTRY
+from lapframe.schemas import CHRONOLOGY, DOUBLE, ENTRY, INT, LONG, schema_of
 from lapframe.sources.tables import read_table, table_path
-from lapframe.workspace import materialize_table, scratch_folder
+from lapframe.workspace import materialize_table, scratch_folder, small_table
 
 TOP_FEATURES = 10
 
@@ -116,7 +116,7 @@ def neural_training_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     saved_inputs = train.read_network_inputs(spark, f"{folder}/inputs")
     run = train_network(saved_inputs, COMPACT, f"{folder}/training", stint_epochs=1)
     passes = [(epoch, run.train_rows, loss) for epoch, loss in enumerate(run.losses, start=1)]
-    return spark.createDataFrame(passes, "epoch int, train_rows bigint, train_mse double")
+    return small_table(spark, passes, schema_of(epoch=INT, train_rows=LONG, train_mse=DOUBLE))
 
 
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,9 +28,9 @@ _LAP_FIELDS = ("lap_time_ms", "sector1_ms", "sector2_ms", "sector3_ms", "tyre_co
 
 def season_partition_refresh(spark: SparkSession, data_dir: str, cutoff: datetime = FEED_CUTOFF) -> DataFrame:
     """Rewrite the seasons of a lap store that received laps since the cutoff, and describe each season."""
-    store = refresh.lap_store(spark, f"{scratch_folder(spark, 'lap-store')}/laps")
+    store = refresh.lap_store(spark, scratch_folder(spark, "lap-store"))
     store.overwrite(_before(cutoff, read_table(spark, data_dir, "race_laps")))
-    rewritten = refresh.refresh_lap_seasons(spark, data_dir, store.path, cutoff)
+    rewritten = refresh.refresh_lap_seasons(spark, data_dir, store.folder, cutoff)
     seasons = (
         store.read()
         .groupBy("season")
@@ -64,9 +64,9 @@ def lap_corrections_merge(spark: SparkSession, data_dir: str, cutoff: datetime =
 
 def driver_race_incremental_refresh(spark: SparkSession, data_dir: str, cutoff: datetime = FEED_CUTOFF) -> DataFrame:
     """The driver-race table after only the races touched since the cutoff have been rolled up again."""
-    store = driver_race_store(spark, f"{scratch_folder(spark, 'driver-race-store')}/driver_races")
+    store = driver_race_store(spark, scratch_folder(spark, "driver-races"))
     store.overwrite(roll_up_feeds(read_feeds(spark, data_dir).map_sessions(lambda feed: _before(cutoff, feed))))
-    touched = refresh.refresh_driver_races(spark, data_dir, store.path, cutoff)
+    touched = refresh.refresh_driver_races(spark, data_dir, store.folder, cutoff)
     return lookup(store.read(), touched.withColumn("refreshed", F.lit(True)), RACE).fillna({"refreshed": False})
 
 

@@ -1,7 +1,5 @@
 """Rankings, distributions and trends over the driver-race table: the numbers behind the charts."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -117,18 +115,23 @@ def measure_correlations(entries: DataFrame) -> DataFrame:
     return correlations(entries.withColumn("position_gain", position_gain()), CORRELATED_MEASURES)
 
 
-def team_lap_times(laps: DataFrame, results: DataFrame, teams: Sequence[str] | None = None) -> DataFrame:
-    """The (team, season, lap_time_ms) of every timed lap, of the given teams or of all."""
-    seats = current_results(results, ["team"])
-    seats = seats.where(F.isnotnull("team") if teams is None else F.col("team").isin(list(teams)))
+def feed_lap_times(laps: DataFrame, results: DataFrame) -> DataFrame:
+    """The (team, season, lap_time_ms) of every timed lap in the feed whose driver has a team."""
+    seats = current_results(results, ["team"]).where("team IS NOT NULL")
     timed = laps.where("lap_time_ms IS NOT NULL")
     return lookup(timed, seats, RACE_DRIVER, "inner").select("team", "season", "lap_time_ms")
 
 
-def top_team_lap_counts(entries: DataFrame, laps: DataFrame, results: DataFrame, count: int = 10) -> DataFrame:
+def cleaned_lap_times(laps: DataFrame) -> DataFrame:
+    """The same columns from the cleaned-lap table, whose seconds are kept to the microsecond."""
+    timed = laps.where("team IS NOT NULL AND lap_time IS NOT NULL")
+    return timed.selectExpr("team", "season", "rint(lap_time * 1e6) / 1000 AS lap_time_ms")
+
+
+def top_team_lap_counts(entries: DataFrame, lap_times: DataFrame, count: int = 10) -> DataFrame:
     """How often each of the ``count`` teams with the highest mean points ran each lap time."""
     teams = [row.team for row in top_teams(entries, count).select("team").collect()]
-    return value_counts(team_lap_times(laps, results, teams), ["team"], "lap_time_ms")
+    return value_counts(lap_times.where(F.col("team").isin(teams)), ["team"], "lap_time_ms")
 
 
 def lap_time_boxes(lap_counts: DataFrame) -> DataFrame:

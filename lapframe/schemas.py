@@ -121,6 +121,7 @@ SEASON_LAPS = schema_of(
     **_WEATHER,
     track_status=TEXT,
 )
+CLEANED_LAPS = schema_of(**types_of(SEASON_LAPS, *SEASON_LAPS.names), pitted=INT)
 
 _DRIVER_RACE = {
     **ENTRY_TYPES,

@@ -13,14 +13,14 @@ from lapframe.operators.joins import not_matching
 from lapframe.session import table_buckets
 from lapframe.sources import files
 from lapframe.sources.staging import StagedWrite
-from lapframe.workspace import materialize_table
+from lapframe.workspace import materialize_table, small_table
 
 _BUCKET = "bucket"
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table laid out as ``<partition_by>=<value>/bucket=<hash of bucket_by>``.
+    """A table laid out as ``<folder>/rows/<partition_by>=<value>/bucket=<hash of bucket_by>``.
 
     ``partition_by`` must have few values, as seasons do. The buckets keep the cost of a small change low:
     a correction to one race rewrites one bucket of one season. Their number is fixed when the table is
@@ -28,15 +28,25 @@ class StoredTable:
     """
 
     spark: SparkSession
-    path: str
+    folder: str
     schema: T.StructType
     partition_by: str = "season"
     bucket_by: str = "race_name"
 
+    @property
+    def path(self) -> str:
+        """Where the Parquet files are."""
+        return f"{self.folder}/rows"
+
     def exists(self) -> bool:
         """Whether a first load has been completed."""
         return self._buckets() is not None
 
+    def require(self) -> None:
+        """Raise ``FileNotFoundError`` unless a first load has been completed."""
+        if not self.exists():
+            raise FileNotFoundError(f"{self.folder} holds no table yet")
+
     def read(self) -> DataFrame:
         """All rows; none before the first load."""
         return self._scan().selectExpr(*self.schema.names)
@@ -104,7 +114,7 @@ class StoredTable:
     def _scan(self) -> DataFrame:
         schema = T.StructType([*self.schema.fields, T.StructField(_BUCKET, T.IntegerType())])
         if not self.exists():
-            return self.spark.createDataFrame([], schema).limit(0)
+            return small_table(self.spark, [], schema)
         self._staged_write().finish()
         return self.spark.read.schema(schema).parquet(self.path)
 

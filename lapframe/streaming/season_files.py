@@ -12,7 +12,7 @@ from lapframe.racing.rollup import clean_laps
 from lapframe.sources import files, season_files
 from lapframe.sources.tables import is_parquet
 from lapframe.streaming.runner import CATCH_UP, Cadence, for_each_batch, read_stream
-from lapframe.workspace import materialize_table
+from lapframe.workspace import materialize_table, small_table
 
 CLEANED_LAPS = "cleaned_laps"
 REJECTED_LINES = "rejected_lines"
@@ -56,7 +56,7 @@ def file_accounts(spark: SparkSession, output_dir: str) -> DataFrame:
     """Per ingested file: its laps, timed laps, pit laps and rejected lines."""
     path = f"{output_dir}/{FILE_ACCOUNTS}"
     if not files.exists(spark, path):
-        return spark.createDataFrame([], _ACCOUNT)
+        return small_table(spark, [], _ACCOUNT)
     return spark.read.schema(_ACCOUNT).parquet(path).drop("batch")
 
 

@@ -2,8 +2,12 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from lapframe.session import task_slots
 
@@ -43,6 +47,12 @@ def materialize_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType) -> DataFrame:
+    """A few rows from this process as a table. Passing them as Arrow needs no Python workers."""
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal out the rows of a few well-compressed files to every core, ahead of costly work on each row."""
     slots = task_slots(scan.sparkSession)

@@ -103,7 +103,7 @@ def test_refreshing_seasons_twice_leaves_the_feed_and_untouched_files(spark, odd
     store.overwrite(early(laps))
     closed_season = data_files(Path(store.path) / "season=2022")
     for _ in range(2):
-        assert refresh.refresh_lap_seasons(spark, odd_dir, store.path, FEED_CUTOFF) == [2023, 2024, 2025]
+        assert refresh.refresh_lap_seasons(spark, odd_dir, store.folder, FEED_CUTOFF) == [2023, 2024, 2025]
     assert_same_rows(store.read(), laps)
     assert closed_season and closed_season <= data_files(store.path)
 
@@ -126,8 +126,8 @@ def test_a_stopped_and_repeated_race_refresh_equals_a_rebuild(spark, odd_dir, tm
     store.overwrite(roll_up_feeds(read_feeds(spark, odd_dir).map_sessions(early)))
     closed_season = data_files(Path(store.path) / "season=2022")
     with stopping_at(StoredTable, "_publish"):
-        refresh.refresh_driver_races(spark, odd_dir, store.path, FEED_CUTOFF)
-    refresh.refresh_driver_races(spark, odd_dir, store.path, FEED_CUTOFF)
+        refresh.refresh_driver_races(spark, odd_dir, store.folder, FEED_CUTOFF)
+    refresh.refresh_driver_races(spark, odd_dir, store.folder, FEED_CUTOFF)
     assert_matches_sql(store.read(), feeds_sql.FEEDS_TO_DRIVER_RACES, odd_dir)
     assert closed_season and closed_season <= data_files(store.path)
 
@@ -157,11 +157,25 @@ def test_reports_fail_before_writing_if_an_input_is_missing(spark, odd_dir, tmp_
     assert not data_files(tmp_path)
 
 
+def test_the_report_from_prepared_tables_covers_the_collected_laps(spark, odd_dir, tmp_path):
+    collected_laps = f"race_laps SEMI JOIN {feeds_sql.COLLECTABLE_ENTRIES} USING (season, race_name, driver)"
+    for name, sql in {
+        "driver_races": feeds_sql.FEEDS_TO_DRIVER_RACES,
+        "race_results": "SELECT * FROM race_results",
+        "race_laps": f"SELECT * FROM {collected_laps}",
+    }.items():
+        write_part(tmp_path, name, database(odd_dir).sql(sql).to_arrow_table().to_pylist())
+
+    processed = str(tmp_path / "processed")
+    prepare.prepare_collected(spark, collect.collect_seasons(spark, odd_dir, str(tmp_path)).laps_dir, processed)
+    report = reports.write_prepared_report(spark, processed, str(tmp_path / "report"))
+    assert_matches_sql(reports.long_form(report), history_sql.EXPLORATORY_REPORT, tmp_path)
+
+
 def test_the_command_line_replaces_a_report_from_the_csv_table(spark, odd_dir, tmp_path):
-    exported = str(tmp_path / "driver_races")
-    prepare.export_driver_races(read_table(spark, odd_dir, "driver_races"), exported)
+    prepare.export_driver_races(read_table(spark, odd_dir, "driver_races"), str(tmp_path))
     for _ in range(2):
-        cli.main(["dashboard", exported, str(tmp_path)])
+        cli.main(["dashboard", str(tmp_path / prepare.DRIVER_RACES), str(tmp_path)])
     written = spark.read.parquet(table_path(str(tmp_path), "driver_position_gain"))
     assert_matches_sql(written, history_sql.DRIVER_POSITION_GAIN, odd_dir)
 

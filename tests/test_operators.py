@@ -158,3 +158,12 @@ def test_scaler_uses_the_population_deviation_and_zeroes_a_constant(spark):
     rows = frame(spark, "a double, b double", [(1.0, 0.1), (2.0, 0.1), (3.0, 0.1)])
     scaler = Scaler.from_table(fit_scaler(rows, ["a", "b"]), ["a", "b"])
     assert_same_rows(rows.withColumns(scaler.scores()), [(-(1.5**0.5), 0.0), (0.0, 0.0), (1.5**0.5, 0.0)])
+
+
+def test_a_constant_is_recognised_although_merging_partitions_blurs_its_mean(spark):
+    rows = spark.range(0, 49 * 4, numPartitions=4).selectExpr("double(id) AS x", "if(id < 0, 0D, 1D) AS flat")
+    assert rows.agg(F.var_pop("flat")).first()[0] > 0
+    assert {row.r for row in correlations(rows, ["x", "flat"]).where("'flat' IN (x, y)").collect()} == {None}
+    assert_same_rows(rows.agg(*line_measures("x", "flat")), [(196, None, None, None)])
+    assert_same_rows(rows.agg(*line_measures("flat", "x")), [(196, 0.0, 1.0, None)])
+    assert regression_metrics(rows, "flat", {"model": "x"}).first().r2 is None
