@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from lapframe import schemas
 from lapframe.concurrency import run_together
 from lapframe.jobs.collect import driver_race_store
-from lapframe.operators.joins import lookup
+from lapframe.operators.joins import latest, lookup
 from lapframe.racing.rollup import roll_up_feeds
 from lapframe.schemas import LAP, RACE, RACE_DRIVER
 from lapframe.sources.feeds import read_checked_feeds
@@ -118,15 +118,8 @@ class CurrentRecords:
 
     def _keep_latest(self, records: DataFrame) -> None:
         arrivals = records.withColumn("first_received_at", F.col("received_at"))
-        first_received = F.min("first_received_at").alias("first_received_at")
-        fields = [name for name in records.columns if name not in self.keys]
-        merged = (
-            self.table.read_around(arrivals)
-            .unionByName(arrivals)
-            .groupBy(*self.keys)
-            .agg(F.max_by(F.struct(*fields), "source_order").alias("winner"), first_received)
-        )
-        self.table.rewrite_partitions(merged.select(*self.keys, "winner.*", "first_received_at"))
+        known = self.table.read_around(arrivals).unionByName(arrivals)
+        self.table.rewrite_partitions(latest(known, self.keys, first_received_at=F.min("first_received_at")))
 
     @classmethod
     def _of(cls, spark: SparkSession, folder: str, feed: T.StructType, keys: Sequence[str]) -> "CurrentRecords":

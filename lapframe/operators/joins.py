@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _DIGEST = "_key_digest"
@@ -31,8 +31,12 @@ def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
-def latest(records: DataFrame, keys: Sequence[str], version: str = "source_order") -> DataFrame:
-    """Each key's record with the highest ``version``, whole. Tasks reduce their records before the shuffle."""
-    values = [name for name in records.columns if name not in keys]
-    newest = F.max_by(F.struct(*values), version).alias("_newest")
-    return records.groupBy(*keys).agg(newest).select(*keys, "_newest.*")
+def latest(records: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
+    """Each key's record with the highest ``source_order``, whole, and any ``measures`` over all its records.
+
+    Tasks reduce their own records before the shuffle, so a key that is corrected very often does no harm.
+    """
+    fields = [name for name in records.columns if name not in keys and name not in measures]
+    newest = F.max_by(F.struct(*fields), "source_order").alias("_newest")
+    named = (measure.alias(name) for name, measure in measures.items())
+    return records.groupBy(*keys).agg(newest, *named).select(*keys, "_newest.*", *measures)
