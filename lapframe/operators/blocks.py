@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lapframe.schemas import schema_of
 from lapframe.session import rows_per_task
+from lapframe.workspace import materialize, small_table
 
 BLOCK = "_block"
 
@@ -22,13 +24,14 @@ SAMPLES_PER_BLOCK = 32
 
 @dataclass(frozen=True)
 class Blocks:
-    """At most ``MAX_CUTS`` positions, each a group's keys followed by order values, as a sorted array.
+    """The ``cuts`` of a table, and whether a row's group ``is_split`` by any of them.
 
-    ``is_split`` tells whether a row's group has any cut.
+    ``cuts`` is one row holding a sorted array of at most ``MAX_CUTS`` positions, each a group's keys followed
+    by order values.
     """
 
     keys: Sequence[str]
-    cuts: Column
+    cuts: DataFrame
     cut_count: int
     is_split: Column
 
@@ -37,10 +40,11 @@ class Blocks:
 
         The binary search takes one projection per step, which keeps it inside generated code.
         """
-        passed, position = F.col(name), F.col("_position")
-        rows = rows.withColumns({name: F.lit(0), "_position": F.when(self.is_split, _position(self.keys, order))})
+        position = _position(self.keys, order).cast(self.cuts.schema[0].dataType.elementType)
+        rows = rows.withColumns({name: F.lit(0), "_position": F.when(self.is_split, position)})
+        cuts, passed = self.cuts.scalar(), F.col(name)
         for step in (1 << bit for bit in reversed(range(self.cut_count.bit_length()))):
-            beyond = position >= F.get(self.cuts, passed + (step - 1))
+            beyond = F.col("_position") >= F.get(cuts, passed + (step - 1))
             rows = rows.withColumn(name, passed + F.when(beyond, step).otherwise(0))
         return rows.drop("_position")
 
@@ -52,16 +56,17 @@ def find_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     if row_count <= block_rows:
         return None
 
-    stride = min(SAMPLES_PER_BLOCK, block_rows)
+    stride, group = min(SAMPLES_PER_BLOCK, block_rows), F.xxhash64(F.lit(0), *keys)
     sample = rows.select(*keys, _position(keys, order).alias("_position")).sample(stride / block_rows, seed=0)
     ranked = sample.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_position")))
-    group = F.xxhash64(F.lit(0), *keys)
-    cuts = ranked.where(F.col("_rank") % stride == 0).select(F.to_json("_position"), group).take(MAX_CUTS)
-    if not cuts:
+    chosen = ranked.where(F.col("_rank") % stride == 0).select("_position", group).take(MAX_CUTS)
+    if not chosen:
         return None
-    positions, groups = zip(*cuts)
-    literal = F.from_json(F.lit(f"[{','.join(positions)}]"), T.ArrayType(sample.schema["_position"].dataType))
-    return Blocks(keys, F.sort_array(literal), len(cuts), group.isin(set(groups)))
+
+    positions, groups = zip(*chosen)
+    schema = schema_of(cuts=T.ArrayType(sample.schema["_position"].dataType.toNullable()))
+    cuts = small_table(rows.sparkSession, [([position.asDict() for position in positions],)], schema)
+    return Blocks(keys, materialize(cuts.select(F.sort_array("cuts"))), len(chosen), group.isin(set(groups)))
 
 
 def _position(keys: Sequence[str], order: Sequence[Column | str]) -> Column:

@@ -54,7 +54,7 @@ def with_history(requests: DataFrame, history: History) -> DataFrame:
 
 def score_requests(requests: DataFrame, history: History, network: Network) -> DataFrame:
     """Answer each request of a batch or stream with a prediction and its label, or say why there is none."""
-    embedded = network.embed(_with_assumptions(with_history(requests, history), network))
+    embedded = _complete_inputs(with_history(requests, history), network)
     outcome = (
         F.when(~_is_valid(), "invalid")
         .when(~network.knows_labels(), "unknown_label")
@@ -72,10 +72,10 @@ def sweep_grid_and_rain(entries: DataFrame, network: Network) -> DataFrame:
     form = [F.avg(source).alias(mean) for mean, source in DRIVER_FORM.sources.items()]
     drivers = entries.groupBy("driver").agg(latest_car, *form).select("driver", "car.*", *DRIVER_FORM.sources)
     complete = lookup(drivers, all_time_form(entries, TEAM_FORM), ["team"]).dropna()
-    assumed = _with_assumptions(complete.withColumn("avg_track_temp", F.lit(SWEEP_TRACK_TEMP)), network)
+    embedded = _complete_inputs(complete.withColumn("avg_track_temp", F.lit(SWEEP_TRACK_TEMP)), network)
 
     # Each driver is about to become hundreds of network evaluations, which the size of the row does not show.
-    known = network.embed(assumed).where(network.knows_labels()).repartition(spread_partitions(entries.sparkSession))
+    known = embedded.where(network.knows_labels()).repartition(spread_partitions(entries.sparkSession))
     first_slot, last_slot = REQUEST_RANGES["grid_position"]
     swept = (
         known.withColumn("grid_position", F.expr(f"explode(sequence({first_slot}, {last_slot}))"))
@@ -86,15 +86,18 @@ def sweep_grid_and_rain(entries: DataFrame, network: Network) -> DataFrame:
     return _with_label(swept.select("driver", "grid_position", "rain_tenths", prediction))
 
 
-def _with_assumptions(requests: DataFrame, network: Network) -> DataFrame:
-    """Complete the features. A request that names no race is run at the first race that the network knows."""
+def _complete_inputs(requests: DataFrame, network: Network) -> DataFrame:
+    """Add the assumed conditions and all embeddings. Without a race of its own, a request gets the first known."""
     if "race_name" not in network.categories:
         raise ValueError("The network has no embedding for any race")
+    races, given = network.categories["race_name"], requests.columns
     assumed = {name: F.expr(value) for name, value in ASSUMED_CONDITIONS.items()}
-    assumed["race_name"] = F.lit(network.categories["race_name"].first_label)
-    return requests.withColumns(
-        {name: F.coalesce(name, value) if name in requests.columns else value for name, value in assumed.items()}
+    completed = requests.withColumns(
+        {name: F.coalesce(name, value) if name in given else value for name, value in assumed.items()}
     )
+    if "race_name" in given:
+        return network.embed(completed.fillna({"race_name": races.first_label}))
+    return network.embed(completed, REQUEST_LABELS).withColumn("race_name_embedding", F.lit(races.first_embedding))
 
 
 def _is_valid() -> Column:
