@@ -31,7 +31,7 @@ class FormState:
     @property
     def totals(self) -> StoredTable:
         """The tallies of each driver and team, with the last entry that they include."""
-        return StoredTable(self.spark, f"{self.folder}/totals", TOTALS, partition_by="category", bucket_by="label")
+        return StoredTable(self.spark, f"{self.folder}/totals", TOTALS, partition_by="category", bucket_by=["label"])
 
     @property
     def entry_form(self) -> StoredTable:

@@ -48,7 +48,7 @@ def refresh_lap_seasons(spark: SparkSession, feeds_dir: str, table_dir: str, sin
 def refresh_driver_races(spark: SparkSession, feeds_dir: str, table_dir: str, since: datetime) -> DataFrame:
     """Roll up again the races that any feed has touched ``since`` the last load; return those races.
 
-    Feeds only ever add records, so a race never loses its last driver and an upsert is enough.
+    Feeds only ever add records, so a race never loses a driver and an upsert is enough.
     """
     feeds, store = read_checked_feeds(spark, feeds_dir), driver_race_store(spark, table_dir)
     store.require()
@@ -57,7 +57,7 @@ def refresh_driver_races(spark: SparkSession, feeds_dir: str, table_dir: str, si
     seasons = _seasons_of(touched)
     if seasons:
         affected = feeds.for_seasons(seasons).map_sessions(lambda feed: lookup(feed, touched, RACE, "left_semi"))
-        store.upsert(roll_up_feeds(affected), RACE)
+        store.upsert(roll_up_feeds(affected), RACE_DRIVER)
     return touched
 
 

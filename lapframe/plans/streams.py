@@ -18,7 +18,7 @@ def stream_lap_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed lap record with the nearest of the streamed weather readings."""
     output = scratch_folder(spark, "lap-weather")
     laps.start_weather_matching(spark, data_dir, output).awaitTermination()
-    return laps.weather_matches(spark, output).read().drop("session_time_ms")
+    return laps.weather_matches(spark, output).read().drop("session_time_ms", "offset_ms")
 
 
 def stream_driver_race_pace(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,15 +23,15 @@ class StoredTable:
     """A table laid out as ``<folder>/rows/<partition_by>=<value>/bucket=<hash of bucket_by>``.
 
     ``partition_by`` must have few values, as seasons do. The buckets keep the cost of a small change low:
-    a correction to one race rewrites one bucket of one season. Their number is fixed when the table is
-    created. Any Parquet reader can read the files.
+    a correction to one driver's race rewrites one bucket of one season, however large that race is. Their
+    number is fixed when the table is created. Any Parquet reader can read the files.
     """
 
     spark: SparkSession
     folder: str
     schema: T.StructType
     partition_by: str = "season"
-    bucket_by: str = "race_name"
+    bucket_by: Sequence[str] = ("race_name", "driver")
 
     @property
     def path(self) -> str:
@@ -105,7 +105,7 @@ class StoredTable:
             self.overwrite(rows)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Store ``rows`` in place of any stored rows with the same keys."""
+        """Store ``rows`` in place of any stored rows with the same keys, which must determine the bucket."""
         if self.exists():
             changes = materialize_table(rows.selectExpr(*self.schema.names))
             rows = not_matching(self.read_around(changes), changes, keys).unionByName(changes)
@@ -133,7 +133,7 @@ class StoredTable:
 
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
         buckets = self._buckets() or table_buckets(self.spark)
-        return rows.withColumn(_BUCKET, F.pmod(F.xxhash64(self.bucket_by), F.lit(buckets)).cast("int"))
+        return rows.withColumn(_BUCKET, F.pmod(F.xxhash64(*self.bucket_by), F.lit(buckets)).cast("int"))
 
     def _buckets(self) -> int | None:
         layout = files.read_json(self.spark, self._layout_path())

@@ -66,7 +66,7 @@ def start_form_totals(
 
 
 def _totals(spark: SparkSession, output_dir: str) -> StoredTable:
-    return StoredTable(spark, f"{output_dir}/form_totals", FORM_TOTALS, partition_by="category", bucket_by="label")
+    return StoredTable(spark, f"{output_dir}/form_totals", FORM_TOTALS, partition_by="category", bucket_by=["label"])
 
 
 def _contributions(results: DataFrame, sign: int) -> DataFrame:

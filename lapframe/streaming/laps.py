@@ -1,10 +1,11 @@
 """Lap tables kept current while laps, corrections and weather readings arrive.
 
 No record is ever too late, so no watermark could expire streaming state. The history lives in stored tables
-instead, and each batch reads only the buckets of the races that it touches.
+instead, and each batch reads only the buckets that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lapframe import schemas
@@ -44,6 +45,7 @@ _LAP_MOMENT = ("source_order", *RACE, "session_time_ms")
 WEATHER_MATCHES = schemas.schema_of(
     **schemas.types_of(schemas.RACE_LAPS, *_LAP_MOMENT),
     **schemas.types_of(schemas.WEATHER_SAMPLES, "sample_id", *WEATHER_FIELDS),
+    offset_ms=LONG,
 )
 
 
@@ -59,7 +61,7 @@ def race_pace(spark: SparkSession, output_dir: str) -> StoredTable:
 
 def weather_matches(spark: SparkSession, output_dir: str) -> StoredTable:
     """The table that ``start_weather_matching`` keeps current."""
-    return StoredTable(spark, f"{output_dir}/weather_matches", WEATHER_MATCHES)
+    return StoredTable(spark, f"{output_dir}/weather_matches", WEATHER_MATCHES, bucket_by=["race_name"])
 
 
 def start_lap_collection(
@@ -102,17 +104,17 @@ def start_race_pace(
 def start_weather_matching(
     spark: SparkSession, feeds_dir: str, output_dir: str, cadence: Cadence = CATCH_UP
 ) -> StreamingQuery:
-    """Match arriving laps to their nearest reading, and a race's earlier laps again when a reading arrives.
+    """Match arriving laps to their nearest reading, and earlier laps again when a nearer one may have come.
 
     Both feeds go through one query, so a single writer sees every lap and reading in one order.
     """
-    readings = StoredTable(spark, f"{output_dir}/readings", schemas.WEATHER_SAMPLES)
+    readings = StoredTable(spark, f"{output_dir}/readings", schemas.WEATHER_SAMPLES, bucket_by=["race_name"])
     table = weather_matches(spark, output_dir)
 
     def update(batch: DataFrame, _: int) -> None:
         new_laps = batch.where("source_order IS NOT NULL").select(*_LAP_MOMENT)
         new_readings = batch.where("source_order IS NULL").select(schemas.WEATHER_SAMPLES.names)
-        reopened = matching(table.read_around(new_readings), new_readings, RACE).select(*_LAP_MOMENT)
+        reopened = _within_reach(table.read_around(new_readings), new_readings).select(*_LAP_MOMENT)
         weather = matching(readings.read_around(batch), batch, RACE).unionByName(new_readings)
         table.upsert(with_weather(reopened.unionByName(new_laps), weather).distinct(), ["source_order"])
         readings.append(new_readings)
@@ -122,5 +124,13 @@ def start_weather_matching(
     return for_each_batch(laps.unionByName(timed_readings, allowMissingColumns=True), update, output_dir, cadence)
 
 
+def _within_reach(matches: DataFrame, readings: DataFrame) -> DataFrame:
+    """The matches that are no nearer to their lap than the span of their race's new ``readings`` is."""
+    spans = readings.groupBy(*RACE).agg(F.min("session_time_ms").alias("first"), F.max("session_time_ms").alias("last"))
+    distance = "greatest(first - session_time_ms, session_time_ms - last)"
+    timed = lookup(matches.where("session_time_ms IS NOT NULL"), spans, RACE, "inner")
+    return timed.where(f"offset_ms IS NULL OR abs(offset_ms) >= {distance}")
+
+
 def _feed(spark: SparkSession, feeds_dir: str, name: str, cadence: Cadence) -> DataFrame:
     return read_stream(spark, table_path(feeds_dir, name), schemas.TABLES[name], cadence)

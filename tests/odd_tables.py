@@ -42,9 +42,9 @@ class _Dice(Random):
 
 
 @cache
-def odd_tables() -> dict[str, list[dict]]:
+def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     """The rows of each table, in no particular order."""
-    dice = _Dice(7)
+    dice = _Dice(seed)
     races = [(2023, RACES[0]), *((season, name) for season in SEASONS for name in RACES[1:])]
     tables = {
         "race_schedule": _schedule(dice, races[:-1]),

@@ -106,7 +106,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 @pytest.fixture
 def store(spark, tmp_path, small_tasks):
-    table = StoredTable(spark, str(tmp_path / "results"), RESULTS)
+    table = StoredTable(spark, str(tmp_path / "results"), RESULTS, bucket_by=["race_name"])
     table.overwrite(frame(spark, RESULTS, [(season, f"race {n}", 0) for season in (2022, 2023) for n in range(20)]))
     return table
 

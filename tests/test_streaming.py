@@ -47,7 +47,7 @@ def forget_last_commit(output):
         pytest.param(
             ["race_laps", "weather_samples"],
             laps.start_weather_matching,
-            lambda *place: laps.weather_matches(*place).read().drop("session_time_ms"),
+            lambda *place: laps.weather_matches(*place).read().drop("session_time_ms", "offset_ms"),
             streams_sql.STREAM_LAP_WEATHER,
             id="weather_matching",
         ),
