@@ -34,7 +34,7 @@ NETWORK_CATEGORIES = ("driver", "team", "race_name", "main_compound")
 INDICATOR_SLOTS = {"team": "team_slot", "main_compound": "compound_slot"}
 
 # Every indicator is a column of the classic models, and least squares needs the square of their number.
-MAX_INDICATORS = 4096
+MAX_INDICATORS = 2_000
 
 
 @dataclass(frozen=True)

@@ -1,13 +1,13 @@
 import os
 from collections.abc import Callable, Iterator
-from pathlib import Path
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
-from lapframe.session import ROWS_PER_TASK, TABLE_BUCKETS, build_session
+from lapframe.session import build_session
 from tests.odd_tables import odd_tables
-from tests.support import write_part
+from tests.support import SMALL_TASKS, session_settings, write_part
 
 
 @pytest.fixture(scope="session")
@@ -26,7 +26,7 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Small tables full of nulls, ties, copies and hot keys, each in two part files."""
-    folder: Path = tmp_path_factory.mktemp("odd")
+    folder = tmp_path_factory.mktemp("odd")
     for name, rows in odd_tables().items():
         for part in (0, 1):
             write_part(folder, name, rows[part::2], part)
@@ -36,22 +36,11 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, object]], None]]:
     """Change session settings for one test."""
-    previous: dict[str, str | None] = {}
-
-    def change(settings: dict[str, object]) -> None:
-        for key, value in settings.items():
-            previous.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, str(value))
-
-    yield change
-    for key, value in previous.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(session_settings(spark, settings))
 
 
 @pytest.fixture
 def small_tasks(configure: Callable[[dict[str, object]], None]) -> None:
-    """Make small tables take the paths meant for huge ones: split groups, shuffled joins, many buckets."""
-    configure({ROWS_PER_TASK: 16, TABLE_BUCKETS: 3, "spark.sql.autoBroadcastJoinThreshold": -1})
+    """Apply ``SMALL_TASKS`` for one test."""
+    configure(SMALL_TASKS)

@@ -16,6 +16,26 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lapframe import schemas
+from lapframe.session import ROWS_PER_TASK, TABLE_BUCKETS
+
+# Settings under which small tables take the paths meant for huge ones: split groups, shuffled joins, buckets.
+SMALL_TASKS = {ROWS_PER_TASK: 16, TABLE_BUCKETS: 3, "spark.sql.autoBroadcastJoinThreshold": -1}
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def arrow_table(rows: Iterable[Mapping], schema: T.StructType) -> pa.Table:

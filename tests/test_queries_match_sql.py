@@ -1,5 +1,7 @@
 """Every query that SQL can state returns exactly what DuckDB computes."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lapframe.plans import (
@@ -21,7 +23,7 @@ from lapframe.plans import (
     updates_sql,
 )
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, write_part
+from tests.support import SMALL_TASKS, assert_matches_sql, session_settings, write_part
 
 MODULES = {
     features: features_sql,
@@ -34,15 +36,12 @@ MODULES = {
     updates: updates_sql,
 }
 
-each_query = pytest.mark.parametrize(
-    ("query", "sql"),
-    [
-        pytest.param(query, getattr(statements, name.upper()), id=name)
-        for module, statements in MODULES.items()
-        for name, query in vars(module).items()
-        if getattr(query, "__module__", None) == module.__name__ and hasattr(statements, name.upper())
-    ],
-)
+STATED_QUERIES = {
+    name: (query, getattr(statements, name.upper()))
+    for module, statements in MODULES.items()
+    for name, query in vars(module).items()
+    if getattr(query, "__module__", None) == module.__name__ and hasattr(statements, name.upper())
+}
 
 
 @pytest.fixture(scope="module")
@@ -54,17 +53,19 @@ def empty_dir(tmp_path_factory):
     return str(folder)
 
 
-@each_query
-def test_on_shared_tables(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+@pytest.fixture(scope="module", params=["data_dir", "odd_dir", "empty_dir"])
+def comparisons(spark, request):
+    """The selected comparisons on one set of tables, run a few at a time because each leaves cores idle."""
+    folder = request.getfixturevalue(request.param)
+    selected = [test.callspec.params["name"] for test in request.session.items if "comparisons" in test.fixturenames]
 
+    def compare(query, sql):
+        assert_matches_sql(query(spark, folder), sql, folder)
 
-@each_query
-@pytest.mark.usefixtures("small_tasks")
-def test_on_odd_rows_with_hot_groups_split(spark, odd_dir, query, sql):
-    assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
+    with session_settings(spark, SMALL_TASKS if request.param == "odd_dir" else {}), ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, *STATED_QUERIES[name]) for name in dict.fromkeys(selected)}
 
 
-@each_query
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    assert_matches_sql(query(spark, empty_dir), sql, empty_dir)
+@pytest.mark.parametrize("name", STATED_QUERIES)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
