@@ -11,13 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 from lapframe.functions.racing import LAST_TRAINING_SEASON
 from lapframe.jobs import collect, prepare, refresh, reports, score, train, workflow
 from lapframe.jobs.form_state import update_form
+from lapframe.jobs.named_query import write_named_query
 from lapframe.models.perceptron import COMPACT, WIDE
 from lapframe.racing.features import FeatureOptions
 from lapframe.session import build_session
 from lapframe.streaming import form, laps, scenarios, season_files
 from lapframe.streaming.runner import Cadence
 
-_PATHS = {
+_OPERANDS = {
+    "query": "<module>.<function> of lapframe.plans, such as history.top_teams_by_points",
+    "data_dir": "folder with the tables that the query reads, each as <name>.parquet",
     "feeds_dir": "folder with the feed tables, each as <name>.parquet",
     "raw": "folder tree of season_*.csv files, or a .parquet archive of their lines",
     "processed_dir": "folder for the cleaned laps, the driver-race table and the quarantine",
@@ -86,40 +89,55 @@ _CADENCE = _Options(
 
 
 class _Command(NamedTuple):
+    """What a subcommand does, the job behind it, and the job's required parameters in command-line order."""
+
+    summary: str
     job: Callable
-    paths: Sequence[str]
+    operands: Sequence[str]
     options: _Options = _NONE
 
 
-_FEEDS_TO_FOLDER = ("feeds_dir", "output_dir")
-_FEEDS_TO_TABLE = ("feeds_dir", "table_dir")
+_FEEDS = ("feeds_dir", "output_dir")
+_STORE = ("feeds_dir", "table_dir")
+_ENTRIES = ("driver_races", "output_dir")
 _SCORING = ("scenarios", "driver_races", "model_dir", "output_dir")
 
 COMMANDS = {
-    "run": _Command(workflow.run_workflow, _FEEDS_TO_FOLDER, _MODELS),
-    "land": _Command(collect.land_feeds, _FEEDS_TO_FOLDER),
-    "collect": _Command(collect.collect_seasons, _FEEDS_TO_FOLDER, _SEASONS),
-    "prepare": _Command(prepare.prepare_season_files, ("raw", "processed_dir"), _ROLL_UP),
-    "roll-up": _Command(collect.build_driver_races, _FEEDS_TO_TABLE),
-    "explore": _Command(reports.write_prepared_report, ("processed_dir", "output_dir")),
-    "explore-feeds": _Command(reports.write_exploratory_report, ("driver_races", *_FEEDS_TO_FOLDER)),
-    "dashboard": _Command(reports.write_dashboard_tables, ("driver_races", "output_dir")),
-    "train-classic": _Command(train.train_classic, ("driver_races", "output_dir"), _MODELS),
-    "network-inputs": _Command(train.prepare_network_inputs, ("driver_races", "output_dir"), _FEATURES),
-    "train-network": _Command(train.train_neural, ("driver_races", "model_dir", "predictions"), _MODELS),
-    "evaluate": _Command(reports.write_model_evaluation, ("predictions", "output_dir")),
-    "score": _Command(score.score_scenario_table, _SCORING),
-    "refresh-laps": _Command(refresh.refresh_lap_seasons, _FEEDS_TO_TABLE, _SINCE),
-    "refresh-driver-races": _Command(refresh.refresh_driver_races, _FEEDS_TO_TABLE, _SINCE),
-    "merge-laps": _Command(refresh.merge_laps, _FEEDS_TO_FOLDER, _SINCE),
-    "merge-results": _Command(refresh.merge_results, _FEEDS_TO_FOLDER, _SINCE),
-    "update-form": _Command(update_form, ("driver_races", "output_dir")),
-    "stream-laps": _Command(laps.start_lap_collection, _FEEDS_TO_FOLDER, _CADENCE),
-    "stream-pace": _Command(laps.start_race_pace, _FEEDS_TO_FOLDER, _CADENCE),
-    "stream-weather": _Command(laps.start_weather_matching, _FEEDS_TO_FOLDER, _CADENCE),
-    "stream-form": _Command(form.start_form_totals, _FEEDS_TO_FOLDER, _CADENCE),
-    "stream-season-files": _Command(season_files.start_season_file_ingest, ("raw", "output_dir"), _CADENCE),
-    "stream-scores": _Command(scenarios.start_scenario_scoring, _SCORING, _CADENCE),
+    "run": _Command("run or resume every stage from feeds to model comparison", workflow.run_workflow, _FEEDS, _MODELS),
+    "land": _Command("check the feeds and store them by season", collect.land_feeds, _FEEDS),
+    "collect": _Command("join the feeds into season files", collect.collect_seasons, _FEEDS, _SEASONS),
+    "prepare": _Command(
+        "clean season files and roll them up", prepare.prepare_season_files, ("raw", "processed_dir"), _ROLL_UP
+    ),
+    "roll-up": _Command("store the driver-race table straight from the feeds", collect.build_driver_races, _STORE),
+    "explore": _Command(
+        "write the analysis tables from prepared data", reports.write_prepared_report, ("processed_dir", "output_dir")
+    ),
+    "explore-feeds": _Command(
+        "write the analysis tables with the feeds' laps", reports.write_exploratory_report, ("driver_races", *_FEEDS)
+    ),
+    "dashboard": _Command("write the history dashboard's tables", reports.write_dashboard_tables, _ENTRIES),
+    "train-classic": _Command("train the linear, forest and boosted models", train.train_classic, _ENTRIES, _MODELS),
+    "network-inputs": _Command("pack the network's inputs", train.prepare_network_inputs, _ENTRIES, _FEATURES),
+    "train-network": _Command(
+        "train and save the network", train.train_neural, ("driver_races", "model_dir", "predictions"), _MODELS
+    ),
+    "evaluate": _Command("compare the trained models", reports.write_model_evaluation, ("predictions", "output_dir")),
+    "score": _Command("answer a table of what-if requests", score.score_scenario_table, _SCORING),
+    "query": _Command("run a named query and store its result", write_named_query, ("query", "data_dir", "output_dir")),
+    "refresh-laps": _Command("rewrite the seasons that got new laps", refresh.refresh_lap_seasons, _STORE, _SINCE),
+    "refresh-driver-races": _Command("roll up changed races again", refresh.refresh_driver_races, _STORE, _SINCE),
+    "merge-laps": _Command("merge corrections into the current laps", refresh.merge_laps, _FEEDS, _SINCE),
+    "merge-results": _Command("merge revisions into the current results", refresh.merge_results, _FEEDS, _SINCE),
+    "update-form": _Command("advance saved form by new entries", update_form, _ENTRIES),
+    "stream-laps": _Command("append arriving laps with their results", laps.start_lap_collection, _FEEDS, _CADENCE),
+    "stream-pace": _Command("keep race pace current", laps.start_race_pace, _FEEDS, _CADENCE),
+    "stream-weather": _Command("keep laps matched to the weather", laps.start_weather_matching, _FEEDS, _CADENCE),
+    "stream-form": _Command("keep all-time form current", form.start_form_totals, _FEEDS, _CADENCE),
+    "stream-season-files": _Command(
+        "clean season files as they land", season_files.start_season_file_ingest, ("raw", "output_dir"), _CADENCE
+    ),
+    "stream-scores": _Command("answer requests as they arrive", scenarios.start_scenario_scoring, _SCORING, _CADENCE),
 }
 
 
@@ -129,15 +147,15 @@ def parse_command(argv: Sequence[str] | None) -> tuple[Callable, dict]:
     subparsers = parser.add_subparsers(dest="command", metavar="command", required=True)
     for name, command in COMMANDS.items():
         description = command.job.__doc__.replace("``", "")
-        subparser = subparsers.add_parser(name, help=description.splitlines()[0], description=description)
-        for path in command.paths:
-            subparser.add_argument(path, help=_PATHS[path])
+        subparser = subparsers.add_parser(name, help=command.summary, description=description)
+        for operand in command.operands:
+            subparser.add_argument(operand, help=_OPERANDS[operand])
         for flag, definition in command.options.flags.items():
             subparser.add_argument(flag, **definition)
 
     given = parser.parse_args(argv)
     command = COMMANDS[given.command]
-    return command.job, {path: getattr(given, path) for path in command.paths} | command.options.arguments(given)
+    return command.job, {name: getattr(given, name) for name in command.operands} | command.options.arguments(given)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

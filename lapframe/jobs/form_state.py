@@ -12,6 +12,7 @@ from lapframe.racing.form import DRIVER_FORM, FORM_MEANS, TEAM_FORM, Form, with_
 from lapframe.schemas import CHRONOLOGY, DOUBLE, ENTRY, ENTRY_TYPES, LONG, TEXT
 from lapframe.sources.store import StoredTable
 from lapframe.sources.tables import read_driver_races
+from lapframe.workspace import small_table
 
 _FORMS = (DRIVER_FORM, TEAM_FORM)
 _TALLIES = {f"{mean}_{part}": kind for mean in FORM_MEANS for part, kind in (("sum", DOUBLE), ("count", LONG))}
@@ -41,7 +42,7 @@ class FormState:
     def start(self, history: DataFrame) -> None:
         """Replace the state by the totals of ``history``."""
         if self.entry_form.exists():
-            self.entry_form.overwrite(self.entry_form.read().limit(0))
+            self.entry_form.overwrite(small_table(self.spark, [], ENTRY_FORM))
         self.totals.overwrite(_add_up(_contributions(history)))
 
     def advance(self, entries: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lapframe import cli, schemas
 from lapframe.jobs import collect, prepare, refresh, reports
-from lapframe.jobs.form_state import ENTRY_FORM, FormState
+from lapframe.jobs.form_state import ENTRY_FORM, FormState, update_form
 from lapframe.plans import feeds_sql, history_sql, season_files_sql, updates_sql
 from lapframe.plans.season_files import season_files_roundtrip
 from lapframe.plans.updates import FEED_CUTOFF
@@ -149,6 +149,22 @@ def test_form_counts_nothing_twice_and_refuses_backdated_entries(spark, odd_dir,
         state.advance(later.withColumn("driver", F.concat("driver", F.lit("2"))))
 
 
+def test_the_first_form_update_is_the_history_and_a_new_start_forgets_the_rest(spark, odd_dir, tmp_path):
+    state = FormState(spark, str(tmp_path / "state"))
+    for is_new in (False, True):
+        rows = [row for row in odd_tables()["driver_races"] if (row["event_date"].year >= 2024) == is_new]
+        write_part(tmp_path / str(is_new), "driver_races", rows)
+        update_form(spark, table_path(str(tmp_path / str(is_new)), "driver_races"), state.folder)
+    assert_matches_sql(state.entry_form.read(), updates_sql.FORM_INCREMENTAL_UPDATE, odd_dir)
+    state.start(read_table(spark, odd_dir, "driver_races"))
+    assert state.entry_form.read().isEmpty()
+
+
+def test_races_cannot_be_refreshed_before_a_first_load(spark, odd_dir, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no table yet"):
+        refresh.refresh_driver_races(spark, odd_dir, str(tmp_path), FEED_CUTOFF)
+
+
 def test_reports_fail_before_writing_if_an_input_is_missing(spark, odd_dir, tmp_path):
     with pytest.raises(FileNotFoundError):
         reports.write_dashboard_tables(spark, str(tmp_path / "absent"), str(tmp_path))
@@ -180,10 +196,17 @@ def test_the_command_line_replaces_a_report_from_the_csv_table(spark, odd_dir, t
     assert_matches_sql(written, history_sql.DRIVER_POSITION_GAIN, odd_dir)
 
 
+def test_the_command_line_runs_a_query_by_name(spark, odd_dir, tmp_path):
+    cli.main(["query", "history.entry_counts", odd_dir, str(tmp_path)])
+    assert_matches_sql(spark.read.parquet(table_path(str(tmp_path), "entry_counts")), history_sql.ENTRY_COUNTS, odd_dir)
+    with pytest.raises(ValueError, match="no query"):
+        cli.main(["query", "entry_counts", odd_dir, str(tmp_path)])
+
+
 @pytest.mark.parametrize("name", cli.COMMANDS)
 def test_every_command_supplies_the_arguments_of_its_job(name):
     command = cli.COMMANDS[name]
     since = ["--since", "2023-06-25"] if "--since" in command.options.flags else []
-    job, arguments = cli.parse_command([name, *command.paths, *since])
+    job, arguments = cli.parse_command([name, *command.operands, *since])
     bound = inspect.signature(job).bind("session", **arguments).arguments
-    assert all(bound[path] == path for path in command.paths)
+    assert all(bound[operand] == operand for operand in command.operands)
