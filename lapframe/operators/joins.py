@@ -17,8 +17,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     sharing out, and lets the merge sort compare one number instead of long names.
     """
     digest = F.xxhash64(*keys)
-    joined = rows.withColumn(_DIGEST, digest).join(table.withColumn(_DIGEST, digest), [_DIGEST, *keys], how)
-    return joined.drop(_DIGEST)
+    rows, table = rows.withColumn(_DIGEST, digest), table.withColumn(_DIGEST, digest)
+    if how != "inner":
+        return rows.join(table, [_DIGEST, *keys], how).drop(_DIGEST)
+    # In a true inner join Spark may broadcast the rows instead, going by their compressed size on disk.
+    joined = rows.join(table.withColumn("_matched", F.col(_DIGEST)), [_DIGEST, *keys], "left")
+    return joined.where(F.col("_matched").eqNullSafe(F.col(_DIGEST))).drop(_DIGEST, "_matched")
 
 
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -89,7 +89,8 @@ def test_nearest_join_spreads_copies_of_one_row_over_tasks(spark, configure):
     assert tasks.total() == 16_000 and max(tasks.values()) <= 4_000
 
 
-def test_lookup_between_aggregates_on_its_key_can_still_be_split(spark, configure):
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_lookup_between_aggregates_on_its_key_can_still_be_split(spark, configure, how):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -98,7 +99,7 @@ def test_lookup_between_aggregates_on_its_key_can_still_be_split(spark, configur
         }
     )
     rows = spark.range(0, 80_000, numPartitions=8).selectExpr("if(id % 10 > 0, 0, id % 1000) AS key", "id")
-    joined = lookup(rows, rows.groupBy("key").agg(F.max("id").alias("last")), ["key"])
+    joined = lookup(rows, rows.groupBy("key").agg(F.max("id").alias("last")), ["key"], how)
     result = joined.groupBy("key").agg(F.expr("sum(last - id)"))
     assert len(result.collect()) == 100
     assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()

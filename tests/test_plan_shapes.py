@@ -5,6 +5,7 @@ import re
 import pytest
 
 from lapframe.models.network import load_network
+from lapframe.operators.joins import lookup
 from lapframe.plans import features, feeds, history, laps, scoring
 from lapframe.racing.collection import season_laps
 from lapframe.racing.scenarios import History, score_requests
@@ -49,6 +50,10 @@ def test_requests_reach_python_once_and_by_key_joins(spark, odd_dir, plan_of):
     assert len(re.findall(r"\) ArrowEvalPython", plan)) == 1 and "NestedLoop" not in plan
 
 
+def test_a_lookup_never_broadcasts_its_rows(spark, plan_of):
+    assert "Broadcast" not in plan_of(lookup(spark.range(10), spark.range(10**9), ["id"], "inner"))
+
+
 def test_the_chosen_seasons_reach_every_scan(spark, odd_dir, plan_of):
     plan = plan_of(season_laps(read_feeds(spark, odd_dir).for_seasons([2023, 2024])))
     pushed = re.findall("PushedFilters: .*", plan)
