@@ -123,6 +123,5 @@ class CurrentRecords:
 
     @classmethod
     def _of(cls, spark: SparkSession, folder: str, feed: T.StructType, keys: Sequence[str]) -> "CurrentRecords":
-        current = schemas.schema_of(**schemas.types_of(feed, *feed.names), first_received_at=schemas.TIMESTAMP)
-        table = StoredTable(spark, f"{folder}/current", current)
+        table = StoredTable(spark, f"{folder}/current", schemas.extended(feed, first_received_at=schemas.TIMESTAMP))
         return cls(table, StoredTable(spark, f"{folder}/quarantine", feed), keys)

@@ -26,6 +26,11 @@ def schema_of(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
 
+def extended(schema: T.StructType, **columns: T.DataType) -> T.StructType:
+    """A schema with further columns at its end."""
+    return T.StructType([*schema, *schema_of(**columns)])
+
+
 def types_of(schema: T.StructType, *names: str) -> dict[str, T.DataType]:
     """The types of some of a schema's columns, for use in ``schema_of``."""
     return {name: schema[name].dataType for name in names}
@@ -121,7 +126,7 @@ SEASON_LAPS = schema_of(
     **_WEATHER,
     track_status=TEXT,
 )
-CLEANED_LAPS = schema_of(**types_of(SEASON_LAPS, *SEASON_LAPS.names), pitted=INT)
+CLEANED_LAPS = extended(SEASON_LAPS, pitted=INT)
 
 _DRIVER_RACE = {
     **ENTRY_TYPES,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lapframe.operators.joins import not_matching
+from lapframe.schemas import INT, extended
 from lapframe.session import table_buckets
 from lapframe.sources import files
 from lapframe.sources.staging import StagedWrite
@@ -112,7 +113,7 @@ class StoredTable:
         self.rewrite_partitions(rows)
 
     def _scan(self) -> DataFrame:
-        schema = T.StructType([*self.schema.fields, T.StructField(_BUCKET, T.IntegerType())])
+        schema = extended(self.schema, **{_BUCKET: INT})
         if not self.exists():
             return small_table(self.spark, [], schema)
         self._staged_write().finish()

@@ -1,13 +1,16 @@
 """Cleaning season files as they land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lapframe import schemas
 from lapframe.concurrency import run_together
 from lapframe.functions.racing import pitted
-from lapframe.operators.joins import lookup
+from lapframe.operators.joins import lookup, matching, not_matching
 from lapframe.racing.rollup import clean_laps
 from lapframe.sources import files, season_files
 from lapframe.sources.tables import is_parquet
@@ -17,6 +20,7 @@ from lapframe.workspace import materialize_table, small_table
 CLEANED_LAPS = "cleaned_laps"
 REJECTED_LINES = "rejected_lines"
 FILE_ACCOUNTS = "file_accounts"
+_KEPT_LINES = "kept_lines"
 
 _COUNTERS = ("laps", "timed_laps", "pit_laps", "rejected_lines")
 _ACCOUNT = schemas.schema_of(file_path=schemas.TEXT, **dict.fromkeys(_COUNTERS, schemas.LONG))
@@ -27,37 +31,56 @@ def start_season_file_ingest(
 ) -> StreamingQuery:
     """Append the cleaned laps, the rejected lines and an account of each new season file.
 
-    ``raw`` is a folder tree in which finished files appear, or a Parquet archive of lines to which whole
-    files are added. Each batch writes a partition of its own, which a restart simply writes again.
+    ``raw`` is a folder tree in which finished files appear, or a Parquet archive to which their lines are
+    added in any order. Each batch writes a partition of its own, which a restart simply writes again.
     """
     archived = is_parquet(raw)
     if archived:
         stream = season_files.only_season_files(read_stream(spark, raw, schemas.SEASON_FILE_LINES, cadence))
     else:
-        stream = season_files.locate_lines(cadence.reader(spark).options(**season_files.TREE_OPTIONS).text(raw), raw)
+        stream = season_files.locate_lines(cadence.reader(spark).options(**season_files.TREE_OPTIONS).text(raw))
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        def write(rows: DataFrame, table: str) -> None:
-            rows.write.mode("overwrite").parquet(f"{output_dir}/{table}/batch={batch_id}")
-
-        lines = materialize_table(batch) if archived else season_files.number_lines(batch)
+        lines = _with_headers(batch, batch_id, output_dir) if archived else season_files.number_lines(batch, raw)
         parsed = materialize_table(season_files.parse_lines(lines))
-        run_together(
-            spark,
-            lambda: write(clean_laps(season_files.accepted_laps(parsed)), CLEANED_LAPS),
-            lambda: write(season_files.faulty_lines(parsed).where(season_files.is_rejected()), REJECTED_LINES),
-            lambda: write(_accounts(lines, parsed), FILE_ACCOUNTS),
-        )
+        tables = {
+            CLEANED_LAPS: clean_laps(season_files.accepted_laps(parsed)),
+            REJECTED_LINES: season_files.faulty_lines(parsed).where(season_files.is_rejected()),
+            FILE_ACCOUNTS: _accounts(lines, parsed),
+        }
+        run_together(spark, *(partial(_write, rows, f"{output_dir}/{name}", batch_id) for name, rows in tables.items()))
 
     return for_each_batch(stream, ingest, output_dir, cadence)
 
 
 def file_accounts(spark: SparkSession, output_dir: str) -> DataFrame:
     """Per ingested file: its laps, timed laps, pit laps and rejected lines."""
-    path = f"{output_dir}/{FILE_ACCOUNTS}"
-    if not files.exists(spark, path):
-        return small_table(spark, [], _ACCOUNT)
-    return spark.read.schema(_ACCOUNT).parquet(path).drop("batch")
+    by_batch = _read(spark, f"{output_dir}/{FILE_ACCOUNTS}", _ACCOUNT)
+    return by_batch.groupBy("file_path").agg(*(F.sum(name).alias(name) for name in _COUNTERS))
+
+
+def _with_headers(batch: DataFrame, batch_id: int, output_dir: str) -> DataFrame:
+    """The archived lines that can be parsed now, with their headers.
+
+    Headers are kept for a file's later lines, and lines that arrive before their header are kept until it does.
+    """
+    path, file, is_header = f"{output_dir}/{_KEPT_LINES}", ["file_path"], F.col("line_no") == 1
+    arrived = materialize_table(batch)
+    kept = _read(batch.sparkSession, path, schemas.SEASON_FILE_LINES).where(F.col("batch") < batch_id).drop("batch")
+    headers = materialize_table(arrived.where(is_header).unionByName(matching(kept.where(is_header), arrived, file)))
+    _write(arrived.where(is_header).unionByName(not_matching(arrived, headers, file)), path, batch_id)
+
+    released = matching(kept.where(~is_header), arrived.where(is_header), file)
+    return matching(arrived.where(~is_header), headers, file).unionByName(released).unionByName(headers)
+
+
+def _write(rows: DataFrame, path: str, batch_id: int) -> None:
+    rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    by_batch = schemas.extended(schema, batch=schemas.LONG)
+    return spark.read.schema(by_batch).parquet(path) if files.exists(spark, path) else small_table(spark, [], by_batch)
 
 
 def _accounts(lines: DataFrame, parsed: DataFrame) -> DataFrame:

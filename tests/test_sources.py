@@ -51,8 +51,9 @@ def test_a_feed_must_exist_and_match_its_schema(spark, odd_dir, tmp_path):
         read_checked_table(spark, str(tmp_path), "race_schedule")
 
 
-@pytest.mark.parametrize("split_bytes", ["128m", "700b"])
-def test_a_folder_tree_gives_the_same_lines_as_its_archive(spark, configure, odd_dir, tmp_path, split_bytes):
+@pytest.mark.parametrize(("split_bytes", "limit"), [("128m", 1_000), ("700b", 1_000), ("700b", 0)])
+def test_a_folder_tree_reads_like_its_archive(spark, configure, monkeypatch, odd_dir, tmp_path, split_bytes, limit):
+    monkeypatch.setattr(season_files, "MAX_BROADCAST_SPLITS", limit)
     configure({"spark.sql.files.maxPartitionBytes": split_bytes})
     root = tmp_path / "my exports+é"
     write_tree(root, odd_tables()["season_file_lines"])

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from lapframe.jobs.collect import land_feeds
 from lapframe.plans import season_files_sql, streams_sql
 from lapframe.sources.store import StoredTable
 from lapframe.sources.tables import table_path
@@ -107,6 +108,25 @@ def test_season_files_are_loaded_once_as_they_land(spark, odd_dir, tmp_path):
         assert_matches_sql(spark.read.parquet(f"{output}/{table}").drop("batch"), sql, odd_dir)
 
 
+def test_archived_lines_may_arrive_before_or_after_their_header(spark, odd_dir, tmp_path):
+    archive, output = table_path(str(tmp_path), "season_file_lines"), str(tmp_path / "output")
+    for part in range(PARTS):
+        deliver(tmp_path, ["season_file_lines"], part)
+    for _ in range(2):
+        season_files.start_season_file_ingest(spark, archive, output, Cadence(files_per_batch=1)).awaitTermination()
+        forget_last_commit(output)
+    assert_matches_sql(season_files.file_accounts(spark, output), streams_sql.STREAM_SEASON_FILE_INGEST, odd_dir)
+
+
+def test_a_running_stream_reads_feeds_that_were_landed_by_season(spark, odd_dir, tmp_path):
+    feeds, output = str(tmp_path / "feeds"), str(tmp_path / "output")
+    land_feeds(spark, odd_dir, feeds)
+    query = laps.start_race_pace(spark, feeds, output, Cadence(interval="1 second"))
+    query.processAllAvailable()
+    query.stop()
+    assert_matches_sql(laps.race_pace(spark, output).read(), streams_sql.STREAM_DRIVER_RACE_PACE, odd_dir)
+
+
 def test_no_request_is_answered_twice(spark, odd_dir, tmp_path):
     output = str(tmp_path / "output")
     inputs = (table_path(str(tmp_path), "race_scenarios"), table_path(odd_dir, "driver_races"), odd_dir)
