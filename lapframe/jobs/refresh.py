@@ -15,7 +15,7 @@ from lapframe.jobs.collect import driver_race_store
 from lapframe.operators.joins import latest, lookup
 from lapframe.racing.rollup import roll_up_feeds
 from lapframe.schemas import LAP, RACE, RACE_DRIVER
-from lapframe.sources.feeds import read_checked_feeds
+from lapframe.sources.feeds import read_checked_feeds, seasons_of
 from lapframe.sources.store import StoredTable
 from lapframe.sources.tables import read_checked_table
 from lapframe.workspace import materialize_table
@@ -39,7 +39,7 @@ def refresh_lap_seasons(spark: SparkSession, feeds_dir: str, table_dir: str, sin
     If there has been no load yet, all seasons are written.
     """
     laps, store = read_checked_table(spark, feeds_dir, "race_laps"), lap_store(spark, table_dir)
-    seasons = _seasons_of(laps.where(received_since(since)) if store.exists() else laps)
+    seasons = seasons_of(laps.where(received_since(since)) if store.exists() else laps)
     if seasons:
         store.overwrite_partitions(laps.where(F.col("season").isin(seasons)))
     return seasons
@@ -54,7 +54,7 @@ def refresh_driver_races(spark: SparkSession, feeds_dir: str, table_dir: str, si
     store.require()
     arrivals = [feed.where(received_since(since)).select(*RACE) for feed in feeds.sessions()]
     touched = materialize_table(reduce(DataFrame.unionByName, arrivals).distinct())
-    seasons = _seasons_of(touched)
+    seasons = seasons_of(touched)
     if seasons:
         affected = feeds.for_seasons(seasons).map_sessions(lambda feed: lookup(feed, touched, RACE, "left_semi"))
         store.upsert(roll_up_feeds(affected), RACE_DRIVER)
@@ -73,10 +73,6 @@ def merge_results(spark: SparkSession, feeds_dir: str, output_dir: str, since: d
     CurrentRecords.of_results(spark, output_dir).merge(results.where(received_since(since)))
 
 
-def _seasons_of(rows: DataFrame) -> list[int]:
-    return sorted(row.season for row in rows.select("season").distinct().collect())
-
-
 @dataclass(frozen=True)
 class CurrentRecords:
     """A stored ``table`` of each key's last issued record, and a ``quarantine`` for records without a full key.

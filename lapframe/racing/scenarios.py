@@ -10,7 +10,7 @@ from lapframe.models.network import Network
 from lapframe.operators.joins import lookup
 from lapframe.racing.form import DRIVER_FORM, FORM_MEANS, TEAM_FORM, all_time_form
 from lapframe.schemas import CHRONOLOGY
-from lapframe.session import spread_partitions
+from lapframe.session import task_slots
 
 # The form assumed for a driver or team without any history.
 NEWCOMER_FORM = {"past_avg_pos": 10.0, "past_avg_points": 5.0, "team_avg_points": 5.0}
@@ -75,7 +75,7 @@ def sweep_grid_and_rain(entries: DataFrame, network: Network) -> DataFrame:
     embedded = _complete_inputs(complete.withColumn("avg_track_temp", F.lit(SWEEP_TRACK_TEMP)), network)
 
     # Each driver is about to become hundreds of network evaluations, which the size of the row does not show.
-    known = embedded.where(network.knows_labels()).repartition(spread_partitions(entries.sparkSession))
+    known = embedded.where(network.knows_labels()).repartition(task_slots(entries.sparkSession))
     first_slot, last_slot = REQUEST_RANGES["grid_position"]
     swept = (
         known.withColumn("grid_position", F.expr(f"explode(sequence({first_slot}, {last_slot}))"))

@@ -45,8 +45,3 @@ def partitions_for(spark: SparkSession, row_count: int, min_rows: int) -> int:
 def table_buckets(spark: SparkSession) -> int:
     """The number of hash buckets in each partition of a new stored table; it grows with the cluster."""
     return int(spark.conf.get(TABLE_BUCKETS, str(max(1, task_slots(spark) // CORES_PER_BUCKET))))
-
-
-def spread_partitions(spark: SparkSession) -> int:
-    """A partition count for rows that are small but costly, which adaptive execution would merge into one task."""
-    return max(task_slots(spark), min(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * task_slots(spark)))

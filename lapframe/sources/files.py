@@ -31,6 +31,12 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
+def same_place(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two spellings name one path."""
+    qualified = [system.makeQualified(location) for system, location in (_locate(spark, first), _locate(spark, second))]
+    return qualified[0].equals(qualified[1])
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create or replace one file."""
     file_system, location = _locate(spark, path)

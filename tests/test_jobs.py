@@ -51,6 +51,11 @@ def test_landed_feeds_are_complete_and_readable_by_season(spark, odd_dir, tmp_pa
     assert touched and all("season=2024" in row[0] for row in touched)
 
 
+def test_feeds_are_never_landed_on_themselves(spark, odd_dir):
+    with pytest.raises(ValueError, match="own folder"):
+        collect.land_feeds(spark, odd_dir, f"file:{odd_dir}/")
+
+
 def test_collecting_again_replaces_only_the_chosen_seasons(spark, odd_dir, tmp_path):
     first = collect.collect_seasons(spark, odd_dir, str(tmp_path))
     counts = database(odd_dir).sql(f"SELECT season, count(*) FROM ({feeds_sql.COLLECT_SEASON_LAPS}) GROUP BY season")
