@@ -144,9 +144,11 @@ def model_evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.write_model_evaluation(spark, predictions, f"{folder}/evaluation")["model_metrics"]
 
 
-def feeds_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def feeds_to_predictions(
+    spark: SparkSession, data_dir: str, settings: train.ModelSettings = train.DEFAULT_MODELS
+) -> DataFrame:
     """Run every stage from the raw feeds to the four models' holdout predictions."""
-    return workflow.run_workflow(spark, data_dir, scratch_folder(spark, "workflow"))
+    return workflow.run_workflow(spark, data_dir, scratch_folder(spark, "workflow"), settings)
 
 
 def _classic_frame(spark: SparkSession, data_dir: str) -> ClassicFrame:
