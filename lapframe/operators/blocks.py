@@ -49,10 +49,12 @@ class Blocks:
         return rows.drop("_position")
 
 
-def find_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Blocks | None:
-    """Cuts for the groups of ``rows`` that are too large for one task, or None if there is no such group."""
+def find_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], block_rows: int | None = None
+) -> Blocks | None:
+    """Cuts for the groups of more than ``block_rows``, by default a task's worth, or None if there is no such group."""
     row_count = rows.count()
-    block_rows = max(rows_per_task(rows.sparkSession), row_count // MAX_CUTS + 1)
+    block_rows = max(block_rows or rows_per_task(rows.sparkSession), row_count // MAX_CUTS + 1)
     if row_count <= block_rows:
         return None
 
