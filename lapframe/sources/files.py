@@ -31,10 +31,15 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The path in full, with scheme and host."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def same_place(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two spellings name one path."""
-    qualified = [system.makeQualified(location) for system, location in (_locate(spark, first), _locate(spark, second))]
-    return qualified[0].equals(qualified[1])
+    return qualified_path(spark, first) == qualified_path(spark, second)
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
