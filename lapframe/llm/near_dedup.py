@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from lapframe.llm.arrays import bounds_of, even_slices, flat_bytes
 from lapframe.llm.components import renamed
 from lapframe.llm.corpus import KEY_TYPE, document_key, document_text, one_row_per_key, stage
-from lapframe.llm.probminhash import MAX_TEXTS, band_keys, probability_jaccard, signatures, word_shingles
+from lapframe.llm.probminhash import MAX_TEXTS, Shingles, band_keys, probability_jaccard, signatures, word_shingles
 from lapframe.llm.similarity import Measure, similarity_classes
+from lapframe.llm.words import split_words
 from lapframe.operators.joins import lookup
 
 CHUNK_BYTES = 1 << 19
@@ -28,6 +29,10 @@ class NearDedupSettings:
     bands: int = 32
     rows: int = 6
 
+    def shingles(self, texts: pa.Array) -> Shingles:
+        """The weighted shingles of a column of texts."""
+        return word_shingles(split_words(texts), self.shingle_words)
+
 
 def near_duplicates(docs: DataFrame, settings: NearDedupSettings = NearDedupSettings()) -> DataFrame:
     """Each row's ``doc_id``, ``class_id``, ``class_size``, whether it is ``kept``, and its ``key``.
@@ -81,7 +86,7 @@ def _chunks(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[pa.Rec
 
 def _sketch(settings: NearDedupSettings, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in _chunks(batches, "text"):
-        shingles = word_shingles(chunk["text"], settings.shingle_words)
+        shingles = settings.shingles(chunk["text"])
         keys = band_keys(signatures(shingles, settings.bands * settings.rows), settings.bands)
         has_words = shingles.totals() > 0
         bands = pa.ListArray.from_arrays(bounds_of(has_words * settings.bands), keys[has_words].ravel())
@@ -91,8 +96,8 @@ def _sketch(settings: NearDedupSettings, batches: Iterable[pa.RecordBatch]) -> I
 def _compare(settings: NearDedupSettings, pairs: DataFrame) -> DataFrame:
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, "left_text", "right_text"):
-            left, right = (word_shingles(chunk[end], settings.shingle_words) for end in ("left_text", "right_text"))
-            yield chunk.select(["left", "right"]).append_column("similarity", pa.array(probability_jaccard(left, right)))
+            similarity = probability_jaccard(*(settings.shingles(chunk[end]) for end in ("left_text", "right_text")))
+            yield chunk.select(["left", "right"]).append_column("similarity", pa.array(similarity))
 
     return pairs.mapInArrow(compare, "left bigint, right bigint, similarity double")
 
@@ -100,7 +105,7 @@ def _compare(settings: NearDedupSettings, pairs: DataFrame) -> DataFrame:
 def _shingle_shares(settings: NearDedupSettings, texts: DataFrame) -> DataFrame:
     def list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, "text"):
-            shingles = word_shingles(chunk["text"], settings.shingle_words)
+            shingles = settings.shingles(chunk["text"])
             holders = {name: chunk[name].take(shingles.texts) for name in ("node", "component")}
             shares = shingles.weights / shingles.totals()[shingles.texts]
             yield pa.record_batch({**holders, "shingle": shingles.hashes.view(np.int64), "share": shares})

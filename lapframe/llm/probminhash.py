@@ -7,10 +7,9 @@ and Ertl, "ProbMinHash" (2020).
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 
 from lapframe.llm.arrays import mix, owners, ranges, run_starts
-from lapframe.llm.words import split_words
+from lapframe.llm.words import Words
 
 HASH_BITS = 48
 MAX_TEXTS = 1 << (64 - HASH_BITS)
@@ -39,12 +38,12 @@ class Shingles:
         return np.bincount(self.texts, self.weights, self.text_count)
 
 
-def word_shingles(texts: pa.Array, size: int) -> Shingles:
+def word_shingles(words: Words, size: int) -> Shingles:
     """Every run of ``size`` words in up to ``MAX_TEXTS`` texts. A text with fewer words, if any, is one shingle."""
-    words = split_words(texts)
+    text_count = len(words.counts)
     # Empty words after each text keep its shingles out of the next one.
-    padded = np.zeros(len(words.hashes) + size * len(texts), np.uint64)
-    firsts = words.bounds[:-1] + size * np.arange(len(texts))
+    padded = np.zeros(len(words.hashes) + size * text_count, np.uint64)
+    firsts = words.bounds[:-1] + size * np.arange(text_count)
     padded[ranges(firsts, words.counts)] = words.hashes
     combined = padded[: len(padded) - size + 1].copy()
     for offset in range(1, size):
@@ -55,7 +54,7 @@ def word_shingles(texts: pa.Array, size: int) -> Shingles:
     hashes = mix(combined[ranges(firsts, counts)]) >> (64 - HASH_BITS)
     keys = np.sort(owners(counts).view(np.uint64) << HASH_BITS | hashes)
     distinct = run_starts(keys)
-    return Shingles(keys[distinct], np.diff(distinct, append=len(keys)).astype(float), len(texts))
+    return Shingles(keys[distinct], np.diff(distinct, append=len(keys)).astype(float), text_count)
 
 
 def signatures(shingles: Shingles, registers: int) -> np.ndarray:
