@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 
 from lapframe.llm.bpe import encode_documents
 from lapframe.llm.corpus import document_text
+from lapframe.llm.decontamination import contamination
 from lapframe.llm.exact_dedup import exact_duplicates
+from lapframe.llm.line_dedup import dedup_lines
 from lapframe.llm.near_dedup import near_duplicates
+from lapframe.llm.quality import classify_quality
 from lapframe.llm.secret_scan import find_secrets
 from lapframe.llm.sharding import write_shards
+from lapframe.llm.substring_dedup import dedup_substrings
 from lapframe.llm.url_filter import judge_urls
 from lapframe.schemas import TEXT, schema_of
 from lapframe.sources.tables import table_path
@@ -65,6 +69,19 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judge_urls(read_texts(spark, sf_dir, "pages"), rules).drop("url")
 
 
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality score and whether to keep it, by a classifier trained on this very corpus."""
+    return classify_quality(spread(read_texts(spark, sf_dir)))
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document contains benchmark items, how many, which ones, and the fewest edits of any."""
+    found = contamination(spread(read_texts(spark, sf_dir)), read_texts(spark, sf_dir, "benchmark"))
+    return found.selectExpr(
+        "doc_id", "contaminated", "size(item_ids) AS n_items", "concat_ws(',', item_ids) AS items", "min_edits"
+    )
+
+
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, and the digests of its ids and of the text that they decode to."""
     encoded = encode_documents(spread(read_texts(spark, sf_dir)), vocabulary_path(), decode=True)
@@ -81,6 +98,23 @@ def exact_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return exact_duplicates(read_texts(spark, sf_dir)).drop("key")
 
 
+def substring_removals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document repeats 50 bytes of an earlier one, and a digest of what is left."""
+    return dedup_substrings(spread(read_texts(spark, sf_dir))).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def line_removals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the lines that came before in the corpus, exactly or nearly, and how many those are."""
+    cleaned = dedup_lines(spread(read_texts(spark, sf_dir)))
+    return cleaned.selectExpr("doc_id", "n_lines", "size(removed_lines) AS n_removed", "text")
+
+
 def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, the count of each base kind of secret, a digest of those spans, and all spans."""
     found = find_secrets(spread(read_texts(spark, sf_dir)))
@@ -94,4 +128,5 @@ def _of_kinds(*kinds: str) -> Column:
 
 
 def _listed(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(written, ",")
