@@ -1,4 +1,4 @@
-"""Conversions between Arrow list columns and NumPy matrices."""
+"""Helpers for NumPy code in tasks: conversions from and to Arrow list columns, and hashing."""
 
 import numpy as np
 import pyarrow as pa
@@ -14,3 +14,14 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as a column of lists."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """A well-spread 64-bit hash of each unsigned 64-bit value: the output function of SplitMix64."""
+    values = values + np.uint64(0x9E3779B97F4A7C15)
+    values ^= values >> 30
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> 27
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> 31
+    return values

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapframe.concurrency import run_together
 from lapframe.jobs import reports, train, workflow
 from lapframe.models.ensembles import fit_boosting, fit_forest
-from lapframe.models.linear import cross_validate_linear, linear_prediction
+from lapframe.models.linear import cross_validate_linear, fit_linear, linear_holdout
 from lapframe.models.network import load_network, save_network
 from lapframe.models.network_training import train_network
 from lapframe.models.perceptron import COMPACT
@@ -32,27 +32,28 @@ FEATURE_SETS = {
     "standard": FeatureOptions(),
     "imputed_sectors": FeatureOptions(impute_sectors=True),
     "strict_team_form": FeatureOptions(strict_team_form=True),
-    "no_race_measures": FeatureOptions(strict_team_form=True, classic_numerics=PRE_RACE_NUMERICS),
+    "no_race_measures": FeatureOptions(
+        strict_team_form=True, classic_numerics=PRE_RACE_NUMERICS, classic_indicators=("team",)
+    ),
 }
 
 
 def linear_regression_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout predictions of least squares on the standardised features."""
-    return _against_actual(_linear_holdout(_classic_frame(spark, data_dir)))
+    return _against_actual(linear_holdout(_classic_frame(spark, data_dir)))
 
 
 def linear_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear model's error on each of five expanding, time-ordered folds."""
-    frame = _classic_frame(spark, data_dir)
-    folded = with_time_folds(frame.rows.where("split = 'train'"), CHRONOLOGY)
-    return cross_validate_linear(folded.withColumn("features", frame.features()), len(frame.feature_names))
+    rows, feature_count = _classic_frame(spark, data_dir).linear_inputs()
+    return cross_validate_linear(with_time_folds(rows.where("split = 'train'"), CHRONOLOGY), feature_count)
 
 
 def pre_race_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout forecasts from what is known before the start: grid position, driver form and team form."""
     rows = materialize_table(pre_race_inputs(read_table(spark, data_dir, "driver_races")))
-    prediction = linear_prediction(rows.where("split = 'train' AND target IS NOT NULL"), len(PRE_RACE_NUMERICS))
-    return _against_actual(rows.where("split = 'test'").withColumn("prediction", prediction))
+    model = fit_linear(rows.where("split = 'train' AND target IS NOT NULL"), len(PRE_RACE_NUMERICS))
+    return _against_actual(model.predict(rows.where("split = 'test'")))
 
 
 def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def evaluate(name: str) -> DataFrame:
         frame = classic_frame(entries, FEATURE_SETS[name]).materialized()
-        return regression_metrics(_linear_holdout(frame), "target", {name: "prediction"})
+        return regression_metrics(linear_holdout(frame), "target", {name: "prediction"})
 
     metrics = run_together(spark, *(partial(evaluate, name) for name in FEATURE_SETS))
     return reduce(DataFrame.unionByName, metrics).withColumnRenamed("model", "feature_set")
@@ -111,10 +112,10 @@ def neural_training_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compact network's loss per pass, trained in two sittings that share nothing but saved files."""
     folder = scratch_folder(spark, "network")
     inputs = train.prepare_network_inputs(spark, table_path(data_dir, "driver_races"), f"{folder}/inputs")
-    train_network(inputs, COMPACT, f"{folder}/training", stint_epochs=1, stop_after=COMPACT.epochs // 2)
+    train_network(inputs, COMPACT, f"{folder}/training", stop_after=COMPACT.epochs // 2)
 
     saved_inputs = train.read_network_inputs(spark, f"{folder}/inputs")
-    run = train_network(saved_inputs, COMPACT, f"{folder}/training", stint_epochs=1)
+    run = train_network(saved_inputs, COMPACT, f"{folder}/training")
     passes = [(epoch, run.train_rows, loss) for epoch, loss in enumerate(run.losses, start=1)]
     return small_table(spark, passes, schema_of(epoch=INT, train_rows=LONG, train_mse=DOUBLE))
 
@@ -155,11 +156,6 @@ def _classic_frame(spark: SparkSession, data_dir: str) -> ClassicFrame:
     return classic_frame(read_table(spark, data_dir, "driver_races")).materialized()
 
 
-def _linear_holdout(frame: ClassicFrame) -> DataFrame:
-    prediction = linear_prediction(frame.split("train"), len(frame.feature_names))
-    return frame.split("test").withColumn("prediction", prediction)
-
-
 def _model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize_table(model_inputs(read_table(spark, data_dir, "driver_races")))
 

@@ -5,18 +5,20 @@ choice all come from the race being predicted. ``pre_race_inputs`` uses only wha
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import accumulate
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapframe.functions.racing import LAST_TRAINING_SEASON, MISSING_LABEL, is_classified, split_name
-from lapframe.operators.encoding import attach_by_label, fit_vocabulary
+from lapframe.operators.encoding import attach_by_label, fit_vocabulary, vocabulary_sizes
 from lapframe.operators.statistics import fill_with_means
 from lapframe.racing.form import DRIVER_FORM, FORM_MEANS, TEAM_FORM, with_form, with_strict_form
-from lapframe.schemas import ENTRY, SECTOR_MEANS
-from lapframe.workspace import materialize_table
+from lapframe.schemas import ENTRY, LONG, SECTOR_MEANS, TEXT, schema_of
+from lapframe.workspace import materialize_table, small_table
 
 # The features of each model family, in the order in which the models receive them.
 PRE_RACE_NUMERICS = ("grid_position", *FORM_MEANS)
@@ -33,9 +35,6 @@ NETWORK_NUMERICS = (
 NETWORK_CATEGORIES = ("driver", "team", "race_name", "main_compound")
 INDICATOR_SLOTS = {"team": "team_slot", "main_compound": "compound_slot"}
 
-# Every indicator is a column of the classic models, and least squares needs the square of their number.
-MAX_INDICATORS = 2_000
-
 
 @dataclass(frozen=True)
 class FeatureOptions:
@@ -44,7 +43,7 @@ class FeatureOptions:
     ``strict_team_form`` hides a teammate's result from the same date. ``impute_sectors`` fills missing
     sector times with their mean and ``drop_missing_targets`` leaves out entries without a finish; by
     default both become 0 like any other missing number. ``classic_numerics`` picks the numbers that the
-    linear and tree models see.
+    linear and tree models see, and ``classic_indicators`` the categories for which they get indicators.
     """
 
     last_training_season: int = LAST_TRAINING_SEASON
@@ -52,6 +51,7 @@ class FeatureOptions:
     impute_sectors: bool = False
     drop_missing_targets: bool = False
     classic_numerics: Sequence[str] = CLASSIC_NUMERICS
+    classic_indicators: Sequence[str] = tuple(INDICATOR_SLOTS)
 
 
 DEFAULT_FEATURES = FeatureOptions()
@@ -89,35 +89,49 @@ def pre_race_inputs(entries: DataFrame, last_training_season: int = LAST_TRAININ
 class ClassicFrame:
     """The rows of the linear and tree models, with the vocabulary that names their indicator features.
 
-    A row keeps each group of indicators as one slot number, null for the first label, which has no
-    indicator of its own. ``features`` spells the indicators out where a model needs them so.
+    A row keeps the indicators of each of the ``categories`` as one slot number, null for the first label, which
+    has no indicator of its own. The labels stay in a table, however many there are.
     """
 
     rows: DataFrame
     numerics: Sequence[str]
+    categories: Sequence[str]
     vocabulary: DataFrame
 
-    @cached_property
-    def indicators(self) -> dict[str, list[str]]:
-        """The labels that have an indicator, per category and in slot order."""
-        labels = self.vocabulary.where("code > 0").select("code", "category", "label").take(MAX_INDICATORS + 1)
-        if len(labels) > MAX_INDICATORS:
-            raise ValueError(f"More than {MAX_INDICATORS} teams and compounds: use the embedding network instead")
-        return {name: [row.label for row in sorted(labels) if row.category == name] for name in INDICATOR_SLOTS}
-
     @property
-    def feature_names(self) -> list[str]:
-        """The name of each element of ``features``."""
-        named = [f"{category}_{label}" for category, labels in self.indicators.items() for label in labels]
-        return [*self.numerics, *named]
+    def slots(self) -> list[str]:
+        """The column that holds each category's slot."""
+        return [INDICATOR_SLOTS[category] for category in self.categories]
+
+    @cached_property
+    def indicator_counts(self) -> list[int]:
+        """The number of indicators of each category."""
+        sizes = vocabulary_sizes(self.vocabulary)
+        return [sizes.get(category, 1) - 1 for category in self.categories]
+
+    def feature_names(self) -> DataFrame:
+        """The ``position`` and name of each ``feature`` in the vector of ``features``."""
+        names = small_table(self.rows.sparkSession, enumerate(self.numerics), schema_of(position=LONG, feature=TEXT))
+        for category, offset in zip(self.categories, self._offsets()):
+            labels = self.vocabulary.where(f"category = '{category}' AND code > 0")
+            names = names.union(labels.selectExpr(f"code + {offset - 1}", "category || '_' || label"))
+        return names
 
     def features(self) -> Column:
-        """A row's numerics and indicators as one array of doubles."""
-        parts = [f"array({', '.join(self.numerics)})"]
-        for category, labels in self.indicators.items():
-            one_at = f"coalesce({INDICATOR_SLOTS[category]}, {len(labels)}) + 1"
-            parts.append(f"slice(array_insert(array_repeat(0D, {len(labels)}), {one_at}, 1D), 1, {len(labels)})")
-        return F.expr(f"concat({', '.join(parts)})")
+        """A row's numerics and indicators as one sparse MLlib vector."""
+        *offsets, size = self._offsets()
+        positions = [*map(str, range(len(self.numerics))), *(f"{s} + {n}" for s, n in zip(self.slots, offsets))]
+        indices = f"array_compact(array({', '.join(positions)}))"
+        values = f"slice(array({', '.join([*self.numerics, *['1D'] * len(self.slots)])}), 1, size({indices}))"
+        stored = f"named_struct('type', 0, 'size', {size}, 'indices', {indices}, 'values', {values})"
+        # No function builds a sparse vector, but the JSON reader turns its stored form into one.
+        return F.from_json(F.expr(f"to_json(struct({stored} AS vector))"), schema_of(vector=VectorUDT()))["vector"]
+
+    def linear_inputs(self) -> tuple[DataFrame, int]:
+        """The rows with dense ``features`` and the ``label`` of the largest category, and the number of features."""
+        *smaller, (_, label) = sorted(zip(self.indicator_counts, self.slots)) or [(0, "int(NULL)")]
+        dense = [*self.numerics, *(f"double({slot} <=> {n})" for count, slot in smaller for n in range(count))]
+        return self.rows.selectExpr("*", f"array({', '.join(dense)}) AS features", f"{label} AS label"), len(dense)
 
     def split(self, name: str) -> DataFrame:
         """The ``train`` or ``test`` rows, each with its ``features``."""
@@ -125,7 +139,11 @@ class ClassicFrame:
 
     def materialized(self) -> "ClassicFrame":
         """The same frame computed once, for models that read it many times."""
-        return ClassicFrame(materialize_table(self.rows), self.numerics, self.vocabulary)
+        return replace(self, rows=materialize_table(self.rows))
+
+    def _offsets(self) -> list[int]:
+        """The position of each category's first indicator, followed by the number of all features."""
+        return list(accumulate(self.indicator_counts, initial=len(self.numerics)))
 
 
 def classic_frame(entries: DataFrame, options: FeatureOptions = DEFAULT_FEATURES) -> ClassicFrame:
@@ -133,5 +151,5 @@ def classic_frame(entries: DataFrame, options: FeatureOptions = DEFAULT_FEATURES
     vocabulary = materialize_table(fit_vocabulary(entries, list(INDICATOR_SLOTS)))
     coded = attach_by_label(model_inputs(entries, options), vocabulary, list(INDICATOR_SLOTS), "code")
     slots = (f"int(nullif({category}_code, 0) - 1) AS {slot}" for category, slot in INDICATOR_SLOTS.items())
-    numerics = options.classic_numerics
-    return ClassicFrame(coded.selectExpr(*ENTRY, "team", "split", *numerics, *slots, "target"), numerics, vocabulary)
+    rows = coded.selectExpr(*ENTRY, "team", "split", *options.classic_numerics, *slots, "target")
+    return ClassicFrame(rows, options.classic_numerics, options.classic_indicators, vocabulary)

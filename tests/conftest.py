@@ -1,6 +1,8 @@
 import os
+import random
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
+from datetime import date
 
 import pytest
 from pyspark.sql import SparkSession
@@ -18,9 +20,17 @@ def spark() -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> str:
+def data_root() -> str:
+    """The folder that holds the shared tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def data_dir(data_root: str) -> str:
     """The shared tables at the scale that has enough rows to train on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(data_root, "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +43,20 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def many_teams_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Entries of 2,100 teams. The first team debuts in the holdout, and one compound belongs to a single team."""
+    draw, rows = random.Random(0), []
+    for number in range(4_200):
+        team, season, grid = number % 2_100, 2023 + (number % 2_100 == 0 or draw.random() < 0.2), draw.randint(1, 20)
+        key = {"season": season, "race_name": "Open", "event_date": date(season, 5, 1), "driver": f"D{number}"}
+        labels = {"team": f"T{team:04}", "main_compound": "WET" if team == 7 else draw.choice(["HARD", "SOFT"])}
+        rows.append(key | labels | {"grid_position": grid, "finish_position": grid + team % 3 + draw.randint(0, 2)})
+    folder = tmp_path_factory.mktemp("many_teams")
+    write_part(folder, "driver_races", rows)
+    return str(folder)
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, object]], None]]:
     """Change session settings for one test."""

@@ -1,11 +1,14 @@
 """Distributed least squares against NumPy on the whole matrix."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from lapframe.models import linear
 from lapframe.plans import training
-from lapframe.plans.features_sql import EARLIER_DATES
+from lapframe.plans.features_sql import EARLIER_DATES, MODEL_INPUTS, SECTOR_MEAN_IMPUTATION, TEAM_FORM_STRICT
+from lapframe.racing.features import CLASSIC_NUMERICS, PRE_RACE_NUMERICS
+from lapframe.schemas import SECTOR_MEANS
 from tests.brute_force import classic_matrix, column_in_time_order, in_time_order, least_squares
 from tests.odd_tables import odd_tables
 from tests.support import assert_same_rows, frame, write_part
@@ -25,11 +28,31 @@ def test_constant_and_dependent_features_get_the_smallest_coefficients(spark, mo
     target, unseen = first + 2 * second + noise, features[:1] + random.normal(size=(4, 5))
 
     rows = frame(spark, "features array<double>, target double", zip(features.tolist(), target.tolist()))
-    model = linear.fit_linear(rows.repartition(7), 5)
-    assert model.intercept + unseen @ model.coefficients == pytest.approx(least_squares(features, target, unseen))
-    assert model.coefficients[3:].tolist() == [0, 0]
+    intercept, *coefficients = linear.fit_linear(rows.repartition(7), 5).weights[0]
+    assert intercept + unseen @ coefficients == pytest.approx(least_squares(features, target, unseen))
+    assert coefficients[3:] == [0, 0]
+
+
+def test_labels_act_like_their_indicators_even_when_features_depend_on_them(spark):
+    random, rows, asked, expected = np.random.default_rng(0), [], [], []
+    for fold, present in enumerate([[-1, 0, 1, 2], [0, 1, 2], [1], [-1]]):
+        labels, unseen_labels = random.choice(present, 40), np.arange(-1, 4)
+        features, unseen = np.column_stack([random.normal(size=40), labels**2, labels == 1]), random.normal(size=(5, 3))
+        target = features[:, 0] + 3 * labels + random.normal(size=40)
+        matrices = (np.hstack([x, names[:, None] == np.arange(4)]) for x, names in ((features, labels), (unseen, unseen_labels)))
+        expected += least_squares(next(matrices), target, next(matrices)).tolist()
+        rows += zip([fold] * 40, labels.tolist(), features.tolist(), target.tolist())
+        asked += zip([fold] * 5, unseen_labels.tolist(), unseen.tolist())
+
+    training_rows, unseen_rows = (
+        frame(spark, "fold int, label int, features array<double>, target double", part).replace(-1, None, "label")
+        for part in (rows, asked)
+    )
+    found = linear.fit_linear(training_rows, 3).predict(unseen_rows).orderBy("fold", "label").collect()
+    assert [row.prediction for row in found] == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("tables", ["data_dir", "odd_dir", "many_teams_dir"], indirect=True)
 def test_holdout_predictions(spark, tables):
     features, target, trains = classic_matrix(tables)
     found = column_in_time_order(training.linear_regression_predictions(spark, tables), "prediction")
@@ -59,12 +82,19 @@ def test_pre_race_forecast(spark, tables):
     assert column_in_time_order(training.pre_race_forecast(spark, tables), "prediction") == pytest.approx(expected)
 
 
-def test_hindsight_features_lower_the_holdout_error(spark, data_dir):
-    features, target, trains = classic_matrix(data_dir)
-    errors = least_squares(features[trains], target[trains], features[~trains]) - target[~trains]
+def test_each_feature_set_has_its_own_error_and_hindsight_lowers_it(spark, data_dir):
+    rows = in_time_order(f"SELECT * FROM {MODEL_INPUTS}", data_dir)
+    target, trains = rows.target.to_numpy(), (rows.split == "train").to_numpy()
+    imputed = rows.assign(**in_time_order(SECTOR_MEAN_IMPUTATION, data_dir)[list(SECTOR_MEANS)])
+    strict = rows.assign(team_avg_points=in_time_order(TEAM_FORM_STRICT, data_dir).team_avg_points.fillna(0))
+
+    def error(table, numerics=CLASSIC_NUMERICS, categories=("team", "main_compound")):
+        features = pd.get_dummies(table[[*numerics, *categories]], drop_first=True).to_numpy(float)
+        return np.mean((least_squares(features[trains], target[trains], features[~trains]) - target[~trains]) ** 2) ** 0.5
+
     rmse = {row.feature_set: row.rmse for row in training.feature_set_comparison(spark, data_dir).collect()}
-    assert rmse.keys() == training.FEATURE_SETS.keys()
-    assert rmse["standard"] == pytest.approx(np.mean(errors**2) ** 0.5)
+    expected = {"standard": error(rows), "imputed_sectors": error(imputed), "strict_team_form": error(strict)}
+    assert rmse == pytest.approx(expected | {"no_race_measures": error(strict, PRE_RACE_NUMERICS, ["team"])}, rel=1e-9)
     assert rmse["standard"] < rmse["no_race_measures"] < target[~trains].std()
 
 
