@@ -62,14 +62,3 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     for column in columns:
         differs[1:] |= column[1:] != column[:-1]
     return np.flatnonzero(differs)
-
-
-def mix(values: np.ndarray) -> np.ndarray:
-    """A well-spread 64-bit hash of each unsigned 64-bit value: the output function of SplitMix64."""
-    values = values + np.uint64(0x9E3779B97F4A7C15)
-    values ^= values >> 30
-    values *= np.uint64(0xBF58476D1CE4E5B9)
-    values ^= values >> 27
-    values *= np.uint64(0x94D049BB133111EB)
-    values ^= values >> 31
-    return values

@@ -16,8 +16,9 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from lapframe.llm.arrays import bounds_of, even_slices, mix, owners, ranges, run_starts
+from lapframe.llm.arrays import bounds_of, even_slices, owners, ranges, run_starts
 from lapframe.llm.words import Words, split_words
+from lapframe.models.arrays import mix
 
 # The embedding is sampled stretch by stretch, so an edit spoils only the tables near it.
 FIRST_STRETCH_STEPS = 8

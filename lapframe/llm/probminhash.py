@@ -8,8 +8,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from lapframe.llm.arrays import mix, owners, ranges, run_starts
+from lapframe.llm.arrays import owners, ranges, run_starts
 from lapframe.llm.words import Words
+from lapframe.models.arrays import mix
 
 HASH_BITS = 48
 MAX_TEXTS = 1 << (64 - HASH_BITS)

@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lapframe.llm.arrays import bounds_of, flat_bytes, mix, overlapping, owners, ranges
+from lapframe.llm.arrays import bounds_of, flat_bytes, overlapping, owners, ranges
+from lapframe.models.arrays import mix
 
 _IN_WORD = bytes(byte > 127 or chr(byte) in string.ascii_letters + string.digits for byte in range(256))
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
