@@ -4,8 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _DIGEST = "_key_digest"
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -15,8 +17,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     execution then splits the partition of a hot key, but only if the join owns its two shuffles; it gives
     up when a neighbouring aggregate or join shares one. Leading the keys with a private digest rules that
     sharing out, and lets the merge sort compare one number instead of long names.
+
+    Keys of different types match as in any join: both sides are hashed as their common type.
     """
-    digest = F.xxhash64(*keys)
+    digest = F.xxhash64(*_in_common_types(rows, table, keys))
     rows, table = rows.withColumn(_DIGEST, digest), table.withColumn(_DIGEST, digest)
     if how != "inner":
         return rows.join(table, [_DIGEST, *keys], how).drop(_DIGEST)
@@ -35,12 +39,23 @@ def not_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
-def latest(records: DataFrame, keys: Sequence[str], **measures: Column) -> DataFrame:
-    """Each key's record with the highest ``source_order``, whole, and any ``measures`` over all its records.
+def latest(records: DataFrame, keys: Sequence[str], order: str = "source_order", **measures: Column) -> DataFrame:
+    """Each key's record with the highest ``order``, whole, and any ``measures`` over all its records.
 
     Tasks reduce their own records before the shuffle, so a key that is corrected very often does no harm.
     """
     fields = [name for name in records.columns if name not in keys and name not in measures]
-    newest = F.max_by(F.struct(*fields), "source_order").alias("_newest")
     named = (measure.alias(name) for name, measure in measures.items())
+    # Spark aggregates fixed-width values in a hash table, but has to sort to carry a text or a struct.
+    if all(isinstance(records.schema[name].dataType, _FIXED_WIDTH) for name in fields):
+        return records.groupBy(*keys).agg(*(F.max_by(name, order).alias(name) for name in fields), *named)
+    newest = F.max_by(F.struct(*fields), order).alias("_newest")
     return records.groupBy(*keys).agg(newest, *named).select(*keys, "_newest.*", *measures)
+
+
+def _in_common_types(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Sequence[Column | str]:
+    ours, theirs = dict(rows.dtypes), dict(table.dtypes)
+    if all(key in ours and ours[key] == theirs.get(key) for key in keys):
+        return keys
+    common = rows.select(*keys).union(table.select(*keys)).schema
+    return [F.col(key).cast(field.dataType) for key, field in zip(keys, common)]

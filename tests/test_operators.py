@@ -168,3 +168,11 @@ def test_a_constant_is_recognised_although_merging_partitions_blurs_its_mean(spa
     assert_same_rows(rows.agg(*line_measures("x", "flat")), [(196, None, None, None)])
     assert_same_rows(rows.agg(*line_measures("flat", "x")), [(196, 0.0, 1.0, None)])
     assert regression_metrics(rows, "flat", {"model": "x"}).first().r2 is None
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("types", [("int", "bigint"), ("bigint", "int"), ("int", "double")])
+def test_a_lookup_matches_keys_of_different_types_like_a_join(spark, types, how):
+    rows = frame(spark, f"name string, key {types[0]}", [("a", 1), ("a", 2), ("b", 2), ("a", None)])
+    table = frame(spark, f"name string, key {types[1]}, value int", [("a", 1, 10), ("b", 2, 20), ("a", 3, 30)])
+    assert_same_rows(lookup(rows, table, ["name", "key"], how), rows.join(table, ["name", "key"], how))
