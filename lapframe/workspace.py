@@ -47,6 +47,17 @@ def materialize_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_bucketed(rows: DataFrame, buckets: int, key: str) -> DataFrame:
+    """Compute ``rows`` once into buckets of ``key``, so that no later grouping by it has to shuffle them."""
+    spark, table = rows.sparkSession, f"lapframe_{uuid.uuid4().hex}"
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(table, format="parquet", path=scratch_folder(spark, "buckets"))
+    stored = spark.table(table)
+    # The catalog entry only carries the layout into the plan. The table is external, so its files stay.
+    spark.sql(f"DROP TABLE {table}")
+    return stored
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType) -> DataFrame:
     """A few rows from this process as a table. Passing them as Arrow needs no Python workers."""
     named = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -5,12 +5,16 @@ import pytest
 
 from lapframe.jobs import train
 from lapframe.models.ensembles import fit_boosting
+from lapframe.models.forest_plan import ForestSetting
+from lapframe.models.network_training import train_network
+from lapframe.models.perceptron import COMPACT
 from lapframe.models.tuning import SEARCH_SPACE
 from lapframe.plans import training
+from lapframe.plans.feeds_sql import FEEDS_TO_DRIVER_RACES
 from lapframe.racing.features import CLASSIC_NUMERICS, classic_frame
-from lapframe.sources.tables import read_table
+from lapframe.sources.tables import read_table, table_path
 from tests.brute_force import classic_matrix, column_in_time_order, error_against_mean, least_squares
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, database, write_part
 
 
 @pytest.fixture(scope="module")
@@ -58,11 +62,12 @@ def test_boosting(spark, data_dir):
 def test_boosting_importances_are_ranked_shares(spark, data_dir, shared_frame):
     ranked = training.boosting_feature_importance(spark, data_dir).orderBy("importance_rank").collect()
     shares = {row.feature: row.importance for row in ranked}
-    assert list(shares) == sorted(shared_frame.feature_names, key=lambda name: (-shares[name], name))
+    names = [row.feature for row in shared_frame.feature_names().orderBy("position").collect()]
+    assert list(shares) == sorted(names, key=lambda name: (-shares[name], name))
     assert sum(shares.values()) == pytest.approx(1) and sum(shares[name] for name in CLASSIC_NUMERICS) > 0.5
 
     features, _, trains = classic_matrix(data_dir)
-    constant = np.array(shared_frame.feature_names)[np.ptp(features[trains], axis=0) == 0]
+    constant = np.array(names)[np.ptp(features[trains], axis=0) == 0]
     assert len(constant) and all(shares[name] == 0 for name in constant)
 
 
@@ -87,12 +92,16 @@ def test_the_wide_network(spark, data_dir, caplog):
     assert "dl_pred was not merged" in caplog.text
 
 
-def test_the_loss_of_every_pass_is_reported_across_a_restart(spark, data_dir):
+def test_the_loss_of_every_pass_across_a_restart_is_that_of_the_default_run(spark, data_dir, tmp_path):
     _, target, trains = classic_matrix(data_dir)
     passes = sorted(training.neural_training_resume(spark, data_dir).collect())
     assert [(row.epoch, row.train_rows) for row in passes] == [(epoch, trains.sum()) for epoch in range(1, 101)]
     assert passes[-1].train_mse < min(passes[0].train_mse, target[trains].var() / 2)
 
+    inputs = train.prepare_network_inputs(spark, table_path(data_dir, "driver_races"), str(tmp_path / "inputs"))
+    unbroken = train_network(inputs, COMPACT, str(tmp_path / "training"))
+    assert [row.train_mse for row in passes] == pytest.approx(unbroken.losses)
+
 
 @pytest.mark.usefixtures("boosted_once")
 def test_the_comparison_scores_four_models_on_the_whole_holdout(spark, data_dir):
@@ -103,3 +112,13 @@ def test_the_comparison_scores_four_models_on_the_whole_holdout(spark, data_dir)
     for row in metrics:
         assert row.mae <= row.rmse <= limits[row.model] * np.mean((actual - target[trains].mean()) ** 2) ** 0.5
         assert row.r2 == pytest.approx(1 - row.rmse**2 / actual.var())
+
+
+def test_every_model_trained_from_the_raw_feeds_beats_the_mean(spark, data_root, tmp_path):
+    """The network is the one that could overfit, so it runs at full size; the tree ensembles are kept short."""
+    feeds = f"{data_root}/sf0.1"
+    write_part(tmp_path, "driver_races", database(feeds).sql(FEEDS_TO_DRIVER_RACES).to_arrow_table().to_pylist())
+    assert classic_matrix(str(tmp_path))[2].sum() >= 5_000
+    settings = train.ModelSettings(forests=[ForestSetting(20)], boosted_trees=10)
+    predictions = training.feeds_to_predictions(spark, feeds, settings)
+    assert all(error_against_mean(predictions, name, str(tmp_path)) < 1 for name in ("rf_pred", "gb_pred", "dl_pred"))
