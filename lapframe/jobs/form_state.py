@@ -32,18 +32,19 @@ class FormState:
     @property
     def totals(self) -> StoredTable:
         """The tallies of each driver and team, with the last entry that they include."""
-        return StoredTable(self.spark, f"{self.folder}/totals", TOTALS, partition_by="category", bucket_by=["label"])
+        layout = {"partition_by": "category", "cluster_by": ["label"]}
+        return StoredTable(self.spark, f"{self.folder}/totals", TOTALS, ("category", "label"), _add_up, **layout)
 
     @property
     def entry_form(self) -> StoredTable:
         """The form that each entry had going into its race."""
-        return StoredTable(self.spark, f"{self.folder}/entry_form", ENTRY_FORM)
+        return StoredTable(self.spark, f"{self.folder}/entry_form", ENTRY_FORM, ENTRY)
 
     def start(self, history: DataFrame) -> None:
         """Replace the state by the totals of ``history``."""
         if self.entry_form.exists():
             self.entry_form.overwrite(small_table(self.spark, [], ENTRY_FORM))
-        self.totals.overwrite(_add_up(_contributions(history)))
+        self.totals.overwrite(_contributions(history))
 
     def advance(self, entries: DataFrame) -> DataFrame:
         """Count ``entries`` into the totals and return the form that each of them had.
@@ -56,12 +57,13 @@ class FormState:
         if not not_matching(earlier, self.entry_form.read_around(earlier), ENTRY).isEmpty():
             raise ValueError("Some entries precede the saved totals; start again from the full history")
 
-        fresh, totals = entries.where(is_new), self.totals.read()
+        fresh = entries.where(is_new)
+        added = _contributions(fresh)
+        totals = self.totals.read_around(added)
         formed = reduce(lambda rows, form: with_form(rows, form, _totals_of(totals, form)), _FORMS, fresh)
         # The form is stored first: until the totals move on, a repeat computes the same rows again.
-        self.entry_form.upsert(formed, ENTRY)
-        added = _contributions(fresh)
-        self.totals.rewrite_partitions(_add_up(self.totals.read_around(added).unionByName(added)))
+        self.entry_form.append(formed)
+        self.totals.append(added)
         return matching(self.entry_form.read_around(entries), entries, ENTRY)
 
     def _is_after_totals(self) -> Column:

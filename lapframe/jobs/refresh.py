@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +48,7 @@ def refresh_lap_seasons(spark: SparkSession, feeds_dir: str, table_dir: str, sin
 def refresh_driver_races(spark: SparkSession, feeds_dir: str, table_dir: str, since: datetime) -> DataFrame:
     """Roll up again the races that any feed has touched ``since`` the last load; return those races.
 
-    Feeds only ever add records, so a race never loses a driver and an upsert is enough.
+    Feeds only ever add records, so a race never loses a driver and replacing rows by key is enough.
     """
     feeds, store = read_checked_feeds(spark, feeds_dir), driver_race_store(spark, table_dir)
     store.require()
@@ -57,7 +57,7 @@ def refresh_driver_races(spark: SparkSession, feeds_dir: str, table_dir: str, si
     seasons = seasons_of(touched)
     if seasons:
         affected = feeds.for_seasons(seasons).map_sessions(lambda feed: lookup(feed, touched, RACE, "left_semi"))
-        store.upsert(roll_up_feeds(affected), RACE_DRIVER)
+        store.append(roll_up_feeds(affected))
     return touched
 
 
@@ -77,7 +77,8 @@ def merge_results(spark: SparkSession, feeds_dir: str, output_dir: str, since: d
 class CurrentRecords:
     """A stored ``table`` of each key's last issued record, and a ``quarantine`` for records without a full key.
 
-    Beside the winning record, the table keeps when its key was ``first_received_at``.
+    Beside the winning record, the table keeps when its key was ``first_received_at``. A merge reads none of
+    the stored records: which one wins is settled when the table is read or compacted.
     """
 
     table: StoredTable
@@ -99,7 +100,7 @@ class CurrentRecords:
         has_key = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in self.keys))
         run_together(
             records.sparkSession,
-            lambda: self._keep_latest(records.where(has_key)),
+            lambda: self.table.append(records.where(has_key).withColumn("first_received_at", F.col("received_at"))),
             lambda: self.quarantine.append_new(records.where(~has_key), "source_order"),
         )
 
@@ -112,12 +113,9 @@ class CurrentRecords:
         )
         return self.table.read().withColumn("merge_action", action)
 
-    def _keep_latest(self, records: DataFrame) -> None:
-        arrivals = records.withColumn("first_received_at", F.col("received_at"))
-        known = self.table.read_around(arrivals).unionByName(arrivals)
-        self.table.rewrite_partitions(latest(known, self.keys, first_received_at=F.min("first_received_at")))
-
     @classmethod
     def _of(cls, spark: SparkSession, folder: str, feed: T.StructType, keys: Sequence[str]) -> "CurrentRecords":
-        table = StoredTable(spark, f"{folder}/current", schemas.extended(feed, first_received_at=schemas.TIMESTAMP))
+        schema = schemas.extended(feed, first_received_at=schemas.TIMESTAMP)
+        keep_latest = partial(latest, keys=keys, first_received_at=F.min("first_received_at"))
+        table = StoredTable(spark, f"{folder}/current", schema, keys, keep_latest)
         return cls(table, StoredTable(spark, f"{folder}/quarantine", feed), keys)

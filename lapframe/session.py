@@ -43,5 +43,5 @@ def partitions_for(spark: SparkSession, row_count: int, min_rows: int) -> int:
 
 
 def table_buckets(spark: SparkSession) -> int:
-    """The number of hash buckets in each partition of a new stored table; it grows with the cluster."""
+    """Into how many groups of races a write to a stored table divides each season; it grows with the cluster."""
     return int(spark.conf.get(TABLE_BUCKETS, str(max(1, task_slots(spark) // CORES_PER_BUCKET))))

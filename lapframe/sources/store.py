@@ -1,47 +1,59 @@
-"""Partitioned Parquet tables that are updated by rewriting only the partitions a change touches."""
+"""Parquet tables in which an update costs what the change costs.
 
-from collections.abc import Sequence
+Each change is appended as a segment of its own and resolved against the older ones on reading. Small segments are
+merged now and then (see ``segments``).
+"""
+
+from collections import Counter
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lapframe.operators.joins import not_matching
-from lapframe.schemas import INT, extended
+from lapframe.operators.joins import latest, not_matching
+from lapframe.schemas import INT, LONG, extended
 from lapframe.session import table_buckets
 from lapframe.sources import files
-from lapframe.sources.staging import StagedWrite
-from lapframe.workspace import materialize_table, small_table
+from lapframe.sources.segments import Manifest, Segment, first_to_merge
+from lapframe.workspace import small_table
+
+# A change that touches more clusters than this is looked up by reading its partitions whole.
+MAX_LISTED_CLUSTERS = 1_000
 
-_BUCKET = "bucket"
+_SLOT, _CLUSTER = "segment", "cluster"
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table laid out as ``<folder>/rows/<partition_by>=<value>/bucket=<hash of bucket_by>``.
+    """A table laid out as ``<folder>/rows/segment=<number>/<partition_by>=<value>``, for one writer at a time.
 
-    ``partition_by`` must have few values, as seasons do. The buckets keep the cost of a small change low:
-    a correction to one driver's race rewrites one bucket of one season, however large that race is. Their
-    number is fixed when the table is created. Any Parquet reader can read the files.
+    Without ``keys``, rows only accumulate. With them, a row replaces the older row with its keys, unless ``combine``
+    says how to reduce each key's rows to one. Keys must determine the partition and the cluster.
+
+    ``partition_by`` must have few values, as seasons do. Files are sorted by a hash of ``cluster_by`` in which the
+    first column leads, and then by ``sort_by``. A race's rows thus lie together, and Parquet's page statistics find
+    one driver or one span of time even within a very large race.
     """
 
     spark: SparkSession
     folder: str
     schema: T.StructType
+    keys: Sequence[str] = ()
+    combine: Callable[[DataFrame], DataFrame] | None = None
     partition_by: str = "season"
-    bucket_by: Sequence[str] = ("race_name", "driver")
+    cluster_by: Sequence[str] = ("race_name", "driver")
+    sort_by: Sequence[str] = ()
 
     @property
     def path(self) -> str:
-        """Where the Parquet files are."""
+        """Where the segments are."""
         return f"{self.folder}/rows"
 
     def exists(self) -> bool:
         """Whether a first load has been completed."""
-        return self._buckets() is not None
+        return self._manifest().version > 0
 
     def require(self) -> None:
         """Raise ``FileNotFoundError`` unless a first load has been completed."""
@@ -49,31 +61,45 @@ class StoredTable:
             raise FileNotFoundError(f"{self.folder} holds no table yet")
 
     def read(self) -> DataFrame:
-        """All rows; none before the first load."""
-        return self._scan().selectExpr(*self.schema.names)
+        """All rows; none before the first load. The result stays readable until the second change from now."""
+        return self._resolve(self._manifest().segments, F.lit(True))
 
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions and buckets that ``rows`` fall in. No other files are read."""
-        if not self.exists():
-            return self.read()
-        touched = self._with_bucket(rows).groupBy(self.partition_by).agg(F.collect_set(_BUCKET)).collect()
-        places = [(F.col(self.partition_by) == value) & F.col(_BUCKET).isin(buckets) for value, buckets in touched]
-        return self._scan().where(reduce(or_, places, F.lit(False))).selectExpr(*self.schema.names)
+        """At least the stored rows of the partitions and clusters that ``rows`` fall in, skipping the pages of others."""
+        segments, wanted = self._manifest().segments, F.lit(True)
+        if segments:
+            touched = rows.select(self.partition_by, self._cluster()).distinct().take(MAX_LISTED_CLUSTERS + 1)
+            if len(touched) > MAX_LISTED_CLUSTERS:
+                touched = rows.select(self.partition_by).distinct().collect()
+            elif touched:
+                wanted = F.expr(f"{_CLUSTER} IN ({', '.join(f'{row[_CLUSTER]}L' for row in touched)})")
+            partition = F.col(self.partition_by)
+            wanted &= partition.isin({row[self.partition_by] for row in touched}) | partition.isNull()
+        return self._resolve(segments, wanted)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table by ``rows``, which must not be computed from it."""
-        self._staged_write().finish()
-        buckets = self._buckets() or table_buckets(self.spark)
-        self._writer(self._arrange(rows)).option("partitionOverwriteMode", "static").mode("overwrite").save(self.path)
-        files.write_json(self.spark, self._layout_path(), {"buckets": buckets})
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. A stop can leave some of them added, so callers must be able to repeat an append."""
-        if self.exists():
-            self._staged_write().finish()
-            self._writer(self._arrange(rows)).mode("append").save(self.path)
-        else:
-            self.overwrite(rows)
+        """Replace the whole table by ``rows``."""
+        manifest = self._manifest()
+        manifest.commit([self._write(self._combined(rows), manifest)], last_batch=-1)
+
+    def overwrite_partitions(self, rows: DataFrame) -> None:
+        """Make ``rows`` the content of the partitions that they fall in. Other files stay untouched."""
+        manifest = self._manifest()
+        new = self._write(self._combined(rows), manifest)
+        manifest.commit([*(segment.without(new.partitions) for segment in manifest.segments), new])
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add ``rows``, wholly or not at all. They may be computed from the table itself.
+
+        Unless the table can ``combine`` them, they must have distinct keys. A stream's ``batch_id`` is added once.
+        """
+        manifest = self._manifest()
+        if batch_id is not None and batch_id <= manifest.last_batch:
+            return
+        segments = [*manifest.segments, self._write(self._combined(rows), manifest)]
+        if (first := first_to_merge(segments)) is not None:
+            segments[first:] = [self._write(self._resolve(segments[first:], F.lit(True)), manifest)]
+        manifest.commit(segments, batch_id)
 
     def append_new(self, records: DataFrame, number: str) -> None:
         """Add the records whose ``number`` is not stored yet, without copies. Repeating this adds nothing.
@@ -87,58 +113,48 @@ class StoredTable:
             records = not_matching(records, stored, [number])
         self.append(records.distinct())
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows``, which must not be computed from the table, the content of the buckets they fall in.
-
-        Other files stay untouched. After a stop, the same call completes the change.
-        """
-        if self.exists():
-            self._staged_write().finish()
-            self._publish(self._arrange(rows))
-        else:
-            self.overwrite(rows)
-
-    def rewrite_partitions(self, rows: DataFrame) -> None:
-        """Like ``overwrite_partitions`` for rows computed from the table: all buckets change, or none."""
-        if self.exists():
-            self._staged_write().write(self._arrange(rows))
-        else:
-            self.overwrite(rows)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Store ``rows`` in place of any stored rows with the same keys, which must determine the bucket."""
-        if self.exists():
-            changes = materialize_table(rows.selectExpr(*self.schema.names))
-            rows = not_matching(self.read_around(changes), changes, keys).unionByName(changes)
-        self.rewrite_partitions(rows)
-
-    def _scan(self) -> DataFrame:
-        schema = extended(self.schema, **{_BUCKET: INT})
-        if not self.exists():
+    def _manifest(self) -> Manifest:
+        return Manifest(self.spark, self.path)
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return (self.combine(rows) if self.combine else rows).selectExpr(*self.schema.names)
+
+    def _resolve(self, segments: Sequence[Segment], wanted: Column) -> DataFrame:
+        """The current rows of ``segments``. Only partitions that several of them share are shuffled."""
+        holders = Counter(name for segment in segments for name in segment.partitions)
+        shared = {name for name, count in holders.items() if count > 1 and self.keys}
+        settled = self._scan(segments, holders.keys() - shared).where(wanted).selectExpr(*self.schema.names)
+        if not shared:
+            return settled
+        versions = self._scan(segments, shared).where(wanted)
+        if not self.combine:
+            age = F.array_position(F.lit([segment.slot for segment in segments]), F.col(_SLOT))
+            versions = latest(versions.withColumn(_SLOT, age).drop(_CLUSTER), self.keys, _SLOT)
+        return settled.unionByName(self._combined(versions.selectExpr(*self.schema.names)))
+
+    def _scan(self, segments: Sequence[Segment], names: set[str]) -> DataFrame:
+        schema = extended(self.schema, **{_CLUSTER: LONG, _SLOT: INT})
+        folders = [f"{self._slot_path(part.slot)}/{name}" for part in segments for name in names & set(part.partitions)]
+        if not folders:
             return small_table(self.spark, [], schema)
-        self._staged_write().finish()
-        return self.spark.read.schema(schema).parquet(self.path)
-
-    def _staged_write(self) -> StagedWrite:
-        return StagedWrite(self.spark, self.path, self._publish)
-
-    def _publish(self, rows: DataFrame) -> None:
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.path)
-
-    def _arrange(self, rows: DataFrame) -> DataFrame:
-        """Gather each bucket's rows into few files; Spark splits a bucket that is too large for one task."""
-        return self._with_bucket(rows.selectExpr(*self.schema.names)).hint("rebalance", self.partition_by, _BUCKET)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("parquet").partitionBy(self.partition_by, _BUCKET)
-
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        buckets = self._buckets() or table_buckets(self.spark)
-        return rows.withColumn(_BUCKET, F.pmod(F.xxhash64(*self.bucket_by), F.lit(buckets)).cast("int"))
-
-    def _buckets(self) -> int | None:
-        layout = files.read_json(self.spark, self._layout_path())
-        return None if layout is None else layout["buckets"]
-
-    def _layout_path(self) -> str:
-        return f"{self.path}/_layout.json"
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+
+    def _write(self, rows: DataFrame, manifest: Manifest) -> Segment:
+        """Gather the rows into few files; Spark splits a bucket that is too large for one task."""
+        slot, bucket = manifest.free_slot(), F.pmod(F.xxhash64(self.cluster_by[0]), F.lit(table_buckets(self.spark)))
+        arranged = (
+            rows.select("*", self._cluster(), bucket.alias("bucket"))
+            .hint("rebalance", self.partition_by, "bucket")
+            .drop("bucket")
+            .sortWithinPartitions(self.partition_by, _CLUSTER, *self.sort_by)
+        )
+        writer = arranged.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self._slot_path(slot), mode="overwrite", partitionBy=self.partition_by)
+        return Segment(slot, files.folder_sizes(self.spark, self._slot_path(slot), f"{self.partition_by}="))
+
+    def _cluster(self) -> Column:
+        leading, whole = f"hash({self.cluster_by[0]})", f"xxhash64({', '.join(self.cluster_by)})"
+        return F.expr(f"shiftleft(bigint({leading}), 32) | shiftrightunsigned({whole}, 32) AS {_CLUSTER}")
+
+    def _slot_path(self, slot: int) -> str:
+        return f"{self.path}/{_SLOT}={slot}"

@@ -6,12 +6,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lapframe import schemas
-from lapframe.operators.joins import latest, lookup, matching
+from lapframe.operators.joins import latest, matching
 from lapframe.schemas import DOUBLE, LONG, RACE_DRIVER, TEXT
 from lapframe.sources.store import StoredTable
 from lapframe.sources.tables import table_path
 from lapframe.streaming.runner import CATCH_UP, Cadence, for_each_batch, read_stream
-from lapframe.workspace import materialize
 
 _LABEL = ("category", "label")
 
@@ -23,12 +22,10 @@ _TALLIES = {
     "points_sum": T.DecimalType(38, 15),
     "points_count": LONG,
 }
-FORM_TOTALS = schemas.schema_of(
-    category=TEXT, label=TEXT, **_TALLIES, avg_finish=DOUBLE, avg_points=DOUBLE, batch_id=LONG
-)
+FORM_TOTALS = schemas.schema_of(category=TEXT, label=TEXT, **_TALLIES, avg_finish=DOUBLE, avg_points=DOUBLE)
 
 _RESULT_COLUMNS = ("source_order", *RACE_DRIVER, "team", "finish_position", "points_scored")
-_RESULT_RECORDS = schemas.schema_of(**schemas.types_of(schemas.RACE_RESULTS, *_RESULT_COLUMNS), batch_id=LONG)
+_RESULT_RECORDS = schemas.schema_of(**schemas.types_of(schemas.RACE_RESULTS, *_RESULT_COLUMNS))
 
 
 def current_form(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -42,31 +39,26 @@ def start_form_totals(
 ) -> StreamingQuery:
     """Add each current result to its driver's and team's totals, withdrawing the record that it replaces.
 
-    Records and totals carry the number of the batch that wrote them. A batch that is repeated after a stop
-    therefore finds the same earlier records, and skips the totals that it has already changed.
+    A batch appends only its change to the totals, and then its records. Each table takes a batch once, so one that
+    is repeated after a stop either finds the same earlier records or has changed the totals already.
     """
     records = StoredTable(spark, f"{output_dir}/result_records", _RESULT_RECORDS)
     totals = _totals(spark, output_dir)
 
     def update(results: DataFrame, batch_id: int) -> None:
-        this_batch = F.lit(batch_id).cast("long")
-        arrivals = results.withColumn("batch_id", this_batch)
-        earlier = matching(records.read_around(results).where(F.col("batch_id") < batch_id), results, RACE_DRIVER)
+        earlier = matching(records.read_around(results), results, RACE_DRIVER)
         withdrawn = _contributions(latest(earlier, RACE_DRIVER), sign=-1)
-        added = _contributions(latest(earlier.unionByName(arrivals), RACE_DRIVER), sign=1)
-        changes = materialize(_add_up(withdrawn.unionByName(added).withColumn("batch_id", this_batch)))
-
-        stored = totals.read_around(changes)
-        pending = lookup(changes, stored.where(F.col("batch_id") == batch_id), _LABEL, "left_anti")
-        totals.rewrite_partitions(_add_up(stored.unionByName(pending)))
-        records.append(arrivals)
+        added = _contributions(latest(earlier.unionByName(results), RACE_DRIVER), sign=1)
+        totals.append(withdrawn.unionByName(added), batch_id)
+        records.append(results, batch_id)
 
     results = read_stream(spark, table_path(feeds_dir, "race_results"), schemas.RACE_RESULTS, cadence)
     return for_each_batch(results.where("driver IS NOT NULL").select(*_RESULT_COLUMNS), update, output_dir, cadence)
 
 
 def _totals(spark: SparkSession, output_dir: str) -> StoredTable:
-    return StoredTable(spark, f"{output_dir}/form_totals", FORM_TOTALS, partition_by="category", bucket_by=["label"])
+    layout = {"partition_by": "category", "cluster_by": ["label"]}
+    return StoredTable(spark, f"{output_dir}/form_totals", FORM_TOTALS, _LABEL, _add_up, **layout)
 
 
 def _contributions(results: DataFrame, sign: int) -> DataFrame:
@@ -85,7 +77,7 @@ def _add_up(contributions: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in _TALLIES)
     return (
         contributions.groupBy(*_LABEL)
-        .agg(*sums, F.max("batch_id").alias("batch_id"))
+        .agg(*sums)
         .selectExpr(
             "*",
             "try_divide(finish_sum, finish_count) AS avg_finish",

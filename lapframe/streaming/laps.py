@@ -1,7 +1,7 @@
 """Lap tables kept current while laps, corrections and weather readings arrive.
 
 No record is ever too late, so no watermark could expire streaming state. The history lives in stored tables
-instead, and each batch reads only the buckets that it touches.
+instead. A batch looks up only the races and drivers that it touches, and writes only the rows that it may change.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +47,7 @@ WEATHER_MATCHES = schemas.schema_of(
     **schemas.types_of(schemas.WEATHER_SAMPLES, "sample_id", *WEATHER_FIELDS),
     offset_ms=LONG,
 )
+_BY_RACE_AND_TIME = {"cluster_by": ["race_name"], "sort_by": ["session_time_ms"]}
 
 
 def collected_laps(spark: SparkSession, output_dir: str) -> StoredTable:
@@ -56,12 +57,12 @@ def collected_laps(spark: SparkSession, output_dir: str) -> StoredTable:
 
 def race_pace(spark: SparkSession, output_dir: str) -> StoredTable:
     """The table that ``start_race_pace`` keeps current."""
-    return StoredTable(spark, f"{output_dir}/race_pace", RACE_PACE)
+    return StoredTable(spark, f"{output_dir}/race_pace", RACE_PACE, RACE_DRIVER)
 
 
 def weather_matches(spark: SparkSession, output_dir: str) -> StoredTable:
     """The table that ``start_weather_matching`` keeps current."""
-    return StoredTable(spark, f"{output_dir}/weather_matches", WEATHER_MATCHES, bucket_by=["race_name"])
+    return StoredTable(spark, f"{output_dir}/weather_matches", WEATHER_MATCHES, _LAP_MOMENT, **_BY_RACE_AND_TIME)
 
 
 def start_lap_collection(
@@ -87,15 +88,15 @@ def start_race_pace(
     """Keep each driver's pace and pit count current.
 
     A correction can withdraw a best lap, which no running total could undo, so the driver-races in a batch
-    are measured again from their stored records. Records stored twice by a restart count once.
+    are measured again from their stored records.
     """
     records = StoredTable(spark, f"{output_dir}/lap_records", _PACE_RECORDS)
     table = race_pace(spark, output_dir)
 
-    def update(laps: DataFrame, _: int) -> None:
+    def update(laps: DataFrame, batch_id: int) -> None:
         earlier = matching(records.read_around(laps), laps, RACE_DRIVER)
-        table.upsert(corrected_pace(earlier.unionByName(laps)), RACE_DRIVER)
-        records.append(laps)
+        table.append(corrected_pace(earlier.unionByName(laps)), batch_id)
+        records.append(laps, batch_id)
 
     arrivals = _feed(spark, feeds_dir, "race_laps", cadence).where(has_lap_key()).select(_PACE_RECORDS.names)
     return for_each_batch(arrivals, update, output_dir, cadence)
@@ -108,28 +109,39 @@ def start_weather_matching(
 
     Both feeds go through one query, so a single writer sees every lap and reading in one order.
     """
-    readings = StoredTable(spark, f"{output_dir}/readings", schemas.WEATHER_SAMPLES, bucket_by=["race_name"])
+    readings = StoredTable(spark, f"{output_dir}/readings", schemas.WEATHER_SAMPLES, **_BY_RACE_AND_TIME)
     table = weather_matches(spark, output_dir)
 
-    def update(batch: DataFrame, _: int) -> None:
+    def update(batch: DataFrame, batch_id: int) -> None:
         new_laps = batch.where("source_order IS NOT NULL").select(*_LAP_MOMENT)
         new_readings = batch.where("source_order IS NULL").select(schemas.WEATHER_SAMPLES.names)
-        reopened = _within_reach(table.read_around(new_readings), new_readings).select(*_LAP_MOMENT)
-        weather = matching(readings.read_around(batch), batch, RACE).unionByName(new_readings)
-        table.upsert(with_weather(reopened.unionByName(new_laps), weather).distinct(), ["source_order"])
-        readings.append(new_readings)
+        old_readings = matching(readings.read_around(batch), batch, RACE)
+        laps = new_laps.unionByName(_reopened(table, old_readings, new_readings)) if table.exists() else new_laps
+        table.append(with_weather(laps, old_readings.unionByName(new_readings)).distinct(), batch_id)
+        readings.append(new_readings, batch_id)
 
     laps = _feed(spark, feeds_dir, "race_laps", cadence).select(*_LAP_MOMENT)
     timed_readings = _feed(spark, feeds_dir, "weather_samples", cadence).where("session_time_ms IS NOT NULL")
     return for_each_batch(laps.unionByName(timed_readings, allowMissingColumns=True), update, output_dir, cadence)
 
 
-def _within_reach(matches: DataFrame, readings: DataFrame) -> DataFrame:
-    """The matches that are no nearer to their lap than the span of their race's new ``readings`` is."""
-    spans = readings.groupBy(*RACE).agg(F.min("session_time_ms").alias("first"), F.max("session_time_ms").alias("last"))
-    distance = "greatest(first - session_time_ms, session_time_ms - last)"
-    timed = lookup(matches.where("session_time_ms IS NOT NULL"), spans, RACE, "inner")
-    return timed.where(f"offset_ms IS NULL OR abs(offset_ms) >= {distance}")
+def _reopened(matches: StoredTable, old_readings: DataFrame, new_readings: DataFrame) -> DataFrame:
+    """The stored laps whose match is no nearer to them than the span of their race's new readings is.
+
+    All of them lie between the old readings on either side of that span, so only that stretch of time is read.
+    """
+    time = "session_time_ms"
+    spans = new_readings.groupBy(*RACE).agg(F.min(time).alias("first"), F.max(time).alias("last"))
+    neighbours = (F.expr(f"max({time}) FILTER (WHERE {time} < first)"), F.expr(f"min({time}) FILTER (WHERE {time} > last)"))
+    stretches = lookup(old_readings.unionByName(new_readings), spans, RACE, "inner").groupBy(*RACE).agg(*neighbours)
+    earliest, latest = (
+        stretches.toDF(*RACE, "before", "after")
+        .selectExpr(f"min(coalesce(before, {-(2**63)}L))", f"max(coalesce(after, {2**63 - 1}L))")
+        .first()
+    )
+    nearby = lookup(matches.read_around(new_readings).where(F.col(time).between(earliest, latest)), spans, RACE, "inner")
+    within_reach = nearby.where(f"offset_ms IS NULL OR abs(offset_ms) >= greatest(first - {time}, {time} - last)")
+    return materialize_table(within_reach.select(*_LAP_MOMENT))
 
 
 def _feed(spark: SparkSession, feeds_dir: str, name: str, cadence: Cadence) -> DataFrame:

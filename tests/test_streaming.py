@@ -11,7 +11,7 @@ from lapframe.sources.tables import table_path
 from lapframe.streaming import form, laps, scenarios, season_files
 from lapframe.streaming.runner import Cadence
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, data_files, stopping_at, write_part, write_tree
+from tests.support import assert_matches_sql, data_files, parquet_rows, stopping_at, write_part, write_tree
 
 PARTS = 3
 
@@ -28,35 +28,35 @@ def forget_last_commit(output):
     last.with_name(f".{last.name}.crc").unlink()
 
 
-@pytest.mark.parametrize(
-    ("streamed", "start", "read", "sql"),
-    [
-        pytest.param(
-            ["race_laps"],
-            laps.start_lap_collection,
-            lambda *place: laps.collected_laps(*place).read(),
-            streams_sql.STREAM_LAP_COLLECTION,
-            id="lap_collection",
-        ),
-        pytest.param(
-            ["race_laps"],
-            laps.start_race_pace,
-            lambda *place: laps.race_pace(*place).read(),
-            streams_sql.STREAM_DRIVER_RACE_PACE,
-            id="race_pace",
-        ),
-        pytest.param(
-            ["race_laps", "weather_samples"],
-            laps.start_weather_matching,
-            lambda *place: laps.weather_matches(*place).read().drop("session_time_ms", "offset_ms"),
-            streams_sql.STREAM_LAP_WEATHER,
-            id="weather_matching",
-        ),
-        pytest.param(
-            ["race_results"], form.start_form_totals, form.current_form, streams_sql.STREAM_FORM_TOTALS, id="form"
-        ),
-    ],
-)
+STREAMS = [
+    pytest.param(
+        ["race_laps"],
+        laps.start_lap_collection,
+        lambda *place: laps.collected_laps(*place).read(),
+        streams_sql.STREAM_LAP_COLLECTION,
+        id="lap_collection",
+    ),
+    pytest.param(
+        ["race_laps"],
+        laps.start_race_pace,
+        lambda *place: laps.race_pace(*place).read(),
+        streams_sql.STREAM_DRIVER_RACE_PACE,
+        id="race_pace",
+    ),
+    pytest.param(
+        ["race_laps", "weather_samples"],
+        laps.start_weather_matching,
+        lambda *place: laps.weather_matches(*place).read().drop("session_time_ms", "offset_ms"),
+        streams_sql.STREAM_LAP_WEATHER,
+        id="weather_matching",
+    ),
+    pytest.param(
+        ["race_results"], form.start_form_totals, form.current_form, streams_sql.STREAM_FORM_TOTALS, id="form"
+    ),
+]
+
+
+@pytest.mark.parametrize(("streamed", "start", "read", "sql"), STREAMS)
 def test_shuffled_batches_with_stops_give_the_batch_result(spark, configure, tmp_path, streamed, start, read, sql):
     configure({"spark.lapframe.tableBuckets": 2})
     feeds, output = tmp_path / "feeds", str(tmp_path / "output")
@@ -83,6 +83,29 @@ def test_shuffled_batches_with_stops_give_the_batch_result(spark, configure, tmp
     assert_matches_sql(read(spark, output), sql, feeds)
 
 
+@pytest.mark.parametrize(("start", "read", "sql"), [stream.values[1:] for stream in STREAMS[1:3]], ids=["pace", "weather"])
+def test_small_batches_of_a_huge_race_write_only_what_they_change(spark, tmp_path, start, read, sql):
+    feeds, output, race = tmp_path / "feeds", tmp_path / "output", {"season": 2023, "race_name": "Open meeting"}
+
+    def rows_written(part, lap_numbers, reading_times):
+        arrived = [
+            race | {"source_order": 10_000 * part + n, "driver": f"D{n % 50}", "lap_number": n // 50}
+            | {"session_time_ms": 10 * n, "lap_time_ms": 90_000 + n + part}
+            for n in lap_numbers
+        ]
+        readings = [race | {"sample_id": time, "session_time_ms": time} for time in reading_times]
+        write_part(feeds, "race_laps", arrived, part)
+        write_part(feeds, "weather_samples", readings, part)
+        before = data_files(output)
+        start(spark, str(feeds), str(output)).awaitTermination()
+        return parquet_rows(data_files(output) - before)
+
+    assert rows_written(0, range(5_000), range(0, 50_000, 100)) >= 5_000
+    written = [rows_written(part, [5_000 + part, 600 * part], [6_000 * part + 50]) for part in range(1, 8)]
+    assert max(written) <= 120 and sum(written) <= 250
+    assert_matches_sql(read(spark, str(output)), sql, feeds)
+
+
 def test_a_revision_withdraws_the_result_from_its_former_team(spark, tmp_path):
     result = odd_tables()["race_results"][0] | {"driver": "ACE", "finish_position": 2, "points_scored": 0.1}
     for part, (order, team) in enumerate([(1, "Old"), (3, "New"), (2, "Stale")]):
