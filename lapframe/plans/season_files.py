@@ -44,10 +44,10 @@ def prepare_driver_races(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def season_files_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collect the feeds into season files, and load that folder tree like anyone else's exports."""
+    """Collect the feeds into season files, and load that folder tree as preparation does; nothing may be lost."""
     folder = scratch_folder(spark, "season-files")
-    collected = collect_seasons(spark, data_dir, f"{folder}/raw")
-    return prepare.load_season_files(spark, collected.laps_dir, f"{folder}/processed").drop(*FILE_LINE)
+    collect_seasons(spark, data_dir, f"{folder}/raw")
+    return prepare.load_season_files(spark, f"{folder}/raw", f"{folder}/processed").drop(*FILE_LINE)
 
 
 def driver_race_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

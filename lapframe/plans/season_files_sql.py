@@ -1,6 +1,6 @@
 """The queries in ``season_files`` as DuckDB SQL."""
 
-from lapframe.plans.feeds_sql import IS_CLASSIFIED, rolled_up
+from lapframe.plans.feeds_sql import COLLECT_SEASON_LAPS, IS_CLASSIFIED, rolled_up
 from lapframe.schemas import SEASON_LAPS
 
 SEASON_LINES = r"""(
@@ -72,6 +72,8 @@ FROM ({SEASON_FILES_LOAD})
 
 PREPARE_DRIVER_RACES = rolled_up(SEASON_FILES_LOAD, "lap_number NULLS LAST, file_path, line_no")
 
+SEASON_FILES_ROUNDTRIP = COLLECT_SEASON_LAPS
+
 DRIVER_RACE_CSV_ROUNDTRIP = f"""
 SELECT * REPLACE (nullif(team, '') AS team, nullif(status, '') AS status, nullif(main_compound, '') AS main_compound),
        {IS_CLASSIFIED} AS is_classified, grid_position - finish_position AS position_gain

@@ -2,10 +2,11 @@
 
 import csv
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lapframe.session import rows_per_task
 from lapframe.sources import files
 
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
@@ -16,9 +17,13 @@ _NULL_PLACEHOLDER = "\uffffnull"
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
-    """An overwriting CSV writer that keeps white space, doubles quotes and writes ``True`` and ``False``."""
+    """An overwriting CSV writer that keeps white space, doubles quotes and writes ``True`` and ``False``.
+
+    A quoted line break keeps a reader from splitting a file, so no file gets more rows than one task should read.
+    """
     flags = {name: F.expr(f"initcap(string(`{name}`))") for name, kind in rows.dtypes if kind == "boolean"}
     options = {**_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    options["maxRecordsPerFile"] = rows_per_task(rows.sparkSession)
     return rows.withColumns(flags).write.format("csv").mode("overwrite").options(**options)
 
 
@@ -43,3 +48,18 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         raise ValueError(f"{path} has the columns {header}, not {schema.names}")
     options = {**_DIALECT, "multiLine": True, "nullValue": _NULL_PLACEHOLDER, "enforceSchema": False}
     return spark.read.schema(schema).options(**options, mode="FAILFAST").csv(path)
+
+
+def read_exported_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Like ``read_csv``, for a table that pandas may have written: a whole number may be spelled ``12.0``.
+
+    A real fraction in such a column is still an error.
+    """
+    whole = {field.name: field.dataType for field in schema if isinstance(field.dataType, T.IntegralType)}
+    wide = [T.StructField(field.name, T.DoubleType()) if field.name in whole else field for field in schema]
+
+    def checked(name: str) -> Column:
+        return F.expr(f"if({name} != rint({name}), raise_error('{name} is not a whole number: ' || {name}), {name})")
+
+    rows = read_csv(spark, path, T.StructType(wide))
+    return rows.withColumns({name: checked(name).cast(kind) for name, kind in whole.items()})

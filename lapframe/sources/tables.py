@@ -5,7 +5,7 @@ from pyspark.sql import types as T
 
 from lapframe import schemas
 from lapframe.sources import files
-from lapframe.sources.csv_tables import read_csv
+from lapframe.sources.csv_tables import read_exported_csv
 
 _SUFFIX = ".parquet"
 
@@ -57,10 +57,10 @@ def write_table(rows: DataFrame, folder: str, name: str, by: str | None = None)
 
 
 def read_driver_races(spark: SparkSession, path: str) -> DataFrame:
-    """The driver-race table, from a Parquet archive or from the CSV table that preparation writes."""
+    """The driver-race table, from a Parquet archive or from a CSV table written by preparation or by pandas."""
     if is_parquet(path):
         return read_checked(spark, path, schemas.DRIVER_RACES)
-    return read_csv(spark, path, schemas.DRIVER_RACE_OUTCOMES).select(schemas.DRIVER_RACES.names)
+    return read_exported_csv(spark, path, schemas.DRIVER_RACE_OUTCOMES).select(schemas.DRIVER_RACES.names)
 
 
 def _scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

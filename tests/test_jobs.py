@@ -3,7 +3,6 @@
 import csv
 import inspect
 from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,11 +11,11 @@ from lapframe import cli, schemas
 from lapframe.jobs import collect, prepare, refresh, reports
 from lapframe.jobs.form_state import ENTRY_FORM, FormState, update_form
 from lapframe.plans import feeds_sql, history_sql, season_files_sql, updates_sql
-from lapframe.plans.season_files import season_files_roundtrip
 from lapframe.plans.updates import FEED_CUTOFF
 from lapframe.racing.rollup import roll_up_feeds
+from lapframe.sources.csv_tables import read_csv
 from lapframe.sources.feeds import FEED_TABLES, read_feeds
-from lapframe.sources.store import StoredTable
+from lapframe.sources.segments import Manifest
 from lapframe.sources.tables import read_table, table_path
 from tests.odd_tables import odd_tables
 from tests.support import (
@@ -64,7 +63,9 @@ def test_collecting_again_replaces_only_the_chosen_seasons(spark, odd_dir, tmp_p
     assert_matches_sql(first.skipped_events, skipped, odd_dir)
 
     before = data_files(first.laps_dir)
-    assert list(collect.collect_seasons(spark, odd_dir, str(tmp_path), [2024]).rows_by_season) == [2024]
+    again = collect.collect_seasons(spark, odd_dir, str(tmp_path), [2024])
+    assert list(again.rows_by_season) == [2024] and again.skipped_events.where("season != 2024").count()
+    assert_matches_sql(again.skipped_events, skipped, odd_dir)
     assert {path.parent.name for path in before ^ data_files(first.laps_dir)} == {"year=2024"}
     assert list(csv_rows(first.laps_dir)[0]) == schemas.SEASON_LAPS.names
     assert_matches_sql(collect.read_collected_laps(spark, first.laps_dir), feeds_sql.COLLECT_SEASON_LAPS, odd_dir)
@@ -80,8 +81,14 @@ def test_a_season_that_lost_its_races_is_emptied(spark, odd_dir, tmp_path):
     assert_same_rows(collect.read_collected_laps(spark, collected.laps_dir).select("season").distinct(), [(2023,)])
 
 
-def test_collected_files_load_like_any_other_season_files(spark, data_dir):
-    assert_matches_sql(season_files_roundtrip(spark, data_dir), feeds_sql.COLLECT_SEASON_LAPS, data_dir)
+def test_the_commands_lose_nothing_between_collecting_and_preparing(spark, odd_dir, tmp_path):
+    raw, processed = tmp_path / "raw", tmp_path / "processed"
+    cli.main(["collect", odd_dir, str(raw)])
+    (raw / "season_1999.csv").write_text("season,team\n1999.0,None\n")
+    cli.main(["prepare", str(raw), str(processed)])
+    laps = read_csv(spark, str(processed / prepare.CLEANED_LAPS), schemas.extended(schemas.SEASON_LAPS, pitted=schemas.INT))
+    assert_matches_sql(laps.where("season > 1999").drop("pitted"), feeds_sql.COLLECT_SEASON_LAPS, odd_dir)
+    assert_same_rows(laps.where("season = 1999").select("team"), [(None,)])
 
 
 def test_preparing_a_folder_writes_ordered_laps_driver_races_and_quarantine(spark, odd_dir, tmp_path, configure):
@@ -106,17 +113,17 @@ def test_preparing_a_folder_writes_ordered_laps_driver_races_and_quarantine(spar
 def test_refreshing_seasons_twice_leaves_the_feed_and_untouched_files(spark, odd_dir, tmp_path, small_tasks):
     laps, store = read_table(spark, odd_dir, "race_laps"), refresh.lap_store(spark, str(tmp_path / "laps"))
     store.overwrite(early(laps))
-    closed_season = data_files(Path(store.path) / "season=2022")
+    closed_season = {path for path in store.read().inputFiles() if "season=2022" in path}
     for _ in range(2):
         assert refresh.refresh_lap_seasons(spark, odd_dir, store.folder, FEED_CUTOFF) == [2023, 2024, 2025]
     assert_same_rows(store.read(), laps)
-    assert closed_season and closed_season <= data_files(store.path)
+    assert closed_season and closed_season <= set(store.read().inputFiles())
 
 
 def test_a_stopped_and_repeated_lap_merge_gives_the_same_tables(spark, odd_dir, tmp_path, small_tasks):
     laps, current = read_table(spark, odd_dir, "race_laps"), refresh.CurrentRecords.of_laps(spark, str(tmp_path))
     current.merge(early(laps))
-    with stopping_at(StoredTable, "_publish"):
+    with stopping_at(Manifest, "commit"):
         refresh.merge_laps(spark, odd_dir, str(tmp_path), FEED_CUTOFF)
     refresh.merge_laps(spark, odd_dir, str(tmp_path), FEED_CUTOFF)
     current.merge(early(laps))
@@ -129,12 +136,12 @@ def test_a_stopped_and_repeated_lap_merge_gives_the_same_tables(spark, odd_dir,
 def test_a_stopped_and_repeated_race_refresh_equals_a_rebuild(spark, odd_dir, tmp_path):
     store = collect.driver_race_store(spark, str(tmp_path / "driver_races"))
     store.overwrite(roll_up_feeds(read_feeds(spark, odd_dir).map_sessions(early)))
-    closed_season = data_files(Path(store.path) / "season=2022")
-    with stopping_at(StoredTable, "_publish"):
+    closed_season = {path for path in store.read().inputFiles() if "season=2022" in path}
+    with stopping_at(Manifest, "commit"):
         refresh.refresh_driver_races(spark, odd_dir, store.folder, FEED_CUTOFF)
     refresh.refresh_driver_races(spark, odd_dir, store.folder, FEED_CUTOFF)
     assert_matches_sql(store.read(), feeds_sql.FEEDS_TO_DRIVER_RACES, odd_dir)
-    assert closed_season and closed_season <= data_files(store.path)
+    assert closed_season and closed_season <= set(store.read().inputFiles())
 
 
 def test_form_counts_nothing_twice_and_refuses_backdated_entries(spark, odd_dir, tmp_path):
@@ -142,7 +149,7 @@ def test_form_counts_nothing_twice_and_refuses_backdated_entries(spark, odd_dir,
     later = entries.where(F.col("event_date") >= date(2024, 1, 1))
     state.start(entries.subtract(later))
     state.advance(later.where("year(event_date) = 2024"))
-    with stopping_at(StoredTable, "rewrite_partitions", call=2):
+    with stopping_at(Manifest, "commit", call=2):
         state.advance(later)
     for _ in range(2):
         assert_matches_sql(state.advance(later).select(ENTRY_FORM.names), updates_sql.FORM_INCREMENTAL_UPDATE, odd_dir)
@@ -188,7 +195,7 @@ def test_the_report_from_prepared_tables_covers_the_collected_laps(spark, odd_di
         write_part(tmp_path, name, database(odd_dir).sql(sql).to_arrow_table().to_pylist())
 
     processed = str(tmp_path / "processed")
-    prepare.prepare_collected(spark, collect.collect_seasons(spark, odd_dir, str(tmp_path)).laps_dir, processed)
+    prepare.prepare_season_files(spark, collect.collect_seasons(spark, odd_dir, str(tmp_path)).laps_dir, processed)
     report = reports.write_prepared_report(spark, processed, str(tmp_path / "report"))
     assert_matches_sql(reports.long_form(report), history_sql.EXPLORATORY_REPORT, tmp_path)
 

@@ -10,14 +10,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lapframe import schemas
+from lapframe.racing.rollup import with_outcomes
 from lapframe.sources import files, predictions, season_files
 from lapframe.sources.csv_tables import read_csv, write_csv
 from lapframe.sources.predictions import PredictionsTable
+from lapframe.sources.segments import MIN_MERGED_SEGMENTS
 from lapframe.sources.store import StoredTable
-from lapframe.sources.tables import read_checked_table, read_table, table_path
+from lapframe.sources.tables import read_checked_table, read_driver_races, read_table, table_path
 from lapframe.workspace import shared_folder
 from tests.odd_tables import AWKWARD, odd_tables
-from tests.support import assert_same_rows, data_files, frame, stopping_at, write_tree
+from tests.support import assert_same_rows, data_files, frame, parquet_rows, stopping_at, write_tree
 
 RESULTS = schemas.schema_of(season=schemas.INT, race_name=schemas.TEXT, points=schemas.INT)
 
@@ -42,6 +44,26 @@ def test_csv_must_exist_and_have_the_expected_header(spark, tmp_path):
         read_csv(spark, str(tmp_path), RESULTS)
 
 
+def test_no_csv_file_outgrows_a_task(spark, tmp_path, small_tasks):
+    write_csv(spark.range(40).coalesce(1), str(tmp_path / "table"))
+    assert [len(path.read_text().splitlines()) for path in sorted(data_files(tmp_path))] == [17, 17, 9]
+
+
+def test_a_table_written_by_pandas_loads_unless_it_is_really_wrong(spark, data_dir, tmp_path):
+    def load(table):
+        table.to_csv(tmp_path / "entries.csv", index=False)
+        return read_driver_races(spark, str(tmp_path / "entries.csv")).collect()
+
+    entries = read_table(spark, data_dir, "driver_races").replace("", None)
+    table = with_outcomes(entries).toArrow().to_pandas()
+    assert table.finish_position.dtype == float and table.finish_position.isna().any()
+    assert_same_rows(load(table), entries)
+    with pytest.raises(PySparkException, match="finish_position is not a whole number: 12.5"):
+        load(table.assign(finish_position=12.5))
+    with pytest.raises(ValueError, match="has the columns"):
+        load(table.rename(columns={"team": "constructor"}))
+
+
 def test_a_feed_must_exist_and_match_its_schema(spark, odd_dir, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_checked_table(spark, str(tmp_path), "race_schedule")
@@ -106,35 +128,44 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 @pytest.fixture
-def store(spark, tmp_path, small_tasks):
-    table = StoredTable(spark, str(tmp_path / "results"), RESULTS, bucket_by=["race_name"])
-    table.overwrite(frame(spark, RESULTS, [(season, f"race {n}", 0) for season in (2022, 2023) for n in range(20)]))
+def store(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path / "results"), RESULTS, schemas.RACE, cluster_by=["race_name"])
+    table.overwrite(frame(spark, RESULTS, [(season, f"race {n}", 0) for season in (2022, 2023) for n in range(2_000)]))
     return table
 
 
-def test_an_upsert_rewrites_one_bucket_whatever_the_current_setting(spark, store, configure):
-    configure({"spark.lapframe.tableBuckets": 7})
-    before = data_files(store.path)
-    store.upsert(frame(spark, RESULTS, [(2023, "race 3", 25)]), schemas.RACE)
-    assert len({path.parent for path in before}) == 6
-    assert len({path.parent for path in before ^ data_files(store.path)}) == 1
-    assert store.read().count() == 40
-    assert_same_rows(store.read().where("points > 0"), [(2023, "race 3", 25)])
+def test_small_updates_never_rewrite_the_table_and_are_merged_among_themselves(spark, store):
+    first_load = data_files(store.path)
+    for change in range(1, 15):
+        before = data_files(store.path)
+        store.append(frame(spark, RESULTS, [(2023, f"race {change % 3}", change)]))
+        assert parquet_rows(data_files(store.path) - before) <= 4
+    assert first_load <= data_files(store.path)
+    assert len(store.read().inputFiles()) < len(first_load) + MIN_MERGED_SEGMENTS
+    assert_same_rows(store.read().groupBy("points").count(), [(0, 3_997), (12, 1), (13, 1), (14, 1)])
+    assert_same_rows(store.read_around(frame(spark, RESULTS, [(2023, "race 1")])), [(2023, "race 1", 13)])
 
 
-def test_a_stop_while_files_are_swapped_loses_no_rows(spark, store):
-    change = frame(spark, RESULTS, [(2023, f"race {n}", 1) for n in range(10)])
-    with stopping_at(StoredTable, "_publish"):
-        store.upsert(change, schemas.RACE)
-    for path in data_files(Path(store.path) / "season=2023"):
-        path.write_bytes(b"")
-    assert_same_rows(store.read().groupBy("points").count(), [(0, 30), (1, 10)])
+def test_a_change_too_large_to_list_is_looked_up_by_partition(spark, store):
+    assert store.read_around(store.read().where("season = 2022")).count() == 2_000
 
 
-def test_a_stop_before_the_swap_leaves_the_old_rows(spark, store):
+def test_a_stop_before_or_during_the_commit_leaves_the_old_rows(spark, store):
+    change = frame(spark, RESULTS, [(2023, "race 3", 25)])
     with stopping_at(files, "write_json"):
-        store.upsert(frame(spark, RESULTS, [(2023, "race 3", 25)]), schemas.RACE)
-    assert_same_rows(store.read().groupBy("points").count(), [(0, 40)])
+        store.append(change)
+    (Path(store.path) / "_manifest_0.json").write_text('{"version": 2, "segm')
+    assert_same_rows(store.read().groupBy("points").count(), [(0, 4_000)])
+    store.append(change)
+    assert_same_rows(store.read().groupBy("points").count(), [(0, 3_999), (25, 1)])
+
+
+def test_predictions_with_a_wider_key_type_are_merged(spark, tmp_path):
+    key, row = "race_name string, event_date date, driver string", (2024, "Hill Cup", date(2024, 5, 1), "ACE", 2.5)
+    table = PredictionsTable(spark, str(tmp_path / "predictions"))
+    table.overwrite(frame(spark, f"season int, {key}", [row]))
+    table.merge(frame(spark, f"season bigint, {key}, dl_pred double", [row]), "dl_pred")
+    assert_same_rows(table.read(), [row])
 
 
 def test_merging_predictions_replaces_the_column_and_survives_a_stop(spark, tmp_path):
