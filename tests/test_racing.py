@@ -11,7 +11,7 @@ from lapframe.models.network import load_network
 from lapframe.plans.features import category_cardinality_approx
 from lapframe.plans.history import team_lap_quantiles_approx
 from lapframe.plans.history_sql import TEAM_LAP_TIMES
-from lapframe.racing import features, holdout, scenarios
+from lapframe.racing import features, history, holdout, scenarios
 from lapframe.racing.form import DRIVER_FORM, TEAM_FORM, with_form, with_strict_form
 from lapframe.racing.laps import pit_stops, tyre_wear
 from lapframe.racing.rollup import roll_up_laps
@@ -29,6 +29,27 @@ def in_order(rows, column):
     return [row[column] for row in rows.orderBy(*schemas.CHRONOLOGY).collect()]
 
 
+def test_championship_points_add_up_per_driver_and_start_anew_each_season(spark):
+    rows = entries(
+        spark,
+        (1, {"points": 25.0}),
+        (2, {"points": None}),
+        (3, {"points": 18.0, "driver": "BOB"}),
+        (4, {"points": 0.5, "race_name": "A Sprint"}),
+        (4, {"points": 10.0}),
+        (5, {"points": 1.0, "season": 2024}),
+    )
+    assert in_order(history.championship_points(rows), "championship_points") == [25, 25, 18, 25.5, 35.5, 1]
+
+
+def test_team_errors_skip_entries_without_a_team_a_result_or_a_prediction(spark):
+    values = [("Red", 3.0, 5.0, 3.0), ("Red", 8.0, 4.0, None), ("Red", None, 1.0, 1.0), (None, 1.0, 9.0, 9.0)]
+    schema = schemas.schema_of(**schemas.ENTRY_TYPES, team=schemas.TEXT, **dict.fromkeys(["actual", "a", "b"], schemas.DOUBLE))
+    predictions = frame(spark, schema, [(2024, "Hill Cup", date(2024, 5, 1), "ACE", *row) for row in values])
+    errors = holdout.errors_by_team(holdout.align_predictions(predictions, {"first": "a", "second": "b"}))
+    assert_same_rows(errors, [("first", "Red", 2, 1.0, 3.0), ("second", "Red", 1, 0.0, 0.0)])
+
+
 def test_driver_form_skips_missing_finishes_and_the_race_itself(spark):
     rows = entries(spark, *((day, {"finish_position": finish}) for day, finish in enumerate([4, None, 2, 6], 1)))
     assert in_order(with_form(rows, DRIVER_FORM), "past_avg_pos") == [None, 4, 4, 3]
