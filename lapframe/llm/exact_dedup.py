@@ -59,12 +59,14 @@ class DigestIndex:
 
     def unseen(self, digests: DataFrame) -> DataFrame:
         """The ``text_sha256`` values that the index lacks, each with its smallest ``doc_id`` as ``keep_id``."""
-        firsts = digests.groupBy(DIGEST).agg(F.min("doc_id").alias("keep_id"))
-        return self.merge(firsts, "left_anti")
+        firsts = digests.groupBy(DIGEST).agg(F.min("doc_id").alias("doc_id")).repartition(self.buckets, DIGEST)
+        # Spark would move the anti-join below a bare repartitioning, and then shuffle the index too.
+        bucketed = firsts.groupBy(DIGEST).agg(F.min("doc_id").alias("keep_id"))
+        return bucketed.join(self.entries().hint("merge"), DIGEST, "left_anti")
 
-    def merge(self, rows: DataFrame, how: str) -> DataFrame:
-        """Sort-merge join ``rows``, one per ``text_sha256``, with the entries. Only ``rows`` are shuffled."""
-        return rows.repartition(self.buckets, DIGEST).join(self.entries().hint("merge"), DIGEST, how)
+    def with_entries(self, rows: DataFrame) -> DataFrame:
+        """Add the entry of each ``text_sha256`` to ``rows``, which name each one once. Only ``rows`` are shuffled."""
+        return rows.repartition(self.buckets, DIGEST).join(self.entries().hint("merge"), DIGEST, "left")
 
     def append(self, digests: DataFrame, name: str) -> str:
         """Add the unseen digests unless an append of this ``name`` is committed already, and return its segment."""
@@ -106,7 +108,7 @@ def exact_duplicates(
         F.count("*").alias("group_size"), F.min(F.struct("key", "row"))["row"].alias("first_row")
     )
     kept = F.col("segment").isin(segments) & (F.col("row") == F.col("first_row"))
-    judged = lookup(digests, index.merge(groups, "left"), [DIGEST])
+    judged = lookup(digests, index.with_entries(groups), [DIGEST])
     return judged.select("doc_id", "keep_id", "group_size", kept.alias("kept"), DIGEST, "key")
 
 
