@@ -15,7 +15,7 @@ BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 
 # Anything but Latin, Greek, Cyrillic, common punctuation, kana, common ideographs and Hangul. The case, class and
 # composition of those blocks are the same in every Unicode version still in use.
-_UNSETTLED = re.compile("[^\x00-ɏͰ-҂Ḁ-ỿ -⁤　-ヿ一-龥가-힣]")
+_UNSETTLED = re.compile("[^\x00-\u024f\u0370-\u0482\u1e00-\u1eff\u2000-\u2064\u3000-\u30ff\u4e00-\u9fa5\uac00-\ud7a3]")
 
 _COLLAPSE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 

@@ -1,7 +1,7 @@
 """Small tables of documents for the text operators. All prose here is made up for the tests."""
 
 import random
-from collections.abc import Callable, Hashable, Sequence
+from collections.abc import Callable, Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,7 +77,7 @@ def id_order(doc_id: int | None) -> tuple[bool, int]:
     return doc_id is None, doc_id or 0
 
 
-def brute_force_classes[Item: Hashable](items: Sequence[Item], linked: Callable[[Item, Item], bool]) -> dict[Item, Item]:
+def brute_force_classes[Item](items: Sequence[Item], linked: Callable[[Item, Item], bool]) -> dict[Item, Item]:
     """A representative of each item's connected set, from comparing all pairs."""
     classes = {item: item for item in items}
     for left, right in combinations(list(classes), 2):

@@ -60,7 +60,7 @@ def test_copies_with_the_most_edits_allowed_reach_the_target_recall():
 
 def test_findings_match_brute_force(spark):
     items = [*enumerate(ITEMS), (4, ITEMS[4]), (20, None), (21, ""), (22, "?!")]
-    rows = [(number, f"{prose(number, 9)} {item.upper()}!! {prose(number + 50, 9)}") for number, item in enumerate(ITEMS)]
+    rows = [(n, f"{prose(n, 9)} {item.upper()}!! {prose(n + 50, 9)}") for n, item in enumerate(ITEMS)]
     rows += [
         (10, with_words_replaced(ITEMS[5], 0, 20, 39)),
         (11, with_words_replaced(ITEMS[5], *range(20, 29))),

@@ -30,7 +30,8 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_later_deliveries_are_judged_against_the_stored_index_even_after_a_stop(spark, tmp_path):
     def deliver(name, rows):
-        return drop_exact_duplicates(documents(spark, rows), DigestIndex(spark, str(tmp_path), 3), name).select("doc_id")
+        index = DigestIndex(spark, str(tmp_path), buckets=3)
+        return drop_exact_duplicates(documents(spark, rows), index, name).select("doc_id")
 
     assert_same_rows(deliver("monday", [(10, "old"), (11, "old")]), [(10,)])
     tuesday = [(1, "old"), (2, "new"), (20, "new"), (21, "newer")]

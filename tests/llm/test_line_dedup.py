@@ -30,7 +30,7 @@ def brute_force(rows):
 def test_results_match_brute_force(spark):
     base, template = prose(0, 60), prose(1, 40)
     chain = [with_words_replaced(base, *range(0, 5 * edits, 5)) for edits in range(9)]
-    rows = [(50 - number, f"Home 😀\n{line}\n\n{prose(10 + number, 12)}\n  Home 😀\r\n") for number, line in enumerate(chain)]
+    rows = [(50 - n, f"Home 😀\n{line}\n\n{prose(10 + n, 12)}\n  Home 😀\r\n") for n, line in enumerate(chain)]
     rows += [(100 + number, f"{template} {prose(200 + number, 1 if number < 3 else 14)}") for number in range(60)]
     rows += [(1, "ab\nabc\nab\n\n\n"), *odd_documents()]
     expected = brute_force(rows)

@@ -14,6 +14,10 @@ COPY, NEAR_COPY = (210, prose(0, 150).replace(" ", "  ", 3)), (211, with_words_r
 LEAK = (212, f"{prose(212, 50)} {with_words_replaced(ITEM, 15)} {prose(213, 50)}")
 CLEAN = [(number, prose(number, 150)) for number in range(30)]
 
+# The odd documents that have no words, and those that are equal to an earlier one.
+WORDLESS = [(900, None), (901, ""), (None, None), (905, " \n\t"), (906, "?!")]
+EQUALS = [(901, ""), (None, None), (None, prose(901, 40)), *[(903, prose(903, 40))] * 2, (2**62, prose(908, 40))]
+
 
 @pytest.fixture
 def folder(spark, tmp_path):
@@ -23,20 +27,17 @@ def folder(spark, tmp_path):
 
 def test_every_decision_takes_effect(spark, folder):
     write_table(documents(spark, [*CLEAN, *JUNK, COPY, NEAR_COPY, LEAK]), folder, "documents")
-    tokens = corpus_pipeline.run(spark, folder).selectExpr("doc_id", "n_tokens > 150 AND length(token_ids) = 4 * n_tokens")
-    assert_same_rows(tokens, [(doc_id, True) for doc_id, _ in CLEAN])
-
-
-WORDLESS = [(900, None), (901, ""), (None, None), (905, " \n\t"), (906, "?!")]
-EQUAL_TO_ANOTHER = [(901, ""), (None, None), (None, prose(901, 40)), *[(903, prose(903, 40))] * 2, (2**62, prose(908, 40))]
+    tokens = corpus_pipeline.run(spark, folder).collect()
+    assert sorted(row.doc_id for row in tokens) == [doc_id for doc_id, _ in CLEAN]
+    assert all(len(row.token_ids) == 4 * row.n_tokens > 600 for row in tokens)
 
 
 @pytest.mark.parametrize(
     ("name", "dropped"),
     [
         ("quality_classifier", WORDLESS),
-        ("exact_dedup", EQUAL_TO_ANOTHER),
-        ("near_dedup", EQUAL_TO_ANOTHER),
+        ("exact_dedup", EQUALS),
+        ("near_dedup", EQUALS),
         ("decontamination", []),
     ],
 )

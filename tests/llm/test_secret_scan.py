@@ -39,7 +39,8 @@ def jumbles(count):
 
 
 def digits(number, alphabet, width):
-    return bytes(alphabet[number // len(alphabet) ** place % len(alphabet)] for place in reversed(range(width))).decode()
+    base = len(alphabet)
+    return bytes(alphabet[number // base**place % base] for place in reversed(range(width))).decode()
 
 
 def test_the_prefilter_loses_no_match():

@@ -49,6 +49,8 @@ def test_near_copies_among_users_of_their_template_take_few_comparisons(spark):
     rows = [(node, node, band_keys(words), " ".join(words)) for node, words in enumerate(sets)]
     table = frame(spark, "digest bigint, node bigint, bands array<bigint>, text string", rows)
     found = similarity_classes(table.drop("text"), table.select("digest", "text"), Measure(0.8, compare, shingles))
-    expected = brute_force_classes(range(len(sets)), lambda a, b: len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.8)
+    expected = brute_force_classes(
+        range(len(sets)), lambda a, b: len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.8
+    )
     assert partition(dict(found.collect())) == partition(expected)
     assert sum(compared) < 3 * len(sets)

@@ -64,4 +64,5 @@ def test_one_string_in_every_document_is_spread_evenly():
 
 def test_tables_without_windows(spark):
     assert dedup_substrings(documents(spark, [])).isEmpty()
-    assert_same_rows(dedup_substrings(documents(spark, [(1, None), (2, "é")])), [(1, 0, [], b""), (2, 2, [], b"\xc3\xa9")])
+    short = documents(spark, [(1, None), (2, "é")])
+    assert_same_rows(dedup_substrings(short), [(1, 0, [], b""), (2, 2, [], b"\xc3\xa9")])
