@@ -65,7 +65,7 @@ class StoredTable:
         return self._resolve(self._manifest().segments, F.lit(True))
 
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """At least the stored rows of the partitions and clusters that ``rows`` fall in, skipping the pages of others."""
+        """At least the stored rows of the partitions and clusters that ``rows`` fall in; other pages are skipped."""
         segments, wanted = self._manifest().segments, F.lit(True)
         if segments:
             touched = rows.select(self.partition_by, self._cluster()).distinct().take(MAX_LISTED_CLUSTERS + 1)

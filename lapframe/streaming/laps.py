@@ -132,14 +132,13 @@ def _reopened(matches: StoredTable, old_readings: DataFrame, new_readings: DataF
     """
     time = "session_time_ms"
     spans = new_readings.groupBy(*RACE).agg(F.min(time).alias("first"), F.max(time).alias("last"))
-    neighbours = (F.expr(f"max({time}) FILTER (WHERE {time} < first)"), F.expr(f"min({time}) FILTER (WHERE {time} > last)"))
-    stretches = lookup(old_readings.unionByName(new_readings), spans, RACE, "inner").groupBy(*RACE).agg(*neighbours)
-    earliest, latest = (
-        stretches.toDF(*RACE, "before", "after")
-        .selectExpr(f"min(coalesce(before, {-(2**63)}L))", f"max(coalesce(after, {2**63 - 1}L))")
-        .first()
+    readings = lookup(old_readings.unionByName(new_readings), spans, RACE, "inner")
+    stretches = readings.groupBy(*RACE).agg(
+        F.expr(f"max(if({time} < first, {time}, {-(2**63)}L)) AS before"),
+        F.expr(f"min(if({time} > last, {time}, {2**63 - 1}L)) AS after"),
     )
-    nearby = lookup(matches.read_around(new_readings).where(F.col(time).between(earliest, latest)), spans, RACE, "inner")
+    in_stretch = F.col(time).between(*stretches.agg(F.min("before"), F.max("after")).first())
+    nearby = lookup(matches.read_around(new_readings).where(in_stretch), spans, RACE, "inner")
     within_reach = nearby.where(f"offset_ms IS NULL OR abs(offset_ms) >= greatest(first - {time}, {time} - last)")
     return materialize_table(within_reach.select(*_LAP_MOMENT))
 

@@ -86,7 +86,8 @@ def test_the_commands_lose_nothing_between_collecting_and_preparing(spark, odd_d
     cli.main(["collect", odd_dir, str(raw)])
     (raw / "season_1999.csv").write_text("season,team\n1999.0,None\n")
     cli.main(["prepare", str(raw), str(processed)])
-    laps = read_csv(spark, str(processed / prepare.CLEANED_LAPS), schemas.extended(schemas.SEASON_LAPS, pitted=schemas.INT))
+    cleaned = schemas.extended(schemas.SEASON_LAPS, pitted=schemas.INT)
+    laps = read_csv(spark, str(processed / prepare.CLEANED_LAPS), cleaned)
     assert_matches_sql(laps.where("season > 1999").drop("pitted"), feeds_sql.COLLECT_SEASON_LAPS, odd_dir)
     assert_same_rows(laps.where("season = 1999").select("team"), [(None,)])
 

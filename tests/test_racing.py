@@ -44,7 +44,7 @@ def test_championship_points_add_up_per_driver_and_start_anew_each_season(spark)
 
 def test_team_errors_skip_entries_without_a_team_a_result_or_a_prediction(spark):
     values = [("Red", 3.0, 5.0, 3.0), ("Red", 8.0, 4.0, None), ("Red", None, 1.0, 1.0), (None, 1.0, 9.0, 9.0)]
-    schema = schemas.schema_of(**schemas.ENTRY_TYPES, team=schemas.TEXT, **dict.fromkeys(["actual", "a", "b"], schemas.DOUBLE))
+    schema = f"{schemas.schema_of(**schemas.ENTRY_TYPES).toDDL()}, team string, actual double, a double, b double"
     predictions = frame(spark, schema, [(2024, "Hill Cup", date(2024, 5, 1), "ACE", *row) for row in values])
     errors = holdout.errors_by_team(holdout.align_predictions(predictions, {"first": "a", "second": "b"}))
     assert_same_rows(errors, [("first", "Red", 2, 1.0, 3.0), ("second", "Red", 1, 0.0, 0.0)])

@@ -83,7 +83,7 @@ def test_shuffled_batches_with_stops_give_the_batch_result(spark, configure, tmp
     assert_matches_sql(read(spark, output), sql, feeds)
 
 
-@pytest.mark.parametrize(("start", "read", "sql"), [stream.values[1:] for stream in STREAMS[1:3]], ids=["pace", "weather"])
+@pytest.mark.parametrize(("start", "read", "sql"), [case.values[1:] for case in STREAMS[1:3]], ids=["pace", "weather"])
 def test_small_batches_of_a_huge_race_write_only_what_they_change(spark, tmp_path, start, read, sql):
     feeds, output, race = tmp_path / "feeds", tmp_path / "output", {"season": 2023, "race_name": "Open meeting"}
 
