@@ -117,22 +117,16 @@ def _sketches(lines: DataFrame, settings: LineDedupSettings) -> DataFrame:
     return signed.select(F.struct("high", "low").alias("digest"), node, "copies", F.array(*bands).alias("bands"))
 
 
-def _code_points(text: str) -> Column:
-    return F.encode(text, "UTF-32").alias(text)
-
-
-def _shingle_set(code_points: str, settings: LineDedupSettings) -> Column:
+def _shingle_set(text: str, settings: LineDedupSettings) -> Column:
+    """The distinct shingle hashes of a column. Bound to a variable, its bytes are not copied anew for each one."""
     width = 4 * settings.shingle_chars
-    starts = F.sequence(F.lit(1), F.greatest(F.length(code_points) - (width - 1), F.lit(1)), F.lit(4))
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.substring(code_points, start, F.lit(width))))
-    return F.array_distinct(hashes).alias(code_points)
+    starts = f"sequence(1, greatest(length(points) - {width - 1}, 1), 4)"
+    hashes = f"transform({starts}, start -> xxhash64(substr(points, start, {width})))"
+    return F.expr(f"transform(array(encode({text}, 'UTF-32')), points -> array_distinct({hashes}))[0] AS {text}")
 
 
 def _compare(settings: LineDedupSettings, pairs: DataFrame) -> DataFrame:
-    ends = ("left_text", "right_text")
-    sets = pairs.select("left", "right", *map(_code_points, ends)).select(
-        "left", "right", *(_shingle_set(end, settings) for end in ends)
-    )
+    sets = pairs.select("left", "right", _shingle_set("left_text", settings), _shingle_set("right_text", settings))
     sizes = sets.selectExpr(
         "left",
         "right",
@@ -143,6 +137,5 @@ def _compare(settings: LineDedupSettings, pairs: DataFrame) -> DataFrame:
 
 
 def _shingle_shares(settings: LineDedupSettings, texts: DataFrame) -> DataFrame:
-    sets = texts.withColumn("text", _code_points("text")).withColumn("text", _shingle_set("text", settings))
-    shared_out = sets.withColumn("share", 1 / F.size("text"))
-    return shared_out.select("node", "component", F.explode_outer("text").alias("shingle"), "share")
+    sets = texts.withColumn("text", _shingle_set("text", settings)).withColumn("share", 1 / F.size("text"))
+    return sets.select("node", "component", F.explode_outer("text").alias("shingle"), "share")
