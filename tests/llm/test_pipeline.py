@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from lapframe.llm.corpus import stage
-from lapframe.sources.tables import write_table
+from lapframe.sources.tables import table_path, write_table
 from tests.llm.support import documents, odd_documents, prose, with_words_replaced
 from tests.support import assert_same_rows, frame
 
@@ -26,7 +26,7 @@ def folder(spark, tmp_path):
 
 
 def test_every_decision_takes_effect(spark, folder):
-    write_table(documents(spark, [*CLEAN, *JUNK, COPY, NEAR_COPY, LEAK]), folder, "documents")
+    documents(spark, [*CLEAN, *JUNK, COPY, NEAR_COPY, LEAK]).write.parquet(table_path(folder, "documents"))
     tokens = corpus_pipeline.run(spark, folder).collect()
     assert sorted(row.doc_id for row in tokens) == [doc_id for doc_id, _ in CLEAN]
     assert all(len(row.token_ids) == 4 * row.n_tokens > 600 for row in tokens)
@@ -51,5 +51,5 @@ def test_a_stage_keeps_all_columns_of_odd_rows(spark, folder, name, dropped):
 
 
 def test_an_empty_table_passes_every_stage(spark, folder):
-    write_table(documents(spark, []), folder, "documents")
+    documents(spark, []).write.parquet(table_path(folder, "documents"))
     assert corpus_pipeline.run(spark, folder).isEmpty()
