@@ -42,12 +42,10 @@ def same_place(spark: SparkSession, first: str, second: str) -> bool:
     return qualified_path(spark, first) == qualified_path(spark, second)
 
 
-def folder_sizes(spark: SparkSession, path: str, prefix: str) -> dict[str, int]:
-    """The bytes below each entry of a folder whose name starts with ``prefix``."""
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The names of a folder's entries."""
     file_system, location = _locate(spark, path)
-    entries = {entry.getName(): entry for entry in (status.getPath() for status in file_system.listStatus(location))}
-    chosen = (name for name in entries if name.startswith(prefix))
-    return {name: file_system.getContentSummary(entries[name]).getLength() for name in chosen}
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

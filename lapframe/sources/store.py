@@ -8,7 +8,7 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -148,9 +148,11 @@ class StoredTable:
             .drop("bucket")
             .sortWithinPartitions(self.partition_by, _CLUSTER, *self.sort_by)
         )
-        writer = arranged.write.option("partitionOverwriteMode", "static")
+        written = Observation()
+        writer = arranged.observe(written, F.count("*").alias("rows")).write.option("partitionOverwriteMode", "static")
         writer.parquet(self._slot_path(slot), mode="overwrite", partitionBy=self.partition_by)
-        return Segment(slot, files.folder_sizes(self.spark, self._slot_path(slot), f"{self.partition_by}="))
+        partitions = [name for name in files.names_in(self.spark, self._slot_path(slot)) if "=" in name]
+        return Segment(slot, written.get["rows"] if partitions else 0, partitions)
 
     def _cluster(self) -> Column:
         leading, whole = f"hash({self.cluster_by[0]})", f"xxhash64({', '.join(self.cluster_by)})"
