@@ -77,8 +77,8 @@ def _in_blocks(points: DataFrame, intervals: DataFrame) -> DataFrame:
     """Pages and rules in one table, each with its block. Only rules have a ``verdict``."""
     page_count = points.count()
     block_count = max(partitions_for(points.sparkSession, page_count, MIN_PAGES_PER_BLOCK), 1)
-    # The running number parts even identical rows. It picks only where a row is judged, never how.
-    order = ["key", F.xxhash64(F.monotonically_increasing_id())]
+    # The input partition parts even identical rows, and is the same when a task is retried.
+    order = ["key", F.xxhash64("page_id", "url", F.spark_partition_id())]
     blocks = find_blocks(points, [], order, ceil(page_count / block_count))
     if blocks is None:
         return points.unionByName(intervals, allowMissingColumns=True).withColumn(BLOCK, F.lit(0))
