@@ -4,10 +4,11 @@ The classes are exactly those that comparing every two texts of every bucket wou
 
 1. Every text is compared with the most central text of each of its buckets. This joins a group of near copies of
    any size with about one comparison per member.
-2. Where a bucket still holds several classes, only texts of different classes are compared. In a crowded bucket,
-   such as that of a template or of a much-quoted passage, an exact bound first rules out texts that have too much
-   of their own: if two texts have the shares ``p`` and ``q`` of their shingles to themselves, their similarity is
-   at most ``1 / (1 + p / (1 - p) + q / (1 - q))``.
+2. Where a bucket still holds several classes, its texts outside the largest class meet those of other classes.
+   If two texts lack the shares ``p`` and ``q`` of each other's shingles, their similarity is at most
+   ``1 / (1 + p / (1 - p) + q / (1 - q))``. Two lower bounds on these shares spare most comparisons and lose no link:
+   what a text has to itself, which removes the members of a template or a much-quoted passage before any meeting,
+   and the difference of two small bitmaps, which is tested in a meeting before any text is fetched.
 
 Everything here is a join or a partial aggregate, so no bucket or class has to fit in one task.
 """
@@ -23,6 +24,8 @@ from lapframe.llm.corpus import stage
 from lapframe.operators.joins import lookup
 
 CROWDED_CLASSES = 16
+SLICE_MEMBERS = 2_048
+BITMAP_WORDS = 32
 ROUNDING = 1e-9
 
 
@@ -31,7 +34,7 @@ class Measure:
     """A Jaccard-like similarity and the ``threshold`` from which it links two texts.
 
     ``compare`` turns ``left, right, left_text, right_text`` into ``left, right, similarity``. ``shingles`` turns
-    ``node, component, text`` into one row of ``node, component, shingle, share`` per distinct shingle.
+    ``node, component, text`` into one row of ``node, component, shingle, share`` per distinct shingle hash.
     """
 
     threshold: float
@@ -56,7 +59,8 @@ def similarity_classes(sketches: DataFrame, texts: DataFrame, measure: Measure)
     wanted = sketches.join(nodes, "node", "left_semi").select("digest", "node")
     texts = stage(lookup(texts, wanted, ["digest"], "inner").select("node", "text").distinct())
 
-    pivots = lookup(members, nodes, ["node"]).groupBy("bucket").agg(F.max_by("node", "centrality").alias("pivot"))
+    most_central = F.max(F.struct("centrality", "node"))["node"].alias("pivot")
+    pivots = lookup(members, nodes, ["node"]).groupBy("bucket").agg(most_central)
     others = stage(lookup(members, pivots, ["bucket"]).where(F.col("node") != F.col("pivot")))
     stars = others.select(F.col("pivot").alias("left"), F.col("node").alias("right"))
     components = connected_components(_verified(stars, texts, measure))
@@ -89,30 +93,65 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _mixed_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of buckets that hold several ``classes``, each with its ``component``."""
+    """The members of buckets with several ``classes``: their ``component``, the bucket's ``size`` and ``majority``."""
     classed = _with_component(members.select("bucket", "node"), components)
-    counts = classed.groupBy("bucket").agg(F.count_distinct("component").alias("classes"))
-    return stage(lookup(classed, counts.where(F.col("classes") > 1), ["bucket"], "inner"))
+    buckets = (
+        classed.groupBy("bucket", "component")
+        .agg(F.count("*").alias("size"))
+        .groupBy("bucket")
+        .agg(
+            F.count("*").alias("classes"),
+            F.sum("size").alias("size"),
+            F.max(F.struct("size", "component"))["component"].alias("majority"),
+        )
+    )
+    return stage(lookup(classed, buckets.where(F.col("classes") > 1), ["bucket"], "inner"))
 
 
 def _pairs_across_classes(unsettled: DataFrame, texts: DataFrame, measure: Measure) -> DataFrame:
-    """The pairs of a bucket that lie in different classes and whose own shares leave room for the threshold."""
+    """The pairs of a bucket that lie in different classes and that neither bound rules out."""
     room = 1 / measure.threshold - 1 + ROUNDING
-    crowd = unsettled.where(F.col("classes") > CROWDED_CLASSES).select("node", "component").distinct()
-    own = _own_shares(measure.shingles(lookup(crowd, texts, ["node"])))
-    share = F.coalesce("own_share", F.lit(0.0))
-    odds = (share / F.greatest(1 - share, F.lit(ROUNDING))).alias("odds")
-    members = lookup(unsettled, own, ["node"]).select("bucket", "node", "component", odds)
-    members = stage(members.where(F.col("odds") <= room))
-
-    # One text of each pair takes at most half the room. Meeting whole classes first skips all pairs within one.
-    cores = members.where(F.col("odds") <= room / 2).toDF("bucket", "core", "core_class", "core_odds")
-    classes = cores.groupBy("bucket", "core_class").agg(F.min("core_odds").alias("least_odds"))
-    meetings = members.join(classes, "bucket").where(
-        (F.col("component") != F.col("core_class")) & (F.col("odds") + F.col("least_odds") <= room)
+    profiles = _profiles(unsettled, texts, measure).where(F.col("odds") <= room)
+    members = lookup(unsettled, profiles, ["node"], "inner").withColumn("slices", F.ceil(F.col("size") / SLICE_MEMBERS))
+
+    # A text that takes more than half the room can only be similar to one that takes less.
+    is_demanding = F.col("odds") > room / 2
+    askers = members.where(F.col("component") != F.col("majority")).withColumns(
+        {"slice": F.expr("explode(sequence(0L, slices - 1))"), "demanding": is_demanding}
     )
-    pairs = meetings.join(cores, ["bucket", "core_class"]).where(F.col("odds") + F.col("core_odds") <= room)
-    return pairs.select(F.least("core", "node").alias("left"), F.greatest("core", "node").alias("right"))
+    suits = F.when(is_demanding, F.lit([False])).otherwise(F.lit([False, True]))
+    offers = members.withColumns({"slice": F.pmod(F.xxhash64("node"), "slices"), "demanding": F.explode(suits)})
+
+    differing_bits = " + ".join(f"bit_count(asker.word{word} ^ offer.word{word})" for word in range(BITMAP_WORDS))
+    return (
+        askers.alias("asker")
+        .join(offers.alias("offer"), ["bucket", "slice", "demanding"])
+        .where("asker.component != offer.component AND (offer.component = offer.majority OR asker.node < offer.node)")
+        .where(f"asker.odds + offer.odds <= {room}D")
+        .where(f"({differing_bits}) * least(asker.least_share, offer.least_share) <= {2 * room / (2 + room)}D")
+        .selectExpr("least(asker.node, offer.node) AS left", "greatest(asker.node, offer.node) AS right")
+    )
+
+
+def _profiles(unsettled: DataFrame, texts: DataFrame, measure: Measure) -> DataFrame:
+    """Each node's bitmap and the ``odds`` of its own share, which is worth counting only in crowded buckets."""
+    nodes = lookup(unsettled.groupBy("node", "component").agg(F.max("classes").alias("classes")), texts, ["node"])
+    own = _own_shares(measure.shingles(nodes.where(F.col("classes") > CROWDED_CLASSES)))
+    share = F.coalesce("own_share", F.lit(0.0))
+    profiles = _bitmaps(measure.shingles(nodes)).join(own, "node", "left")
+    return stage(profiles.withColumn("odds", share / F.greatest(1 - share, F.lit(ROUNDING))).drop("own_share"))
+
+
+def _bitmaps(shingles: DataFrame) -> DataFrame:
+    """Each node's smallest share, and words in which every shingle flips one bit.
+
+    Two bitmaps differ in no more bits than their texts differ in shingles (Sandes et al., "Bitmap filter", 2020).
+    """
+    flips = F.expr("bit_xor(shiftleft(1L, int(shingle & 63))) AS bits")
+    by_word = shingles.groupBy("node", F.expr(f"pmod(shiftright(shingle, 6), {BITMAP_WORDS}) AS word"))
+    words = by_word.agg(flips, F.min("share").alias("share"))
+    columns = (F.expr(f"bit_or(if(word = {word}, bits, 0)) AS word{word}") for word in range(BITMAP_WORDS))
+    return words.groupBy("node").agg(F.min("share").alias("least_share"), *columns)
 
 
 def _own_shares(shingles: DataFrame) -> DataFrame:
