@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from lapframe.llm.corpus import stage
 from lapframe.operators.joins import lookup
 
+# Once merging has left no more links than this, the last rounds are not worth a shuffle.
+FEW_LINKS = 20_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Every ``node`` that a link joins to another, and its ``component``, which is named after one of its nodes.
@@ -22,10 +25,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = stage(links.where(F.col("left") != F.col("right")).select("left", "right"))
     rounds = []
-    while not links.isEmpty():
+    while link_count := links.count():
+        are_few = bool(rounds) and link_count <= FEW_LINKS
+        links = links.coalesce(1) if are_few else links
         parents = stage(_hook(links, len(rounds)))
-        rounds.append(parents)
-        links = stage(_contract(links, parents))
+        rounds.append(F.broadcast(parents) if are_few else parents)
+        links = stage(_contract(links, rounds[-1]))
     if not rounds:
         return links.toDF("node", "component")
     # Paths are compressed from the last and smallest round backwards, so the large first one is joined only once.
