@@ -1,38 +1,20 @@
-"""Removing lines that repeat across a corpus, exactly or nearly, in DataFrame operations only.
+"""Removing lines that repeat across a corpus, exactly or nearly.
 
 Distinct lines get MinHash signatures over their character shingles. Lines that agree on a band are verified by
 their exact Jaccard similarity and joined by union-find, and each component keeps its first line in the corpus.
+With ``SqlLineHashing``, all of it runs in DataFrame operations.
 """
 
-import random
-from dataclasses import dataclass
-from functools import partial
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapframe.llm.corpus import document_key, document_text, stage, texts_with
-from lapframe.llm.similarity import Measure, similarity_classes
+from lapframe.llm.line_hashing import ArrowLineHashing, LineHashing
+from lapframe.llm.similarity import similarity_classes
 from lapframe.operators.joins import lookup
 
-# Shingles are aggregated in groups, which share the cost of finding and updating their line's signature.
-SHINGLES_PER_ROW = 8
-
-_LOW_BITS = (1 << 32) - 1
-
-
-@dataclass(frozen=True)
-class LineDedupSettings:
-    """What counts as near, and the banding. The defaults find 99.1% of pairs at the threshold and 99.99% at 0.9."""
-
-    shingle_chars: int = 8
-    threshold: float = 0.8
-    bands: int = 9
-    rows: int = 4
-    seed: int = 42
 
-
-def dedup_lines(docs: DataFrame, settings: LineDedupSettings = LineDedupSettings()) -> DataFrame:
+def dedup_lines(docs: DataFrame, hashing: LineHashing = ArrowLineHashing()) -> DataFrame:
     """Each row's ``doc_id``, ``n_lines``, the numbers from 0 of its ``removed_lines``, and the remaining ``text``.
 
     Lines end at line feeds and are compared without the spaces, tabs and carriage returns around them. Two lines are
@@ -42,7 +24,7 @@ def dedup_lines(docs: DataFrame, settings: LineDedupSettings = LineDedupSettings
     Blank lines always stay. A null text counts as one blank line. Documents without an id come last, and repeated
     rows count as one document and all get its result. An empty table gives no rows; other columns are ignored.
     """
-    removed = _repeated_lines(docs, settings).groupBy("key").agg(F.collect_set("number").alias("removed"))
+    removed = _repeated_lines(docs, hashing).groupBy("key").agg(F.collect_set("number").alias("removed"))
     lines = F.split("text", "\n")
     remaining = F.transform(
         F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed"), lambda number: F.get("lines", number)
@@ -59,12 +41,11 @@ def dedup_lines(docs: DataFrame, settings: LineDedupSettings = LineDedupSettings
     )
 
 
-def _repeated_lines(docs: DataFrame, settings: LineDedupSettings) -> DataFrame:
+def _repeated_lines(docs: DataFrame, hashing: LineHashing) -> DataFrame:
     """The document ``key`` and ``number`` of every line that is not the first of its component."""
     lines = _lines(docs)
-    sketches = stage(_sketches(lines, settings))
-    measure = Measure(settings.threshold, partial(_compare, settings), partial(_shingle_shares, settings))
-    components = similarity_classes(sketches, lines.select("digest", "text"), measure)
+    sketches = stage(hashing.sketches(lines).withColumn("node", F.monotonically_increasing_id()))
+    components = similarity_classes(sketches, lines.select("digest", "text"), hashing.measure())
 
     classes = lookup(sketches.select("digest", "node", "copies"), components, ["node"])
     classes = classes.where((F.col("copies") > 1) | F.isnotnull("component"))
@@ -83,59 +64,3 @@ def _lines(docs: DataFrame) -> DataFrame:
     trimmed = numbered.select("key", "number", F.btrim("line", F.lit(" \t\r")).alias("text"))
     digest = F.struct(*(F.xxhash64(F.lit(half), "text").alias(half) for half in ("high", "low")))
     return trimmed.where(F.col("text") != "").withColumn("digest", digest)
-
-
-def _sketches(lines: DataFrame, settings: LineDedupSettings) -> DataFrame:
-    """One row per distinct line. Each task reduces the copies that it reads, so a frequent line is no hot key."""
-    # Slicing a string takes time in proportion to the offset, so shingles are cut from fixed-width code units.
-    width = 2 * settings.shingle_chars
-    units = lines.select("digest.*", F.encode("text", "UTF-16LE").alias("units"))
-    groups = units.selectExpr("*", f"greatest(length(units) - {width - 1}, 1) AS last").selectExpr(
-        "*", f"explode(sequence(1, last, {2 * SHINGLES_PER_ROW})) AS first"
-    )
-    slots = range(SHINGLES_PER_ROW)
-    hashed = groups.selectExpr(
-        "high",
-        "low",
-        "first",
-        *(f"xxhash64(substr(units, least(first + {2 * n}, last), {width})) & {_LOW_BITS} AS hash{n}" for n in slots),
-    )
-
-    # Multiplying by an odd number permutes the 32-bit hashes.
-    draw = random.Random(settings.seed)
-    factors = [draw.getrandbits(31) | 1 for _ in range(settings.bands * settings.rows)]
-    minima = [
-        F.expr(f"min(least({', '.join(f'(hash{n} * {factor}L) & {_LOW_BITS}' for n in slots)})) AS min{number}")
-        for number, factor in enumerate(factors)
-    ]
-    signed = hashed.groupBy("high", "low").agg(F.count_if(F.col("first") == 1).alias("copies"), *minima)
-    bands = (
-        F.xxhash64(F.lit(band), *(f"min{band * settings.rows + row}" for row in range(settings.rows)))
-        for band in range(settings.bands)
-    )
-    node = F.monotonically_increasing_id().alias("node")
-    return signed.select(F.struct("high", "low").alias("digest"), node, "copies", F.array(*bands).alias("bands"))
-
-
-def _shingle_set(text: str, settings: LineDedupSettings) -> Column:
-    """The distinct shingle hashes of a column. Bound to a variable, its bytes are not copied anew for each one."""
-    width = 4 * settings.shingle_chars
-    starts = f"sequence(1, greatest(length(points) - {width - 1}, 1), 4)"
-    hashes = f"transform({starts}, start -> xxhash64(substr(points, start, {width})))"
-    return F.expr(f"transform(array(encode({text}, 'UTF-32')), points -> array_distinct({hashes}))[0] AS {text}")
-
-
-def _compare(settings: LineDedupSettings, pairs: DataFrame) -> DataFrame:
-    sets = pairs.select("left", "right", _shingle_set("left_text", settings), _shingle_set("right_text", settings))
-    sizes = sets.selectExpr(
-        "left",
-        "right",
-        "size(array_intersect(left_text, right_text)) AS shared",
-        "size(left_text) + size(right_text) AS summed",
-    )
-    return sizes.selectExpr("left", "right", "shared / (summed - shared) AS similarity")
-
-
-def _shingle_shares(settings: LineDedupSettings, texts: DataFrame) -> DataFrame:
-    sets = texts.withColumn("text", _shingle_set("text", settings)).withColumn("share", 1 / F.size("text"))
-    return sets.select("node", "component", F.explode_outer("text").alias("shingle"), "share")

@@ -4,21 +4,19 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapframe.llm.arrays import bounds_of, even_slices, flat_bytes
+from lapframe.llm.arrays import bounds_of
 from lapframe.llm.components import renamed
 from lapframe.llm.corpus import KEY_TYPE, document_key, document_text, one_row_per_key, stage
-from lapframe.llm.probminhash import MAX_TEXTS, Shingles, band_keys, probability_jaccard, signatures, word_shingles
-from lapframe.llm.similarity import Measure, similarity_classes
+from lapframe.llm.probminhash import Shingles, band_keys, signatures, word_shingles
+from lapframe.llm.shingle_measure import shingle_chunks, shingle_measure
+from lapframe.llm.similarity import similarity_classes
 from lapframe.llm.words import split_words
 from lapframe.operators.joins import lookup
 
-CHUNK_BYTES = 1 << 19
-
 
 @dataclass(frozen=True)
 class NearDedupSettings:
@@ -56,7 +54,7 @@ def near_duplicates(docs: DataFrame, settings: NearDedupSettings = NearDedupSett
         )
     )
     sketches = rows.select("digest", F.col("row").alias("node"), "bands").join(nodes, "node", "left_semi")
-    measure = Measure(settings.threshold, partial(_compare, settings), partial(_shingle_shares, settings))
+    measure = shingle_measure(settings.threshold, settings.shingles)
     components = similarity_classes(stage(sketches), texts.drop("key"), measure)
 
     classed = stage(renamed(nodes, "node", components))
@@ -76,38 +74,10 @@ def drop_near_duplicates(docs: DataFrame, settings: NearDedupSettings = NearDedu
     return one_row_per_key(docs, near_duplicates(docs, settings).where("kept").select("key"))
 
 
-def _chunks(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[pa.RecordBatch]:
-    """Slices of bounded bytes, and of few enough rows for one set of shingles."""
-    for batch in batches:
-        sizes = sum(np.diff(flat_bytes(batch[column])[1]) for column in columns) + CHUNK_BYTES // MAX_TEXTS
-        for first, last in even_slices(sizes, CHUNK_BYTES):
-            yield batch.slice(first, last - first)
-
-
 def _sketch(settings: NearDedupSettings, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in _chunks(batches, "text"):
+    for chunk in shingle_chunks(batches, "text"):
         shingles = settings.shingles(chunk["text"])
         keys = band_keys(signatures(shingles, settings.bands * settings.rows), settings.bands)
         has_words = shingles.totals() > 0
         bands = pa.ListArray.from_arrays(bounds_of(has_words * settings.bands), keys[has_words].ravel())
         yield chunk.drop_columns("text").append_column("bands", bands)
-
-
-def _compare(settings: NearDedupSettings, pairs: DataFrame) -> DataFrame:
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches, "left_text", "right_text"):
-            similarity = probability_jaccard(*(settings.shingles(chunk[end]) for end in ("left_text", "right_text")))
-            yield chunk.select(["left", "right"]).append_column("similarity", pa.array(similarity))
-
-    return pairs.mapInArrow(compare, "left bigint, right bigint, similarity double")
-
-
-def _shingle_shares(settings: NearDedupSettings, texts: DataFrame) -> DataFrame:
-    def list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches, "text"):
-            shingles = settings.shingles(chunk["text"])
-            holders = {name: chunk[name].take(shingles.texts) for name in ("node", "component")}
-            shares = shingles.weights / shingles.totals()[shingles.texts]
-            yield pa.record_batch({**holders, "shingle": shingles.hashes.view(np.int64), "share": shares})
-
-    return texts.mapInArrow(list_shingles, "node bigint, component bigint, shingle bigint, share double")

@@ -2,7 +2,10 @@
 
 from functools import cache
 
+import pytest
+
 from lapframe.llm.line_dedup import dedup_lines
+from lapframe.llm.line_hashing import ArrowLineHashing, SqlLineHashing
 from tests.llm.support import brute_force_classes, documents, id_order, odd_documents, prose, with_words_replaced
 from tests.support import assert_same_rows
 
@@ -27,7 +30,8 @@ def brute_force(rows):
     return [results[row] for row in rows]
 
 
-def test_results_match_brute_force(spark):
+@pytest.mark.parametrize("hashing", [ArrowLineHashing(), SqlLineHashing()], ids=["arrow", "sql"])
+def test_results_match_brute_force(spark, hashing):
     base, template = prose(0, 60), prose(1, 40)
     chain = [with_words_replaced(base, *range(0, 5 * edits, 5)) for edits in range(9)]
     rows = [(50 - n, f"Home 😀\n{line}\n\n{prose(10 + n, 12)}\n  Home 😀\r\n") for n, line in enumerate(chain)]
@@ -35,7 +39,7 @@ def test_results_match_brute_force(spark):
     rows += [(1, "ab\nabc\nab\n\n\n"), *odd_documents()]
     expected = brute_force(rows)
     assert [removed for _, _, removed, _ in expected[: len(chain)]] == [[0, 1, 4]] * (len(chain) - 1) + [[4]]
-    assert_same_rows(dedup_lines(documents(spark, rows)), expected)
+    assert_same_rows(dedup_lines(documents(spark, rows), hashing), expected)
 
 
 def test_an_empty_table_gives_no_rows(spark):
