@@ -8,9 +8,10 @@ With ``SqlLineHashing``, all of it runs in DataFrame operations.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapframe.llm.components import renamed
 from lapframe.llm.corpus import document_key, document_text, stage, texts_with
 from lapframe.llm.line_hashing import ArrowLineHashing, LineHashing
-from lapframe.llm.similarity import similarity_classes
+from lapframe.llm.similarity import shared_buckets, similarity_classes
 from lapframe.operators.joins import lookup
 
 
@@ -45,15 +46,18 @@ def _repeated_lines(docs: DataFrame, hashing: LineHashing) -> DataFrame:
     """The document ``key`` and ``number`` of every line that is not the first of its component."""
     lines = _lines(docs)
     sketches = stage(hashing.sketches(lines).withColumn("node", F.monotonically_increasing_id()))
-    components = similarity_classes(sketches, lines.select("digest", "text"), hashing.measure())
+    members = shared_buckets(sketches)
 
-    classes = lookup(sketches.select("digest", "node", "copies"), components, ["node"])
-    classes = classes.where((F.col("copies") > 1) | F.isnotnull("component"))
-    classes = classes.select("digest", F.coalesce("component", "node").alias("component"))
-    places = lookup(lines.select("digest", F.struct("key", "number").alias("place")), classes, ["digest"], "inner")
-    places = stage(places.drop("digest"))
-    firsts = places.groupBy("component").agg(F.min("place").alias("first"))
-    return lookup(places, firsts, ["component"]).where(F.col("place") != F.col("first")).select("place.*")
+    # One more scan finds every line that has a copy or a candidate, and keeps the text of the latter.
+    candidates = members.select("node", F.lit(True).alias("is_candidate")).distinct()
+    suspects = lookup(sketches.drop("bands"), candidates, ["node"]).where("copies > 1 OR is_candidate")
+    found = lookup(lines, suspects, ["digest"], "inner")
+    found = stage(found.selectExpr("node", "struct(key, number) AS place", "if(is_candidate, text, NULL) AS text"))
+    components = similarity_classes(members, found.where(F.isnotnull("text")), hashing.measure())
+
+    places = stage(renamed(found.drop("text"), "node", components))
+    firsts = places.groupBy("node").agg(F.min("place").alias("first"))
+    return lookup(places, firsts, ["node"]).where(F.col("place") != F.col("first")).select("place.*")
 
 
 def _lines(docs: DataFrame) -> DataFrame:

@@ -13,9 +13,9 @@ from lapframe.llm.components import renamed
 from lapframe.llm.corpus import KEY_TYPE, document_key, document_text, one_row_per_key, stage
 from lapframe.llm.probminhash import Shingles, band_keys, signatures, word_shingles
 from lapframe.llm.shingle_measure import shingle_chunks, shingle_measure
-from lapframe.llm.similarity import similarity_classes
+from lapframe.llm.similarity import shared_buckets, similarity_classes
 from lapframe.llm.words import split_words
-from lapframe.operators.joins import lookup
+from lapframe.operators.joins import lookup, matching
 
 
 @dataclass(frozen=True)
@@ -53,9 +53,10 @@ def near_duplicates(docs: DataFrame, settings: NearDedupSettings = NearDedupSett
             F.min("row").alias("node"), F.count("*").alias("copies"), F.min(F.struct("key", "row")).alias("first")
         )
     )
-    sketches = rows.select("digest", F.col("row").alias("node"), "bands").join(nodes, "node", "left_semi")
-    measure = shingle_measure(settings.threshold, settings.shingles)
-    components = similarity_classes(stage(sketches), texts.drop("key"), measure)
+    sketches = rows.select(F.col("row").alias("node"), "bands").join(nodes, "node", "left_semi")
+    members = shared_buckets(stage(sketches))
+    needed = lookup(texts, matching(nodes.select("digest", "node"), members, ["node"]), ["digest"], "inner")
+    components = similarity_classes(members, needed, shingle_measure(settings.threshold, settings.shingles))
 
     classed = stage(renamed(nodes, "node", components))
     classes = classed.groupBy("node").agg(F.sum("copies").alias("class_size"), F.min("first").alias("first"))

@@ -46,18 +46,27 @@ class Measure:
             raise ValueError("threshold must be above 0 and at most 1")
 
 
-def similarity_classes(sketches: DataFrame, texts: DataFrame, measure: Measure) -> DataFrame:
-    """The ``component`` of every ``node`` that shares a bucket with another. Any other node is a class of its own.
+def shared_buckets(sketches: DataFrame) -> DataFrame:
+    """The ``bucket``, ``node`` and bucket ``size`` of every membership but the lone ones.
 
-    ``sketches`` is a stored table with one row per distinct text: its ``digest``, a unique ``node`` number and its
-    ``bands``, a list of keys. ``texts`` gives each ``digest`` its ``text`` at least once, and is read once.
+    ``sketches`` is a stored table with one row per distinct text: a unique ``node`` number and its ``bands``, a list
+    of keys.
+    """
+    memberships = sketches.select(F.explode("bands").alias("bucket"), "node")
+    sizes = stage(memberships.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1))
+    # The shared buckets are few and unique, so hashing them spares sorting all memberships.
+    return stage(memberships.join(sizes.hint("shuffle_hash"), "bucket"))
+
+
+def similarity_classes(members: DataFrame, texts: DataFrame, measure: Measure) -> DataFrame:
+    """The ``component`` of each ``node`` that is linked to another. A node that is not listed is a class of its own.
+
+    ``members`` comes from ``shared_buckets``. ``texts`` gives each of its nodes a ``text``, once or more often.
     """
-    members = _shared_buckets(sketches)
     if members.isEmpty():
         return members.select("node", F.col("node").alias("component"))
     nodes = stage(members.groupBy("node").agg(F.sum("size").alias("centrality")))
-    wanted = sketches.join(nodes, "node", "left_semi").select("digest", "node")
-    texts = stage(lookup(texts, wanted, ["digest"], "inner").select("node", "text").distinct())
+    texts = stage(texts.select("node", "text").distinct())
 
     most_central = F.max(F.struct("centrality", "node"))["node"].alias("pivot")
     pivots = lookup(members, nodes, ["node"]).groupBy("bucket").agg(most_central)
@@ -73,13 +82,6 @@ def similarity_classes(sketches: DataFrame, texts: DataFrame, measure: Measure)
     return renamed(_with_component(nodes.select("node"), components), "component", mergers)
 
 
-def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """The ``bucket``, ``node`` and bucket ``size`` of every membership but the lone ones."""
-    memberships = sketches.select(F.explode("bands").alias("bucket"), "node")
-    sizes = stage(memberships.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1))
-    return stage(lookup(memberships, sizes, ["bucket"], "inner"))
-
-
 def _verified(pairs: DataFrame, texts: DataFrame, measure: Measure) -> DataFrame:
     pairs = pairs.distinct()
     for end in ("right", "left"):

@@ -6,7 +6,7 @@ from hashlib import sha256
 from pyspark.sql import functions as F
 
 from lapframe.llm.components import connected_components
-from lapframe.llm.similarity import Measure, similarity_classes
+from lapframe.llm.similarity import Measure, shared_buckets, similarity_classes
 from tests.llm.support import brute_force_classes
 from tests.support import frame
 
@@ -46,9 +46,9 @@ def test_near_copies_among_users_of_their_template_take_few_comparisons(spark):
         hashes = F.transform(F.split("text", " "), lambda word: F.xxhash64(word))
         return texts.withColumn("share", 1 / F.size(hashes)).withColumn("shingle", F.explode(hashes))
 
-    rows = [(node, node, band_keys(words), " ".join(words)) for node, words in enumerate(sets)]
-    table = frame(spark, "digest bigint, node bigint, bands array<bigint>, text string", rows)
-    found = similarity_classes(table.drop("text"), table.select("digest", "text"), Measure(0.8, compare, shingles))
+    rows = [(node, band_keys(words), " ".join(words)) for node, words in enumerate(sets)]
+    table = frame(spark, "node bigint, bands array<bigint>, text string", rows)
+    found = similarity_classes(shared_buckets(table), table, Measure(0.8, compare, shingles))
     expected = brute_force_classes(
         range(len(sets)), lambda a, b: len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.8
     )
