@@ -8,7 +8,10 @@ Operators decide on narrow tables of keys. The caller's other columns only ever
 cannot clash with a working column.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapframe.operators.joins import lookup, not_matching
@@ -54,13 +57,19 @@ def texts_with(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and free the shuffle files behind them, so that steps do not pile up."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         return materialize_table(rows)
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session setting another ``value`` for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(name, before)
 
 
 def _keyed_rows(docs: DataFrame) -> DataFrame:

@@ -5,6 +5,9 @@ their exact Jaccard similarity and joined by union-find, and each component keep
 With ``SqlLineHashing``, all of it runs in DataFrame operations.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +17,8 @@ from lapframe.llm.line_hashing import ArrowLineHashing, LineHashing
 from lapframe.llm.similarity import shared_buckets, similarity_classes
 from lapframe.operators.joins import lookup
 
+PADDING = " \t\r"
+
 
 def dedup_lines(docs: DataFrame, hashing: LineHashing = ArrowLineHashing()) -> DataFrame:
     """Each row's ``doc_id``, ``n_lines``, the numbers from 0 of its ``removed_lines``, and the remaining ``text``.
@@ -65,6 +70,10 @@ def _lines(docs: DataFrame) -> DataFrame:
     numbered = docs.select(document_key(), document_text()).select(
         "key", F.posexplode(F.split("text", "\n")).alias("number", "line")
     )
-    trimmed = numbered.select("key", "number", F.btrim("line", F.lit(" \t\r")).alias("text"))
+    # Trimming a set of characters walks the whole line, so it is left to the lines that need it.
+    line = F.col("line")
+    is_padded = reduce(or_, (line.startswith(blank) | line.endswith(blank) for blank in PADDING))
+    text = F.when(is_padded, F.btrim(line, F.lit(PADDING))).otherwise(line)
+    trimmed = numbered.select("key", "number", text.alias("text"))
     digest = F.struct(*(F.xxhash64(F.lit(half), "text").alias(half) for half in ("high", "low")))
     return trimmed.where(F.col("text") != "").withColumn("digest", digest)

@@ -12,15 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapframe.llm.arrays import bounds_of, flat_bytes, owners, ranges, run_starts
+from lapframe.llm.corpus import setting
 from lapframe.llm.probminhash import HASH_BITS, Shingles, band_keys
 from lapframe.llm.shingle_measure import shingle_chunks, shingle_measure
 from lapframe.llm.similarity import Measure
 from lapframe.models.arrays import mix, to_lists
 
 # In SQL, shingles are aggregated in groups, which share the cost of finding and updating their line's signature.
-SHINGLES_PER_ROW = 8
-
-_LOW_BITS = (1 << 32) - 1
+SHINGLES_PER_ROW = 16
 
 
 @dataclass(frozen=True)
@@ -54,17 +53,20 @@ class SqlLineHashing(LineHashing):
         # Slicing a string takes time in proportion to the offset, so shingles are cut from fixed-width code units.
         width, slots = 2 * self.shingle_chars, range(SHINGLES_PER_ROW)
         shingles = (f"substr(units, least(first + {2 * slot}, last), {width})" for slot in slots)
-        hashed = (
-            lines.select("digest.*", F.encode("text", "UTF-16LE").alias("units"))
-            .selectExpr("*", f"greatest(length(units) - {width - 1}, 1) AS last")
-            .selectExpr("*", f"explode(sequence(1, last, {2 * SHINGLES_PER_ROW})) AS first")
-            .selectExpr("*", *(f"xxhash64({shingle}) & {_LOW_BITS} AS hash{n}" for n, shingle in enumerate(shingles)))
-        )
         minima = [
-            F.expr(f"min(least({', '.join(f'(hash{n} * {factor}L) & {_LOW_BITS}' for n in slots)})) AS min{number}")
+            F.expr(f"min(least({', '.join(f'hash{slot} * {factor}' for slot in slots)})) AS min{number}")
             for number, factor in enumerate(self._factors())
         ]
-        signed = hashed.groupBy("high", "low").agg(F.count_if(F.col("first") == 1).alias("copies"), *minima)
+        # The products are meant to wrap around. An expression keeps the mode in which it was analysed.
+        with setting(lines.sparkSession, "spark.sql.ansi.enabled", "false"):
+            signed = (
+                lines.select("digest.*", F.encode("text", "UTF-16LE").alias("units"))
+                .selectExpr("*", f"greatest(length(units) - {width - 1}, 1) AS last")
+                .selectExpr("*", f"explode(sequence(1, last, {2 * SHINGLES_PER_ROW})) AS first")
+                .selectExpr("*", *(f"hash({shingle}) AS hash{slot}" for slot, shingle in enumerate(shingles)))
+                .groupBy("high", "low")
+                .agg(F.count_if(F.col("first") == 1).alias("copies"), *minima)
+            )
         bands = (
             F.xxhash64(F.lit(band), *(f"min{band * self.rows + row}" for row in range(self.rows)))
             for band in range(self.bands)
