@@ -8,7 +8,7 @@ Operators decide on narrow tables of keys. The caller's other columns only ever
 cannot clash with a working column.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,6 +55,15 @@ def texts_with(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return lookup(docs.select(document_key(), document_id(), document_text()), findings, ["key"]).drop("key")
 
 
+def after(columns: Sequence[str], array: Column) -> Column:
+    """``array`` itself, for exploding beside ``columns`` that are costly to compute.
+
+    Generated code computes a column where it is first read. That is inside the loop over the elements, once for each,
+    unless the exploded expression reads it too; here a condition that always holds does so.
+    """
+    return F.when(F.hash(*columns).bitwiseOR(1) != 0, array)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and free the shuffle files behind them, so that steps do not pile up."""
     with setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):

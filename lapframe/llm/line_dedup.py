@@ -12,15 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapframe.llm.components import renamed
-from lapframe.llm.corpus import document_key, document_text, stage, texts_with
-from lapframe.llm.line_hashing import ArrowLineHashing, LineHashing
+from lapframe.llm.corpus import after, document_key, document_text, stage, texts_with
+from lapframe.llm.line_hashing import LineHashing, SqlLineHashing
 from lapframe.llm.similarity import shared_buckets, similarity_classes
 from lapframe.operators.joins import lookup
 
 PADDING = " \t\r"
 
 
-def dedup_lines(docs: DataFrame, hashing: LineHashing = ArrowLineHashing()) -> DataFrame:
+def dedup_lines(docs: DataFrame, hashing: LineHashing = SqlLineHashing()) -> DataFrame:
     """Each row's ``doc_id``, ``n_lines``, the numbers from 0 of its ``removed_lines``, and the remaining ``text``.
 
     Lines end at line feeds and are compared without the spaces, tabs and carriage returns around them. Two lines are
@@ -56,7 +56,7 @@ def _repeated_lines(docs: DataFrame, hashing: LineHashing) -> DataFrame:
     # One more scan finds every line that has a copy or a candidate, and keeps the text of the latter.
     candidates = members.select("node", F.lit(True).alias("is_candidate")).distinct()
     suspects = lookup(sketches.drop("bands"), candidates, ["node"]).where("copies > 1 OR is_candidate")
-    found = lookup(lines, suspects, ["digest"], "inner")
+    found = lookup(lines, stage(suspects.drop("copies")), ["digest"], "inner")
     found = stage(found.selectExpr("node", "struct(key, number) AS place", "if(is_candidate, text, NULL) AS text"))
     components = similarity_classes(members, found.where(F.isnotnull("text")), hashing.measure())
 
@@ -68,7 +68,7 @@ def _repeated_lines(docs: DataFrame, hashing: LineHashing) -> DataFrame:
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line that is not blank, with a 128-bit ``digest`` of its trimmed ``text``."""
     numbered = docs.select(document_key(), document_text()).select(
-        "key", F.posexplode(F.split("text", "\n")).alias("number", "line")
+        "key", F.posexplode(after(["key"], F.split("text", "\n"))).alias("number", "line")
     )
     # Trimming a set of characters walks the whole line, so it is left to the lines that need it.
     line = F.col("line")

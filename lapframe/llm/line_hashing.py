@@ -12,14 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapframe.llm.arrays import bounds_of, flat_bytes, owners, ranges, run_starts
-from lapframe.llm.corpus import setting
+from lapframe.llm.corpus import after, setting
 from lapframe.llm.probminhash import HASH_BITS, Shingles, band_keys
 from lapframe.llm.shingle_measure import shingle_chunks, shingle_measure
 from lapframe.llm.similarity import Measure
 from lapframe.models.arrays import mix, to_lists
 
 # In SQL, shingles are aggregated in groups, which share the cost of finding and updating their line's signature.
-SHINGLES_PER_ROW = 16
+SHINGLES_PER_ROW = 32
 
 
 @dataclass(frozen=True)
@@ -52,6 +52,7 @@ class SqlLineHashing(LineHashing):
     def sketches(self, lines: DataFrame) -> DataFrame:
         # Slicing a string takes time in proportion to the offset, so shingles are cut from fixed-width code units.
         width, slots = 2 * self.shingle_chars, range(SHINGLES_PER_ROW)
+        firsts = F.expr(f"sequence(1, last, {2 * SHINGLES_PER_ROW})")
         shingles = (f"substr(units, least(first + {2 * slot}, last), {width})" for slot in slots)
         minima = [
             F.expr(f"min(least({', '.join(f'hash{slot} * {factor}' for slot in slots)})) AS min{number}")
@@ -62,7 +63,7 @@ class SqlLineHashing(LineHashing):
             signed = (
                 lines.select("digest.*", F.encode("text", "UTF-16LE").alias("units"))
                 .selectExpr("*", f"greatest(length(units) - {width - 1}, 1) AS last")
-                .selectExpr("*", f"explode(sequence(1, last, {2 * SHINGLES_PER_ROW})) AS first")
+                .withColumn("first", F.explode(after(["high", "low", "units"], firsts)))
                 .selectExpr("*", *(f"hash({shingle}) AS hash{slot}" for slot, shingle in enumerate(shingles)))
                 .groupBy("high", "low")
                 .agg(F.count_if(F.col("first") == 1).alias("copies"), *minima)
@@ -81,7 +82,7 @@ class SqlLineHashing(LineHashing):
         width = 4 * self.shingle_chars
         starts = f"sequence(1, greatest(length(points) - {width - 1}, 1), 4)"
         hashes = f"transform({starts}, start -> xxhash64(substr(points, start, {width})))"
-        return F.expr(f"transform(array(encode({text}, 'UTF-32')), points -> array_distinct({hashes}))[0] AS {text}")
+        return F.expr(f"array_distinct(transform(array(encode({text}, 'UTF-32')), points -> {hashes})[0]) AS {text}")
 
     def _compare(self, pairs: DataFrame) -> DataFrame:
         sets = pairs.select("left", "right", self._shingle_set("left_text"), self._shingle_set("right_text"))
