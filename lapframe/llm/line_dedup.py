@@ -2,7 +2,7 @@
 
 Distinct lines get MinHash signatures over their character shingles. Lines that agree on a band are verified by
 their exact Jaccard similarity and joined by union-find, and each component keeps its first line in the corpus.
-With ``SqlLineHashing``, all of it runs in DataFrame operations.
+All of it runs in DataFrame operations, so executors start no Python.
 """
 
 from functools import reduce
@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from lapframe.llm.components import renamed
 from lapframe.llm.corpus import after, document_key, document_text, stage, texts_with
-from lapframe.llm.line_hashing import LineHashing, SqlLineHashing
+from lapframe.llm.line_hashing import LineHashing
 from lapframe.llm.similarity import shared_buckets, similarity_classes
 from lapframe.operators.joins import lookup
 
 PADDING = " \t\r"
 
 
-def dedup_lines(docs: DataFrame, hashing: LineHashing = SqlLineHashing()) -> DataFrame:
+def dedup_lines(docs: DataFrame, hashing: LineHashing = LineHashing()) -> DataFrame:
     """Each row's ``doc_id``, ``n_lines``, the numbers from 0 of its ``removed_lines``, and the remaining ``text``.
 
     Lines end at line feeds and are compared without the spaces, tabs and carriage returns around them. Two lines are

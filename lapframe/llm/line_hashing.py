@@ -1,29 +1,20 @@
-"""MinHash signatures and the exact Jaccard similarity of lines' character shingles, in SQL or in NumPy."""
+"""MinHash signatures and the exact Jaccard similarity of lines' character shingles, in DataFrame functions alone."""
 
 import random
-from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapframe.llm.arrays import bounds_of, flat_bytes, owners, ranges, run_starts
 from lapframe.llm.corpus import after, setting
-from lapframe.llm.probminhash import HASH_BITS, Shingles, band_keys
-from lapframe.llm.shingle_measure import shingle_chunks, shingle_measure
 from lapframe.llm.similarity import Measure
-from lapframe.models.arrays import mix, to_lists
 
-# In SQL, shingles are aggregated in groups, which share the cost of finding and updating their line's signature.
+# Shingles are aggregated in groups, which share the cost of finding and updating their line's signature.
 SHINGLES_PER_ROW = 32
 
 
 @dataclass(frozen=True)
-class LineHashing(ABC):
+class LineHashing:
     """What counts as near, and the banding. The defaults find 99.1% of pairs at the threshold and 99.99% at 0.9."""
 
     shingle_chars: int = 8
@@ -32,24 +23,8 @@ class LineHashing(ABC):
     rows: int = 4
     seed: int = 42
 
-    @abstractmethod
     def sketches(self, lines: DataFrame) -> DataFrame:
         """Per ``digest`` of ``lines``, its ``copies`` and ``bands``. Tasks reduce their own copies before a shuffle."""
-
-    @abstractmethod
-    def measure(self) -> Measure:
-        """The exact similarity of two lines."""
-
-    def _factors(self) -> list[int]:
-        """One odd number per signature value. Multiplying by it permutes the 32-bit hashes."""
-        draw = random.Random(self.seed)
-        return [draw.getrandbits(31) | 1 for _ in range(self.bands * self.rows)]
-
-
-class SqlLineHashing(LineHashing):
-    """Hashing in DataFrame functions alone, for executors that are to run no Python."""
-
-    def sketches(self, lines: DataFrame) -> DataFrame:
         # Slicing a string takes time in proportion to the offset, so shingles are cut from fixed-width code units.
         width, slots = 2 * self.shingle_chars, range(SHINGLES_PER_ROW)
         firsts = F.expr(f"sequence(1, last, {2 * SHINGLES_PER_ROW})")
@@ -75,8 +50,14 @@ class SqlLineHashing(LineHashing):
         return signed.select(F.struct("high", "low").alias("digest"), "copies", F.array(*bands).alias("bands"))
 
     def measure(self) -> Measure:
+        """The exact similarity of two lines."""
         return Measure(self.threshold, self._compare, self._shingle_shares)
 
+    def _factors(self) -> list[int]:
+        """One odd number per signature value. Multiplying by it permutes the 32-bit hashes."""
+        draw = random.Random(self.seed)
+        return [draw.getrandbits(31) | 1 for _ in range(self.bands * self.rows)]
+
     def _shingle_set(self, text: str) -> Column:
         """The distinct shingle hashes of a column. Bound to a variable, its bytes are not copied anew for each."""
         width = 4 * self.shingle_chars
@@ -92,41 +73,3 @@ class SqlLineHashing(LineHashing):
     def _shingle_shares(self, texts: DataFrame) -> DataFrame:
         sets = texts.withColumn("text", self._shingle_set("text")).withColumn("share", 1 / F.size("text"))
         return sets.select("node", "component", F.explode_outer("text").alias("shingle"), "share")
-
-
-class ArrowLineHashing(LineHashing):
-    """Hashing in NumPy on Arrow batches, which takes a fraction of the CPU time."""
-
-    def sketches(self, lines: DataFrame) -> DataFrame:
-        schema = "digest struct<high: bigint, low: bigint>, bands array<bigint>"
-        sketched = lines.select("digest", "text").mapInArrow(self._sketch, schema)
-        return sketched.groupBy("digest", "bands").agg(F.count("*").alias("copies"))
-
-    def measure(self) -> Measure:
-        return shingle_measure(self.threshold, self._shingles)
-
-    def _hashes(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The hash of the shingle at every character of the padded lines, and each line's first one and count."""
-        size = self.shingle_chars
-        padded = pc.binary_join_element_wise(lines.cast(pa.string()), "", "\n" * size)
-        points = np.frombuffer(flat_bytes(padded)[0].tobytes().decode().encode("utf-32-le"), "<u4")
-        hashes = np.zeros(len(points) - size + 1, np.uint64)
-        for offset in range(size):
-            hashes *= np.uint64(0x9E3779B97F4A7C15)
-            hashes += points[offset : offset + len(hashes)]
-        lengths = pc.utf8_length(lines).to_numpy()
-        return mix(hashes), bounds_of(lengths + size)[:-1], np.maximum(lengths - size + 1, 1)
-
-    def _sketch(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        factors = np.array(self._factors(), np.uint32)
-        for chunk in shingle_chunks(batches, "text"):
-            hashes, firsts, counts = self._hashes(chunk["text"])
-            narrow, edges = hashes.astype(np.uint32), np.column_stack([firsts, firsts + counts]).ravel()
-            minima = np.column_stack([np.minimum.reduceat(narrow * factor, edges)[::2] for factor in factors])
-            yield chunk.drop_columns("text").append_column("bands", to_lists(band_keys(minima, self.bands)))
-
-    def _shingles(self, lines: pa.Array) -> Shingles:
-        hashes, firsts, counts = self._hashes(lines)
-        keys = np.sort(owners(counts).view(np.uint64) << HASH_BITS | hashes[ranges(firsts, counts)] >> 64 - HASH_BITS)
-        distinct = keys[run_starts(keys)]
-        return Shingles(distinct, np.ones(len(distinct)), len(lines))

@@ -2,10 +2,11 @@
 
 from functools import cache
 
-import pytest
+from pyspark.sql import functions as F
 
+from lapframe.llm.corpus import after
 from lapframe.llm.line_dedup import dedup_lines
-from lapframe.llm.line_hashing import ArrowLineHashing, SqlLineHashing
+from lapframe.llm.line_hashing import LineHashing
 from tests.llm.support import brute_force_classes, documents, id_order, odd_documents, prose, with_words_replaced
 from tests.support import assert_same_rows
 
@@ -30,8 +31,7 @@ def brute_force(rows):
     return [results[row] for row in rows]
 
 
-@pytest.mark.parametrize("hashing", [ArrowLineHashing(), SqlLineHashing()], ids=["arrow", "sql"])
-def test_results_match_brute_force(spark, hashing):
+def test_results_match_brute_force(spark):
     base, template = prose(0, 60), prose(1, 40)
     chain = [with_words_replaced(base, *range(0, 5 * edits, 5)) for edits in range(9)]
     rows = [(50 - n, f"Home 😀\n{line}\n\n{prose(10 + n, 12)}\n  Home 😀\r\n") for n, line in enumerate(chain)]
@@ -39,8 +39,27 @@ def test_results_match_brute_force(spark, hashing):
     rows += [(1, "ab\nabc\nab\n\n\n"), *odd_documents()]
     expected = brute_force(rows)
     assert [removed for _, _, removed, _ in expected[: len(chain)]] == [[0, 1, 4]] * (len(chain) - 1) + [[4]]
-    assert_same_rows(dedup_lines(documents(spark, rows), hashing), expected)
+    assert_same_rows(dedup_lines(documents(spark, rows)), expected)
 
 
 def test_an_empty_table_gives_no_rows(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()
+
+
+def test_a_signature_depends_on_the_set_of_shingles_alone(spark):
+    # The repeats end at every position of a group of shingles.
+    texts = [("abcdé" * 30)[:length] for length in range(12, 150)] + ["another line", "another line"]
+    lines = spark.createDataFrame([(text,) for text in texts], "text string")
+    lines = lines.selectExpr("text", "struct(xxhash64(text) AS high, 0L AS low) AS digest")
+    sketches = LineHashing().sketches(lines).groupBy("bands").agg(F.count("*"), F.sum("copies")).drop("bands")
+    assert_same_rows(sketches, [(138, 138), (1, 2)])
+    assert spark.conf.get("spark.sql.ansi.enabled") == "true"
+
+
+def test_costly_columns_are_computed_before_the_loop_over_elements(spark, capsys):
+    rows = spark.range(2).selectExpr("id", "crc32(string(nullif(id, 0))) AS costly")
+    exploded = rows.select(F.isnull("costly"), F.explode(after(["costly"], F.sequence(F.lit(0), "id"))))
+    assert_same_rows(exploded, [(True, 0), (False, 0), (False, 1)])
+    exploded.explain("codegen")
+    code = capsys.readouterr().out
+    assert code.rindex("CRC32") < code.index("for (int generate_index")
