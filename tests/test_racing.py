@@ -83,16 +83,19 @@ def test_feature_options(spark):
 def test_classic_features_drop_the_first_label_and_name_the_rest(spark):
     rows = entries(spark, (1, {"team": "C", "grid_position": 3}), (2, {"team": "A"}), (3, {"team": "B"}))
     built = features.classic_frame(rows, features.FeatureOptions(classic_numerics=["grid_position"]))
-    assert built.feature_names == ["grid_position", "team_B", "team_C"]
-    assert in_order(built.split("train"), "features") == [[3, 0, 1], [0, 0, 0], [0, 1, 0]]
+    assert_same_rows(built.feature_names(), [(0, "grid_position"), (1, "team_B"), (2, "team_C")])
+    vectors = in_order(built.split("train"), "features")
+    assert [vector.toArray().tolist() for vector in vectors] == [[3, 0, 1], [0, 0, 0], [0, 1, 0]]
 
 
-def test_too_many_indicators_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(features, "MAX_INDICATORS", 1)
-    built = features.classic_frame(entries(spark, (1, {"team": "A"}), (2, {"team": "B"}), (3, {"team": "C"})))
-    assert in_order(built.rows, "team_slot") == [None, 0, 1]
-    with pytest.raises(ValueError, match="embedding network"):
-        built.features()
+def test_any_number_of_labels_get_indicators(spark):
+    rows = entries(spark, *((1, {"team": f"T{number:04}"}) for number in range(2_100)))
+    built = features.classic_frame(rows, features.FeatureOptions(classic_numerics=["grid_position"]))
+    assert built.feature_names().count() == 2_100
+    vectors = dict(built.split("train").select("team", "features").collect())
+    assert {team: vector.indices.tolist() for team, vector in vectors.items()} == {
+        f"T{number:04}": sorted({0, number}) for number in range(2_100)
+    }
 
 
 @pytest.mark.parametrize(
