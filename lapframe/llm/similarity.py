@@ -23,7 +23,6 @@ from lapframe.llm.components import connected_components, renamed
 from lapframe.llm.corpus import stage
 from lapframe.operators.joins import lookup
 
-CROWDED_CLASSES = 16
 SLICE_MEMBERS = 2_048
 BITMAP_WORDS = 32
 ROUNDING = 1e-9
@@ -136,11 +135,13 @@ def _pairs_across_classes(unsettled: DataFrame, texts: DataFrame, measure: Measu
 
 
 def _profiles(unsettled: DataFrame, texts: DataFrame, measure: Measure) -> DataFrame:
-    """Each node's bitmap and the ``odds`` of its own share, which is worth counting only in crowded buckets."""
-    nodes = lookup(unsettled.groupBy("node", "component").agg(F.max("classes").alias("classes")), texts, ["node"])
-    own = _own_shares(measure.shingles(nodes.where(F.col("classes") > CROWDED_CLASSES)))
+    """Each node's bitmap and the ``odds`` of its own share.
+
+    That share bounds a node's similarity only to texts whose shingles were counted, so all unsettled nodes take part.
+    """
+    shingles = measure.shingles(lookup(unsettled.select("node", "component").distinct(), texts, ["node"]))
     share = F.coalesce("own_share", F.lit(0.0))
-    profiles = _bitmaps(measure.shingles(nodes)).join(own, "node", "left")
+    profiles = _bitmaps(shingles).join(_own_shares(shingles), "node", "left")
     return stage(profiles.withColumn("odds", share / F.greatest(1 - share, F.lit(ROUNDING))).drop("own_share"))
 
 

@@ -20,6 +20,17 @@ def band_keys(words, bands=20, rows=4):
     return [int.from_bytes(sha256(b"".join(minima[band::bands])).digest()[:7]) for band in range(bands)]
 
 
+def word_jaccard(pairs):
+    left, right = F.split("left_text", " "), F.split("right_text", " ")
+    jaccard = F.size(F.array_intersect(left, right)) / F.size(F.array_union(left, right))
+    return pairs.select("left", "right", jaccard.alias("similarity"))
+
+
+def shingles(texts):
+    hashes = F.transform(F.split("text", " "), lambda word: F.xxhash64(word))
+    return texts.withColumn("share", 1 / F.size(hashes)).withColumn("shingle", F.explode(hashes))
+
+
 def test_components_of_a_chain_a_star_and_stray_links(spark, small_tasks):
     draw = random.Random(0)
     links = {(node, node + 1) for node in range(40)} | {(node, 99) for node in range(50, 90)} | {(3, 3), (1, 0)}
@@ -38,13 +49,7 @@ def test_near_copies_among_users_of_their_template_take_few_comparisons(spark):
 
     def compare(pairs):
         compared.append(pairs.count())
-        left, right = F.split("left_text", " "), F.split("right_text", " ")
-        jaccard = F.size(F.array_intersect(left, right)) / F.size(F.array_union(left, right))
-        return pairs.select("left", "right", jaccard.alias("similarity"))
-
-    def shingles(texts):
-        hashes = F.transform(F.split("text", " "), lambda word: F.xxhash64(word))
-        return texts.withColumn("share", 1 / F.size(hashes)).withColumn("shingle", F.explode(hashes))
+        return word_jaccard(pairs)
 
     rows = [(node, band_keys(words), " ".join(words)) for node, words in enumerate(sets)]
     table = frame(spark, "node bigint, bands array<bigint>, text string", rows)
@@ -54,3 +59,20 @@ def test_near_copies_among_users_of_their_template_take_few_comparisons(spark):
     )
     assert partition(dict(found.collect())) == partition(expected)
     assert sum(compared) < 3 * len(sets)
+
+
+def test_a_text_in_a_crowded_bucket_is_linked_to_its_near_copy_outside(spark):
+    sets = [{f"own{node}-{number}" for number in range(20)} for node in range(40)]
+    sets[1] = sets[0] | {"twin"}
+    # The pair meets only in the small bucket. The last text, which is like neither, is the pivot of both buckets.
+    crowded, small = 0, 1
+    bands = {0: [crowded, small], 1: [small], len(sets) - 1: [crowded, small]}
+
+    rows = [(node, bands.get(node, [crowded]), " ".join(words)) for node, words in enumerate(sets)]
+    table = frame(spark, "node bigint, bands array<bigint>, text string", rows)
+    found = dict(similarity_classes(shared_buckets(table), table, Measure(0.8, word_jaccard, shingles)).collect())
+    expected = brute_force_classes(
+        range(len(sets)), lambda a, b: len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.8
+    )
+    assert expected[0] == expected[1]
+    assert partition({node: found.get(node, node) for node in expected}) == partition(expected)
