@@ -7,11 +7,15 @@ embedding then gives a hash on which near strings often agree (Zhang and Zhang,
 
 One walk starts at every word of a text. A longer window's embedding extends a shorter one's, so that walk serves
 items of every size. Walks that meet stay together, and are followed only once from then on.
+
+A short item has too few places to sample, and is looked up exactly instead: cut into one piece more than it may have
+edits, it leaves at least one piece whole in every copy.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +33,10 @@ SAMPLES_PER_TABLE = 4
 # A hash of fewer different words than this would match far too much of any corpus.
 MIN_SAMPLED_WORDS = 3
 
+# Items of fewer words are looked up by their pieces, and a piece by at most so many of its first words.
+LONG_ITEM_WORDS = 30
+PIECE_WORDS = 4
+
 MAX_REPETITIONS = 64
 RECALL_TRIALS = 2_000
 
@@ -47,7 +55,7 @@ class HashFilter:
 
 
 class Repetition:
-    """One random embedding with its sampling tables, and the hashes that they give the items."""
+    """One random embedding with its sampling tables, and the hashes that they give the long items."""
 
     def __init__(self, items: Words, seed: Sequence[int]):
         random = np.random.default_rng(seed)
@@ -60,10 +68,10 @@ class Repetition:
         ]
         self._salts = random.integers(1 << 32, size=(len(self._stretches), TABLES_PER_STRETCH), dtype=np.uint32) | 1
 
-        entries = []
+        entries, is_long = [], items.counts >= LONG_ITEM_WORDS
         for hashes, places in self._sample(items.hashes, items.bounds[:-1], merge=False):
             different = 1 + np.count_nonzero(np.diff(places, axis=0), axis=0)
-            item = np.flatnonzero((places[-1] < items.bounds[1:]) & (different >= MIN_SAMPLED_WORDS))
+            item = np.flatnonzero(is_long & (places[-1] < items.bounds[1:]) & (different >= MIN_SAMPLED_WORDS))
             entries.append((hashes[item], item, places[0][item] - items.bounds[item]))
         self.postings = Postings(*map(np.concatenate, zip(*entries)))
 
@@ -107,12 +115,32 @@ class Postings:
         return np.column_stack([self.items[found], np.repeat(places[likely], last - first), self._offsets[found]])
 
 
+class Pieces:
+    """The ``chosen`` items, each cut into more pieces than its ``max_edits`` can spoil."""
+
+    def __init__(self, items: Words, chosen: np.ndarray, max_edits: np.ndarray):
+        pieces = max_edits + 1
+        item, number = np.repeat(chosen, pieces[chosen]), ranges(np.zeros_like(chosen), pieces[chosen])
+        first, last = (cut * items.counts[item] // pieces[item] for cut in (number, number + 1))
+        widths = np.minimum(last - first, PIECE_WORDS)
+        self._postings = []
+        for width, hashes in enumerate(_run_hashes(items.hashes), start=1):
+            holders, offsets = item[widths == width], first[widths == width]
+            self._postings.append(Postings(hashes[items.bounds[holders] + offsets], holders, offsets))
+
+    def collisions(self, words: np.ndarray) -> Iterator[np.ndarray]:
+        """Rows of item, word and the item's offset at that word, wherever a run of words hashes like a piece."""
+        for postings, hashes in zip(self._postings, _run_hashes(words)):
+            yield postings.find(hashes, np.arange(len(hashes)))
+
+
 @dataclass(frozen=True)
 class MatchSettings:
     """A window matches an item within ``max_edit_rate`` edits per word of the item, rounded down.
 
-    The search is repeated until it finds ``target_recall`` of the copies that have that many edits, at random
-    places. Copies with fewer edits are found more often, and unedited ones always.
+    Every copy of an item of fewer than ``LONG_ITEM_WORDS`` words is found. For the other items, the search is repeated
+    until even at the length of the shortest it finds ``target_recall`` of the copies that have that many edits, at
+    random places. Copies with fewer edits are found more often, and unedited ones always.
     """
 
     max_edit_rate: float = 0.2
@@ -133,11 +161,10 @@ class ItemIndex:
         self._repetitions = [Repetition(self.items, (settings.seed, number)) for number in range(repetitions)]
         self._item_words = HashFilter(_word_in_item(self.items.hashes, self.items.texts()))
 
-        # Items too short to be sampled are looked up by their first word.
+        # Items that no table has sampled are looked up by their pieces.
         sampled = np.concatenate([repetition.postings.items for repetition in self._repetitions])
         short = np.setdiff1d(np.flatnonzero(self.items.counts), sampled)
-        first_words = self.items.hashes[self.items.bounds[short]].astype(np.uint32)
-        self._short = Postings(first_words, short, np.zeros_like(short))
+        self._pieces = Pieces(self.items, short, self.max_edits)
 
     def search(self, words: Words) -> dict[tuple[int, int], int]:
         """The fewest edits with which an item was found in a text, by the numbers of the text and the item."""
@@ -152,7 +179,7 @@ class ItemIndex:
 
     def _likely_regions(self, words: Words) -> np.ndarray:
         """Rows of text, item, first and last word around each collision that has enough of the item's words."""
-        hits = [self._short.find(words.hashes.astype(np.uint32), np.arange(len(words.hashes)))]
+        hits = list(self._pieces.collisions(words.hashes))
         if len(words.hashes):
             hits += [rows for repetition in self._repetitions for rows in repetition.collisions(words.hashes)]
         hits = np.concatenate(hits)
@@ -172,15 +199,21 @@ class ItemIndex:
 
 
 def repetitions_needed(texts: Sequence[str], settings: MatchSettings) -> int:
-    """How many repetitions reach the target recall on edited copies of the items; 0 if no item has a word."""
+    """How many repetitions reach the target recall for items of every length; 0 if no item has a word.
+
+    An item has all the hashes of its beginning and more, so the shortest are the hardest to find. The trials therefore
+    cut the long items to the length of the shortest among them, and round the number of edits up.
+    """
     items = split_words(pa.array(texts, pa.string()))
     if not len(items.hashes):
         return 0
     random, max_edits = np.random.default_rng(settings.seed), ItemIndex(texts, settings, 1).max_edits
-    if not max_edits.any():
+    missable = np.flatnonzero((max_edits > 0) & (items.counts >= LONG_ITEM_WORDS))
+    if not len(missable):
         return 1
-    originals = random.choice(np.flatnonzero(max_edits), RECALL_TRIALS)
-    copies = [_edited(items.hashes[slice(*items.bounds[n : n + 2])], max_edits[n], random) for n in originals]
+    originals, length = random.choice(missable, RECALL_TRIALS), items.counts[missable].min()
+    edits = ceil(length * settings.max_edit_rate - 1e-9)
+    copies = [_edited(items.hashes[first : first + length], edits, random) for first in items.bounds[originals]]
     words, bounds = np.concatenate(copies), bounds_of(np.array([len(copy) for copy in copies]))
 
     caught = np.zeros(RECALL_TRIALS, bool)
@@ -210,6 +243,14 @@ def fewest_edits(pattern: Sequence[bytes], text: Sequence[bytes]) -> int:
     return best
 
 
+def _run_hashes(words: np.ndarray) -> Iterator[np.ndarray]:
+    """For each width from 1 to ``PIECE_WORDS``, the hash of every run of so many words, by its first word."""
+    hashes = words
+    for width in range(1, PIECE_WORDS + 1):
+        yield hashes.astype(np.uint32)
+        hashes = mix(hashes[:-1]) + words[width:]
+
+
 def _word_in_item(words: np.ndarray, items: np.ndarray) -> np.ndarray:
     return mix(words + items.astype(np.uint64)).astype(np.uint32)
 

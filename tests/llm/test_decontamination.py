@@ -4,6 +4,7 @@ import random
 import re
 
 import pyarrow as pa
+import pytest
 
 from lapframe.llm.cgk import ItemIndex, MatchSettings, fewest_edits, repetitions_needed
 from lapframe.llm.decontamination import contamination, find_leaks
@@ -28,6 +29,20 @@ def by_table(pattern, text):
     return min(row)
 
 
+def recall_among_long_items(size):
+    """The share found of copies with the most edits allowed, for a few items of ``size`` words among many long ones."""
+    draw, settings, texts = random.Random(size), MatchSettings(), []
+    items = [prose(number, size if number < 5 else 100) for number in range(500)]
+    # The items and their corrupted copies are made up for the test.
+    for number in range(1_000):
+        words = items[number % 5].split()
+        for place in sorted(draw.sample(range(size), size // 5), reverse=True):
+            words[place : place + 1] = draw.choice([[], ["other"], ["other", words[place]]])
+        texts.append(f"{prose(1_000 + number, number % 7)} {' '.join(words)} {prose(2_000 + number, number % 3)}")
+    found = ItemIndex(items, settings, repetitions_needed(items, settings)).search(split_words(pa.array(texts)))
+    return sum((number, number % 5) in found for number in range(len(texts))) / len(texts)
+
+
 def test_words_are_runs_of_letters_and_digits_in_any_case():
     texts = ["", "Straße, STRASSE—x_y\xa0z’s 12a", "…", "Ü" * 99 + "a " + "ü" * 99 + "b", prose(0, 50)]
     words = split_words(pa.array(texts))
@@ -58,6 +73,16 @@ def test_copies_with_the_most_edits_allowed_reach_the_target_recall():
     assert len(found) / len(texts) >= settings.target_recall - 0.015
 
 
+@pytest.mark.parametrize("size", [5, 10, 15, 20, 25])
+def test_every_edited_copy_of_a_short_item_is_found(size):
+    assert recall_among_long_items(size) == 1
+
+
+@pytest.mark.parametrize("size", [30, 35, 40, 50])
+def test_many_long_items_do_not_hide_a_low_recall_of_shorter_ones(size):
+    assert recall_among_long_items(size) >= MatchSettings().target_recall
+
+
 def test_findings_match_brute_force(spark):
     items = [*enumerate(ITEMS), (4, ITEMS[4]), (20, None), (21, ""), (22, "?!")]
     rows = [(n, f"{prose(n, 9)} {item.upper()}!! {prose(n + 50, 9)}") for n, item in enumerate(ITEMS)]
