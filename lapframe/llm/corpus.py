@@ -8,10 +8,9 @@ Operators decide on narrow tables of keys. The caller's other columns only ever
 cannot clash with a working column.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapframe.operators.joins import lookup, not_matching
@@ -19,8 +18,6 @@ from lapframe.workspace import materialize_table
 
 KEY_TYPE = "struct<no_id: boolean, doc_id: bigint, text_hash: bigint>"
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def document_id() -> Column:
     """The ``doc_id`` as a 64-bit integer."""
@@ -66,19 +63,7 @@ def after(columns: Sequence[str], array: Column) -> Column:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and free the shuffle files behind them, so that steps do not pile up."""
-    with setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
-        return materialize_table(rows)
-
-
-@contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a session setting another ``value`` for the length of a block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+    return materialize_table(rows, free_shuffles=True)
 
 
 def _keyed_rows(docs: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapframe.llm.corpus import after, setting
+from lapframe.llm.corpus import after
 from lapframe.llm.similarity import Measure
+from lapframe.session import setting
 
 # Shingles are aggregated in groups, which share the cost of finding and updating their line's signature.
 SHINGLES_PER_ROW = 32
