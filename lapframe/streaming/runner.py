@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from lapframe.session import setting
 from lapframe.sources import files
 
+# Feed records shrink tenfold and more in a shuffle, so Spark's usual share per task fills gigabytes once unpacked.
+BATCH_TASK_BYTES = "16m"
+
 
 @dataclass(frozen=True)
 class Cadence:
@@ -45,4 +49,9 @@ def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], output_dir: str, cadence: Cadence
 ) -> StreamingQuery:
     """Pass each batch and its number to ``handle``. After a stop, the last batch is passed again unchanged."""
-    return cadence.start(stream.writeStream.foreachBatch(handle), output_dir)
+
+    def in_small_tasks(batch: DataFrame, batch_id: int) -> None:
+        with setting(batch.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes", BATCH_TASK_BYTES):
+            handle(batch, batch_id)
+
+    return cadence.start(stream.writeStream.foreachBatch(in_small_tasks), output_dir)
