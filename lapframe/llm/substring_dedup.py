@@ -18,12 +18,12 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapframe.llm.arrays import flat_bytes, text_chunks
+from lapframe.llm.arrays import even_slices, flat_bytes, text_chunks
 from lapframe.llm.corpus import document_id, document_text, stage
 from lapframe.llm.suffixes import LEAD, SLAB_BYTES, Pieces, cut_pieces, deal, find_repeats, window_keys
 from lapframe.operators.joins import lookup
 from lapframe.operators.running import running_totals
-from lapframe.session import task_slots
+from lapframe.session import setting, task_slots
 
 MAX_WINDOW = 1_024
 MAX_FAN_OUT = 4_096
@@ -37,6 +37,9 @@ FREQUENT_LEAD_WEIGHT = 8
 
 _BLOCKS = "bucket bigint, places binary, bytes binary"
 
+# By default a batch is 10,000 whole texts, which the executor and its Python worker both hold outside the heap.
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 @dataclass(frozen=True)
 class SubstringSettings:
@@ -79,7 +82,9 @@ def dedup_substrings(docs: DataFrame, settings: SubstringSettings = SubstringSet
     repeats = blocks.groupBy("bucket").applyInArrow(
         lambda bucket: _sort_bucket(bucket, settings.window), "rank bigint, variant bigint, span bigint"
     )
-    spans = stage(repeats).groupBy("rank", "variant").agg(F.collect_list("span").alias("spans"))
+    with setting(docs.sparkSession, _ARROW_BATCH_BYTES, str(CHUNK_BYTES)):
+        repeats = stage(repeats)
+    spans = repeats.groupBy("rank", "variant").agg(F.collect_list("span").alias("spans"))
     schema = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
     return lookup(texts, spans, ["rank", "variant"]).select("doc_id", "text", "spans").mapInArrow(_cut_spans, schema)
 
@@ -153,7 +158,10 @@ def _deal_texts(
     splitters: Sequence[bytes], stride: int, window: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     parts = (pieces for chunk in text_chunks(batches, CHUNK_BYTES) for pieces in _pieces_of(chunk, window))
-    return (_as_batch(blocks, 0, stride) for blocks in deal(parts, splitters))
+    for blocks in deal(parts, splitters):
+        for first, last in even_slices(np.array([len(data) for _, _, data in blocks]), CHUNK_BYTES):
+            yield _as_batch(blocks[first:last], 0, stride)
+        blocks.clear()
 
 
 def _as_batch(blocks: Sequence[tuple[int, bytes, bytes]], first: int, stride: int) -> pa.RecordBatch:

@@ -11,17 +11,23 @@ Windows are ordered by lead, then by all their bytes, their document's ``rank``
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import zstandard
 
-from lapframe.llm.arrays import overlapping, owners, ranges, run_starts
+from lapframe.llm.arrays import even_slices, overlapping, owners, ranges, run_starts
 from lapframe.llm.multikey import multikey_sort
+from lapframe.models.arrays import mix
 
 LEAD = 16
 SLAB_BYTES = 60_000
 PIECES_PER_DEAL = 300_000
 
+# Sorting takes several times the memory of what is sorted, so a range is sorted in parts of about these sizes.
+PIECES_PER_SORT = 40_000
+WINDOWS_PER_SORT = 150_000
+
 # The document of a piece, its anchor's offset there, and how many of its bytes lie before and from the anchor.
 PLACE = np.dtype([("rank", "<i8"), ("variant", "<i8"), ("anchor", "<i4"), ("before", "<i2"), ("after", "<i2")])
 
@@ -60,10 +66,9 @@ class Pieces:
         columns, reaches = np.arange(self.rows.shape[1]) - self.flank, np.arange(self.window + 1)[:, None]
         return (columns >= -reaches).take(self.places["before"], 0) & (columns < reaches).take(self.places["after"], 0)
 
-    def windows(self, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The windows ending within ``reach`` of the anchor: their piece, bytes before it, and start in the rows."""
-        nearest = self.window - np.minimum(reach, self.places["after"]).astype(np.int64)
-        counts = np.maximum(self.places["before"] - nearest + 1, 0)
+    def windows(self, nearest: np.ndarray, farthest: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The windows that begin so far before each anchor: their piece, bytes before it, and start in the rows."""
+        counts = np.maximum(farthest.astype(np.int64) - nearest + 1, 0)
         piece, back = owners(counts), ranges(nearest, counts)
         return piece, back, piece * self.rows.shape[1] + self.flank - back
 
@@ -110,7 +115,7 @@ def cut_pieces(
 
 def window_keys(pieces: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every window's piece, its bytes before the anchor, and a byte string that sorts as windows are ordered."""
-    piece, back, starts = pieces.windows(pieces.places["after"])
+    piece, back, starts = pieces.windows(pieces.window - pieces.places["after"], pieces.places["before"])
     keys = np.empty(len(piece), [("lead", f"V{LEAD}"), ("bytes", f"V{pieces.window}"), ("rank", ">u8"), ("at", ">u4")])
     keys["lead"] = overlapping(pieces.rows.ravel(), f"V{LEAD}")[starts + back]
     keys["bytes"] = overlapping(pieces.rows.ravel(), f"V{pieces.window}")[starts]
@@ -122,33 +127,54 @@ def window_keys(pieces: Pieces) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def deal(parts: Iterable[Pieces], splitters: Sequence[bytes]) -> Iterator[list[tuple[int, bytes, bytes]]]:
     """Packed blocks of pieces, each with its range: the number of sorted ``splitters`` before all its windows."""
     compressor, keys = zstandard.ZstdCompressor(level=1), np.array(splitters, "S")
-    for routed in _batches(_route(part, keys) for part in parts):
-        pieces, numbers = Pieces.joined([part for part, _ in routed]), np.concatenate([part for _, part in routed])
-        order = np.argsort(numbers.astype(np.uint16), kind="stable")
+    for pieces, numbers in _batches(_route(part, keys) for part in parts):
+        order = np.argsort(numbers, kind="stable")
         blocks = np.split(order, run_starts(numbers[order])[1:])
         yield [(int(numbers[block[0]]), *pieces.take(block).pack(compressor)) for block in blocks]
 
 
 def find_repeats(pieces: Pieces) -> np.ndarray:
-    """The places of stretches that are covered by windows which a document of smaller rank has too."""
-    places, window, flank = pieces.places, pieces.window, pieces.flank
+    """The places of stretches that are covered by windows which a document of smaller rank has too.
+
+    Equal windows have equal leads at equal offsets, so the work is parted first by lead and then by offset.
+    """
+    halves = pieces.rows[:, pieces.flank : pieces.window].copy().view("<u8")
+    parts = mix(mix(halves[:, 0]) + halves[:, 1]) % np.uint64(ceil(len(pieces) / PIECES_PER_SORT))
+    by_lead = (pieces.take(np.flatnonzero(parts == part)) for part in np.unique(parts))
+    return np.concatenate([places for part in by_lead for places in _repeats(part)])
+
+
+def _repeats(pieces: Pieces) -> Iterator[np.ndarray]:
+    places, window = pieces.places, pieces.window
+    copied, reach = _compare_pieces(pieces)
+    yield places.take(copied)
+
+    nearest, farthest = window - np.minimum(reach, places["after"]), places["before"].copy()
+    counts = [np.count_nonzero((nearest <= back) & (back <= farthest)) for back in range(pieces.flank + 1)]
+    for first, end in even_slices(np.array(counts), WINDOWS_PER_SORT):
+        piece, back, starts = pieces.windows(np.maximum(nearest, first), np.minimum(farthest, end - 1))
+        order, runs = multikey_sort(pieces.rows.ravel(), starts, window)
+        lost = np.sort(order[_outranked(places["rank"][piece[order]], runs)])
+        # The windows of a piece all overlap, so its first and last lost one cover the others.
+        yield _spanning(places, piece[lost], back[lost], run_starts(piece[lost]), window)
+
+
+def _compare_pieces(pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """The pieces that a smaller rank has whole, and for all others how far from the anchor a repeat can reach."""
+    places, flank = pieces.places, pieces.flank
     extents = np.column_stack([places["after"], places["before"]]).view(np.uint8)
     keys = np.hstack([pieces.rows[:, flank:], pieces.rows[:, :flank], extents])
     order, runs = multikey_sort(keys.ravel(), np.arange(len(keys)) * keys.shape[1], keys.shape[1])
     copied = _outranked(places["rank"][order], runs)
 
     # Between unequal pieces, a window can repeat only as far as its suffix agrees with a neighbouring one.
-    distinct = keys.take(order[runs], axis=0)
-    agreed = np.pad((distinct[1:] != distinct[:-1]).argmax(axis=1), 1)
-    reach = np.zeros(len(pieces), np.int64)
+    agreed = np.zeros(len(runs) + 1, np.int16)
+    for first in range(0, len(runs), PIECES_PER_SORT):
+        distinct = keys.take(order[runs[first : first + PIECES_PER_SORT + 1]], axis=0)
+        agreed[first + 1 : first + len(distinct)] = (distinct[1:] != distinct[:-1]).argmax(axis=1)
+    reach = np.zeros(len(pieces), np.int16)
     reach[order] = np.repeat(np.maximum(agreed[1:], agreed[:-1]), np.diff(runs, append=len(order))) * ~copied
-    piece, back, starts = pieces.windows(reach)
-    window_order, window_runs = multikey_sort(pieces.rows.ravel(), starts, window)
-    lost = np.sort(window_order[_outranked(places["rank"][piece[window_order]], window_runs)])
-
-    # The windows of a piece all overlap, so its first and last lost one cover the others.
-    partly = _spanning(places, piece[lost], back[lost], run_starts(piece[lost]), window)
-    return np.concatenate([places.take(order[copied]), partly])
+    return order[copied], reach
 
 
 def _anchors(data: np.ndarray, window: int) -> np.ndarray:
@@ -192,13 +218,18 @@ def _outranked(ranks: np.ndarray, runs: np.ndarray) -> np.ndarray:
     return ranks > np.repeat(np.minimum.reduceat(ranks, runs), np.diff(runs, append=len(ranks)))
 
 
-def _batches(routed: Iterable[tuple[Pieces, np.ndarray]]) -> Iterator[list[tuple[Pieces, np.ndarray]]]:
-    batch, size = [], 0
+def _batches(routed: Iterable[tuple[Pieces, np.ndarray]]) -> Iterator[tuple[Pieces, np.ndarray]]:
+    """The pieces and their ranges, gathered in one buffer. Each batch overwrites the one before it."""
+    held, held_numbers, size = None, np.empty(PIECES_PER_DEAL, np.uint16), 0
     for pieces, numbers in routed:
-        batch.append((pieces, numbers))
-        size += len(pieces)
-        if size >= PIECES_PER_DEAL:
-            yield batch
-            batch, size = [], 0
+        if held is None:
+            held = Pieces(np.empty(PIECES_PER_DEAL, PLACE), np.empty((PIECES_PER_DEAL, pieces.rows.shape[1]), np.uint8))
+        first = 0
+        while count := min(len(pieces) - first, PIECES_PER_DEAL - size):
+            free, taken = slice(size, size + count), slice(first, first + count)
+            held.places[free], held.rows[free] = pieces.places[taken], pieces.rows[taken]
+            held_numbers[free], first, size = numbers[taken], taken.stop, free.stop % PIECES_PER_DEAL
+            if not size:
+                yield held, held_numbers
     if size:
-        yield batch
+        yield Pieces(held.places[:size], held.rows[:size]), held_numbers[:size]

@@ -2,13 +2,16 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
 
+from lapframe.llm import suffixes
+from lapframe.llm.arrays import bounds_of
 from lapframe.llm.multikey import multikey_sort
 from lapframe.llm.substring_dedup import SubstringSettings, dedup_substrings
-from lapframe.llm.suffixes import Pieces, cut_pieces, deal, window_keys
+from lapframe.llm.suffixes import Pieces, cut_pieces, deal, find_repeats, window_keys
 from tests.llm.support import documents, id_order, odd_documents, prose
 from tests.support import assert_same_rows
 
@@ -62,6 +65,42 @@ def test_one_string_in_every_document_is_spread_evenly():
     assert [len(Pieces.unpack(places, packed, 50)) for _, places, packed in blocks] == [300] * 3
 
 
+def pieces_of(texts):
+    encoded, ranks = [text.encode() for text in texts], np.arange(len(texts))
+    data, bounds = np.frombuffer(b"".join(encoded), np.uint8), bounds_of(list(map(len, encoded)))
+    return Pieces.joined(list(cut_pieces(data, bounds, ranks, np.zeros_like(ranks), 50)))
+
+
+def test_a_range_full_of_near_copies_is_sorted_in_little_memory():
+    draw, passage = np.random.default_rng(0), np.frombuffer(prose(3, 100).encode("ascii", "ignore")[:500], np.uint8)
+    edited = np.where(draw.random((6_000, 500)) < 0.03, draw.integers(33, 127, (6_000, 500), np.uint8), passage)
+    pieces = pieces_of([row.tobytes().decode() for row in edited])
+    tracemalloc.start()
+    try:
+        repeats, peak = find_repeats(pieces), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(np.unique(repeats["rank"])) > 5_900
+    assert peak < 50 * 2**20
+
+
+def test_sorting_a_range_in_parts_loses_no_repeat(monkeypatch):
+    monkeypatch.setattr(suffixes, "PIECES_PER_SORT", 7)
+    monkeypatch.setattr(suffixes, "WINDOWS_PER_SORT", 5)
+    texts = [text for _, text in overlapping_documents()]
+    repeats, expected = find_repeats(pieces_of(texts)).tolist(), brute_force(enumerate(texts), 50)
+    found = {(rank, at) for rank, _, anchor, before, after in repeats for at in range(anchor - before, anchor + after)}
+    assert found == {(rank, at) for rank, _, spans, _ in expected for span in spans for at in range(*span)}
+
+
+def test_dealing_in_several_batches_loses_no_window(monkeypatch):
+    monkeypatch.setattr(suffixes, "PIECES_PER_DEAL", 37)
+    pieces = pieces_of([text for _, text in overlapping_documents()])
+    keys, parts = np.sort(window_keys(pieces)[2]), map(pieces.take, np.split(np.arange(len(pieces)), [5, 5, 37, 200]))
+    dealt = [Pieces.unpack(places, data, 50) for blocks in deal(parts, keys[::900]) for _, places, data in blocks]
+    assert np.array_equal(np.sort(window_keys(Pieces.joined(dealt))[2]), keys)
+
+
 def test_tables_without_windows(spark):
     assert dedup_substrings(documents(spark, [])).isEmpty()
     short = documents(spark, [(1, None), (2, "é")])
