@@ -59,18 +59,26 @@ class LineHashing:
         draw = random.Random(self.seed)
         return [draw.getrandbits(31) | 1 for _ in range(self.bands * self.rows)]
 
-    def _shingle_set(self, text: str) -> Column:
-        """The distinct shingle hashes of a column. Bound to a variable, its bytes are not copied anew for each."""
+    def _shingle_hashes(self, text: str) -> Column:
+        """The shingle hashes of a column, with repeats. Bound to a variable, its bytes are not copied anew for each."""
         width = 4 * self.shingle_chars
         starts = f"sequence(1, greatest(length(points) - {width - 1}, 1), 4)"
         hashes = f"transform({starts}, start -> xxhash64(substr(points, start, {width})))"
-        return F.expr(f"array_distinct(transform(array(encode({text}, 'UTF-32')), points -> {hashes})[0]) AS {text}")
+        return F.expr(f"transform(array(encode({text}, 'UTF-32')), points -> {hashes})[0]")
 
     def _compare(self, pairs: DataFrame) -> DataFrame:
-        sets = pairs.select("left", "right", self._shingle_set("left_text"), self._shingle_set("right_text"))
-        sizes = sets.withColumn("shared", F.size(F.array_intersect("left_text", "right_text")))
-        return sizes.selectExpr("left", "right", "shared / (size(left_text) + size(right_text) - shared) AS similarity")
+        hashed = pairs.withColumns({text: self._shingle_hashes(text) for text in ("left_text", "right_text")})
+        # A union keeps the order of first appearance, so a mark between its sides also counts the left one's set.
+        sets = hashed.selectExpr(
+            "left",
+            "right",
+            "array_union(concat(left_text, array(0L)), right_text) AS marked",
+            "size(array_except(left_text, right_text)) AS left_only",
+        )
+        shared = "array_position(marked, 0L) - 1 - left_only"
+        return sets.selectExpr("left", "right", f"({shared}) / (size(marked) - 1) AS similarity")
 
     def _shingle_shares(self, texts: DataFrame) -> DataFrame:
-        sets = texts.withColumn("text", self._shingle_set("text")).withColumn("share", 1 / F.size("text"))
+        sets = texts.withColumn("text", F.array_distinct(self._shingle_hashes("text")))
+        sets = sets.withColumn("share", 1 / F.size("text"))
         return sets.select("node", "component", F.explode_outer("text").alias("shingle"), "share")

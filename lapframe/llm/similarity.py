@@ -112,7 +112,9 @@ def _mixed_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
 def _pairs_across_classes(unsettled: DataFrame, texts: DataFrame, measure: Measure) -> DataFrame:
     """The pairs of a bucket that lie in different classes and that neither bound rules out."""
     room = 1 / measure.threshold - 1 + ROUNDING
-    profiles = _profiles(unsettled, texts, measure).where(F.col("odds") <= room)
+    # Words that cannot be null are compared without testing for it in every meeting.
+    present = {f"word{word}": F.coalesce(f"word{word}", F.lit(0)) for word in range(BITMAP_WORDS)}
+    profiles = _profiles(unsettled, texts, measure).where(F.col("odds") <= room).withColumns(present)
     members = lookup(unsettled, profiles, ["node"], "inner").withColumn("slices", F.ceil(F.col("size") / SLICE_MEMBERS))
 
     # A text that takes more than half the room can only be similar to one that takes less.

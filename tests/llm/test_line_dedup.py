@@ -1,6 +1,8 @@
 """Fuzzy line deduplication against comparing all pairs of lines."""
 
+import re
 from functools import cache
+from itertools import product
 
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from lapframe.llm.corpus import after
 from lapframe.llm.line_dedup import dedup_lines
 from lapframe.llm.line_hashing import LineHashing
 from tests.llm.support import brute_force_classes, documents, id_order, odd_documents, prose, with_words_replaced
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, frame, plan_of
 
 
 @cache
@@ -42,6 +44,17 @@ def test_results_match_brute_force(spark):
     assert_same_rows(dedup_lines(documents(spark, rows)), expected)
 
 
+def test_two_set_operations_give_the_exact_similarity(spark):
+    line = prose(0, 30)
+    texts = [line, with_words_replaced(line, 4), line * 2, line[:60], prose(1, 30), "ab", "a" * 40, "😀é" * 9]
+    pairs = [(left, right, a, b) for (left, a), (right, b) in product(enumerate(texts), repeat=2)]
+    table = frame(spark, "left bigint, right bigint, left_text string, right_text string", pairs)
+    compared = LineHashing().measure().compare(table.repartition(2))
+    assert len(re.findall(r"array_(?:distinct|except|intersect|union)\(", plan_of(compared))) == 2
+    sets = [(left, right, shingles(a), shingles(b)) for left, right, a, b in pairs]
+    assert sorted(compared.collect()) == [(left, right, len(a & b) / len(a | b)) for left, right, a, b in sets]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert dedup_lines(documents(spark, [])).isEmpty()
 
