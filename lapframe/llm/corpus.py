@@ -9,11 +9,13 @@ cannot clash with a working column.
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapframe.operators.joins import lookup, not_matching
+from lapframe.session import setting
 from lapframe.workspace import materialize_table
 
 KEY_TYPE = "struct<no_id: boolean, doc_id: bigint, text_hash: bigint>"
@@ -61,6 +63,11 @@ def after(columns: Sequence[str], array: Column) -> Column:
     return F.when(F.hash(*columns).bitwiseOR(1) != 0, array)
 
 
+def unchecked_arithmetic(rows: DataFrame) -> AbstractContextManager[None]:
+    """A block in which integers wrap around. An expression keeps the mode in which it was analysed."""
+    return setting(rows.sparkSession, "spark.sql.ansi.enabled", "false")
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and free the shuffle files behind them, so that steps do not pile up."""
     return materialize_table(rows, free_shuffles=True)

@@ -16,6 +16,7 @@ from lapframe.llm.corpus import after, document_key, document_text, stage, texts
 from lapframe.llm.line_hashing import LineHashing
 from lapframe.llm.similarity import shared_buckets, similarity_classes
 from lapframe.operators.joins import lookup
+from lapframe.session import setting
 
 PADDING = " \t\r"
 
@@ -30,13 +31,18 @@ def dedup_lines(docs: DataFrame, hashing: LineHashing = LineHashing()) -> DataFr
     Blank lines always stay. A null text counts as one blank line. Documents without an id come last, and repeated
     rows count as one document and all get its result. An empty table gives no rows; other columns are ignored.
     """
-    removed = _repeated_lines(docs, hashing).groupBy("key").agg(F.collect_set("number").alias("removed"))
+    # Where one side of a join turns out to fit its tasks, Spark hashes that side instead of sorting both.
+    task_size = docs.sparkSession.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    with setting(docs.sparkSession, "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", task_size):
+        # Collecting sorts the lines by document, which is much faster if the first column tells documents apart.
+        by_document = _repeated_lines(docs, hashing).groupBy("key.text_hash", "key")
+        removed = stage(by_document.agg(F.collect_set("number").alias("removed")).select("key", "removed"))
     lines = F.split("text", "\n")
     remaining = F.transform(
         F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed"), lambda number: F.get("lines", number)
     )
     return (
-        texts_with(docs, stage(removed))
+        texts_with(docs, removed)
         .withColumn("lines", lines)
         .select(
             "doc_id",

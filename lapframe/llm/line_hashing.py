@@ -6,9 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapframe.llm.corpus import after
+from lapframe.llm.corpus import after, unchecked_arithmetic
 from lapframe.llm.similarity import Measure
-from lapframe.session import setting
 
 # Shingles are aggregated in groups, which share the cost of finding and updating their line's signature.
 SHINGLES_PER_ROW = 32
@@ -30,17 +29,18 @@ class LineHashing:
         width, slots = 2 * self.shingle_chars, range(SHINGLES_PER_ROW)
         firsts = F.expr(f"sequence(1, last, {2 * SHINGLES_PER_ROW})")
         shingles = (f"substr(units, least(first + {2 * slot}, last), {width})" for slot in slots)
+        # Spark computes a hash that all minima have in common once, and need not pass it to each of them.
         minima = [
-            F.expr(f"min(least({', '.join(f'hash{slot} * {factor}' for slot in slots)})) AS min{number}")
+            F.expr(f"min(least({', '.join(f'hash(shingle{slot}) * {factor}' for slot in slots)})) AS min{number}")
             for number, factor in enumerate(self._factors())
         ]
-        # The products are meant to wrap around. An expression keeps the mode in which it was analysed.
-        with setting(lines.sparkSession, "spark.sql.ansi.enabled", "false"):
+        # The products are meant to wrap around.
+        with unchecked_arithmetic(lines):
             signed = (
                 lines.select("digest.*", F.encode("text", "UTF-16LE").alias("units"))
                 .selectExpr("*", f"greatest(length(units) - {width - 1}, 1) AS last")
                 .withColumn("first", F.explode(after(["high", "low", "units"], firsts)))
-                .selectExpr("*", *(f"hash({shingle}) AS hash{slot}" for slot, shingle in enumerate(shingles)))
+                .selectExpr("*", *(f"{shingle} AS shingle{slot}" for slot, shingle in enumerate(shingles)))
                 .groupBy("high", "low")
                 .agg(F.count_if(F.col("first") == 1).alias("copies"), *minima)
             )
@@ -79,6 +79,7 @@ class LineHashing:
         return sets.selectExpr("left", "right", f"({shared}) / (size(marked) - 1) AS similarity")
 
     def _shingle_shares(self, texts: DataFrame) -> DataFrame:
-        sets = texts.withColumn("text", F.array_distinct(self._shingle_hashes("text")))
+        # Once the texts are dealt by node, their shingles can be grouped by node without being shuffled.
+        sets = texts.repartition("node").withColumn("text", F.array_distinct(self._shingle_hashes("text")))
         sets = sets.withColumn("share", 1 / F.size("text"))
         return sets.select("node", "component", F.explode_outer("text").alias("shingle"), "share")

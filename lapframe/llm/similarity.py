@@ -7,8 +7,8 @@ The classes are exactly those that comparing every two texts of every bucket wou
 2. Where a bucket still holds several classes, its texts outside the largest class meet those of other classes.
    If two texts lack the shares ``p`` and ``q`` of each other's shingles, their similarity is at most
    ``1 / (1 + p / (1 - p) + q / (1 - q))``. Two lower bounds on these shares spare most comparisons and lose no link:
-   what a text has to itself, which removes the members of a template or a much-quoted passage before any meeting,
-   and the difference of two small bitmaps, which is tested in a meeting before any text is fetched.
+   the difference of two small bitmaps, which is tested in a meeting before any text is fetched, and, in a crowded
+   bucket, what a text has to itself, which removes the members of a template or a much-quoted passage beforehand.
 
 Everything here is a join or a partial aggregate, so no bucket or class has to fit in one task.
 """
@@ -20,8 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapframe.llm.components import connected_components, renamed
-from lapframe.llm.corpus import stage
-from lapframe.operators.joins import lookup
+from lapframe.llm.corpus import stage, unchecked_arithmetic
+from lapframe.operators.joins import lookup, matching, not_matching
+
+# A bucket is crowded if it has more members than this, or if their bitmaps leave more pairs than there are members.
+SMALL_BUCKET = 1_024
 
 SLICE_MEMBERS = 2_048
 BITMAP_WORDS = 32
@@ -110,40 +113,68 @@ def _mixed_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _pairs_across_classes(unsettled: DataFrame, texts: DataFrame, measure: Measure) -> DataFrame:
-    """The pairs of a bucket that lie in different classes and that neither bound rules out."""
+    """The pairs of a bucket that lie in different classes and that no bound rules out."""
     room = 1 / measure.threshold - 1 + ROUNDING
-    # Words that cannot be null are compared without testing for it in every meeting.
-    present = {f"word{word}": F.coalesce(f"word{word}", F.lit(0)) for word in range(BITMAP_WORDS)}
-    profiles = _profiles(unsettled, texts, measure).where(F.col("odds") <= room).withColumns(present)
-    members = lookup(unsettled, profiles, ["node"], "inner").withColumn("slices", F.ceil(F.col("size") / SLICE_MEMBERS))
+    bitmaps = stage(_bitmaps(_shingles_of(unsettled, texts, measure)))
+    small = lookup(unsettled.where(F.col("size") <= SMALL_BUCKET), bitmaps, ["node"], "inner")
+    pairs = stage(_meet(small, small, ["bucket"], room))
+
+    # Own shares take a shuffle of every shingle, which pays only where bitmaps are too slow or rule out too little.
+    undecided = pairs.groupBy("bucket", "size").count().where(F.col("count") > F.col("size"))
+    large = unsettled.where(F.col("size") > SMALL_BUCKET)
+    crowded = stage(undecided.select("bucket").union(large.select("bucket").distinct()))
+    if crowded.isEmpty():
+        return pairs.select("left", "right")
+    crowds = stage(matching(unsettled, crowded, ["bucket"]))
+    profiles = _profiles(matching(bitmaps, crowds, ["node"]), _shingles_of(crowds, texts, measure))
+    pairs = not_matching(pairs, crowded, ["bucket"]).unionByName(_pairs_in_crowds(crowds, profiles, room))
+    return pairs.select("left", "right")
+
+
+def _pairs_in_crowds(crowds: DataFrame, profiles: DataFrame, room: float) -> DataFrame:
+    """The meetings, in slices, of those members whose own shares leave room for each other."""
+    members = lookup(crowds, profiles.where(F.col("odds") <= room), ["node"], "inner")
+    members = members.withColumn("slices", F.ceil(F.col("size") / SLICE_MEMBERS))
 
     # A text that takes more than half the room can only be similar to one that takes less.
     is_demanding = F.col("odds") > room / 2
-    askers = members.where(F.col("component") != F.col("majority")).withColumns(
-        {"slice": F.expr("explode(sequence(0L, slices - 1))"), "demanding": is_demanding}
-    )
+    askers = members.withColumns({"slice": F.expr("explode(sequence(0L, slices - 1))"), "demanding": is_demanding})
     suits = F.when(is_demanding, F.lit([False])).otherwise(F.lit([False, True]))
     offers = members.withColumns({"slice": F.pmod(F.xxhash64("node"), "slices"), "demanding": F.explode(suits)})
+    return _meet(askers, offers, ["bucket", "slice", "demanding"], room, f"asker.odds + offer.odds <= {room}D")
+
 
+def _meet(askers: DataFrame, offers: DataFrame, keys: list[str], room: float, condition: str = "true") -> DataFrame:
+    """The pairs from different classes whose bitmaps are close enough, each with its ``bucket`` and that one's size."""
+    # Words that cannot be null are compared without testing for it in every meeting.
+    present = {f"word{word}": F.coalesce(f"word{word}", F.lit(0)) for word in range(BITMAP_WORDS)}
     differing_bits = " + ".join(f"bit_count(asker.word{word} ^ offer.word{word})" for word in range(BITMAP_WORDS))
-    return (
-        askers.alias("asker")
-        .join(offers.alias("offer"), ["bucket", "slice", "demanding"])
+    askers = askers.where(F.col("component") != F.col("majority")).withColumns(present).alias("asker")
+    meetings = (
+        askers.join(offers.withColumns(present).alias("offer"), keys)
         .where("asker.component != offer.component AND (offer.component = offer.majority OR asker.node < offer.node)")
-        .where(f"asker.odds + offer.odds <= {room}D")
-        .where(f"({differing_bits}) * least(asker.least_share, offer.least_share) <= {2 * room / (2 + room)}D")
-        .selectExpr("least(asker.node, offer.node) AS left", "greatest(asker.node, offer.node) AS right")
+        .where(condition)
     )
+    # Counts of bits cannot overflow, and checking each addition would cost several times the rest of a meeting.
+    with unchecked_arithmetic(meetings):
+        least_share = "least(asker.least_share, offer.least_share)"
+        close = meetings.where(f"({differing_bits}) * {least_share} <= {2 * room / (2 + room)}D")
+    ends = "least(asker.node, offer.node) AS left", "greatest(asker.node, offer.node) AS right"
+    return close.selectExpr("bucket", "asker.size", *ends)
+
+
+def _shingles_of(members: DataFrame, texts: DataFrame, measure: Measure) -> DataFrame:
+    return measure.shingles(lookup(members.select("node", "component").distinct(), texts, ["node"]))
 
 
-def _profiles(unsettled: DataFrame, texts: DataFrame, measure: Measure) -> DataFrame:
+def _profiles(bitmaps: DataFrame, shingles: DataFrame) -> DataFrame:
     """Each node's bitmap and the ``odds`` of its own share.
 
-    That share bounds a node's similarity only to texts whose shingles were counted, so all unsettled nodes take part.
+    That share bounds a node's similarity only to texts whose ``shingles`` were counted, so it may be used only in
+    buckets of which all members take part.
     """
-    shingles = measure.shingles(lookup(unsettled.select("node", "component").distinct(), texts, ["node"]))
     share = F.coalesce("own_share", F.lit(0.0))
-    profiles = _bitmaps(shingles).join(_own_shares(shingles), "node", "left")
+    profiles = bitmaps.join(_own_shares(shingles), "node", "left")
     return stage(profiles.withColumn("odds", share / F.greatest(1 - share, F.lit(ROUNDING))).drop("own_share"))
 
 

@@ -3,8 +3,10 @@
 import random
 from hashlib import sha256
 
+import pytest
 from pyspark.sql import functions as F
 
+from lapframe.llm import similarity
 from lapframe.llm.components import connected_components
 from lapframe.llm.similarity import Measure, shared_buckets, similarity_classes
 from tests.llm.support import brute_force_classes
@@ -76,3 +78,27 @@ def test_a_text_in_a_crowded_bucket_is_linked_to_its_near_copy_outside(spark):
     )
     assert expected[0] == expected[1]
     assert partition({node: found.get(node, node) for node in expected}) == partition(expected)
+
+
+@pytest.mark.parametrize(("crowd", "template_words", "own_words"), [(1_030, 0, 20), (14, 6_000, 1_800)])
+def test_shingle_holders_are_counted_only_in_crowded_buckets(spark, monkeypatch, crowd, template_words, own_words):
+    # One crowd is too large to meet at once, and the other's texts are too long for their bitmaps.
+    template = {f"t{number}" for number in range(template_words)}
+    sets = [template | {f"own{node}-{number}" for number in range(own_words)} for node in range(crowd + 5)]
+    twins = {1: 2, crowd: 0, crowd + 2: crowd + 3}
+    for twin, original in twins.items():
+        sets[twin] = sets[original] | {"twin"}
+    # Twins meet within the crowd, across its edge and outside it. None of them is a pivot.
+    bands = {0: [0, 1], crowd - 1: [0, 1], crowd: [1], crowd + 1: [1], crowd + 2: [2], crowd + 3: [2], crowd + 4: [2]}
+    own_shares, counted = similarity._own_shares, set()
+
+    def watched(listed):
+        counted.update(row.node for row in listed.select("node").distinct().collect())
+        return own_shares(listed)
+
+    monkeypatch.setattr(similarity, "_own_shares", watched)
+    rows = [(node, bands.get(node, [0]), " ".join(words)) for node, words in enumerate(sets)]
+    table = frame(spark, "node bigint, bands array<bigint>, text string", rows)
+    found = dict(similarity_classes(shared_buckets(table), table, Measure(0.8, word_jaccard, shingles)).collect())
+    assert {members for members in partition(found) if len(members) > 1} == set(map(frozenset, twins.items()))
+    assert counted == set(range(crowd - 1))
