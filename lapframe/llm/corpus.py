@@ -54,7 +54,7 @@ def texts_with(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return lookup(docs.select(document_key(), document_id(), document_text()), findings, ["key"]).drop("key")
 
 
-def after(columns: Sequence[str], array: Column) -> Column:
+def after(columns: Sequence[Column | str], array: Column) -> Column:
     """``array`` itself, for exploding beside ``columns`` that are costly to compute.
 
     Generated code computes a column where it is first read. That is inside the loop over the elements, once for each,

@@ -31,9 +31,13 @@ def dedup_lines(docs: DataFrame, hashing: LineHashing = LineHashing()) -> DataFr
     Blank lines always stay. A null text counts as one blank line. Documents without an id come last, and repeated
     rows count as one document and all get its result. An empty table gives no rows; other columns are ignored.
     """
-    # Where one side of a join turns out to fit its tasks, Spark hashes that side instead of sorting both.
     task_size = docs.sparkSession.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    with setting(docs.sparkSession, "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", task_size):
+    with (
+        # Where one side of a join turns out to fit its tasks, Spark hashes that side instead of sorting both.
+        setting(docs.sparkSession, "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", task_size),
+        # The working tables are mostly hashes, for which Parquet would build dictionaries only to discard them.
+        setting(docs.sparkSession, "parquet.enable.dictionary", "false"),
+    ):
         # Collecting sorts the lines by document, which is much faster if the first column tells documents apart.
         by_document = _repeated_lines(docs, hashing).groupBy("key.text_hash", "key")
         removed = stage(by_document.agg(F.collect_set("number").alias("removed")).select("key", "removed"))

@@ -1,6 +1,7 @@
 """MinHash signatures and the exact Jaccard similarity of lines' character shingles, in DataFrame functions alone."""
 
 import random
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,10 @@ from lapframe.llm.corpus import after, unchecked_arithmetic
 from lapframe.llm.similarity import Measure
 
 # Shingles are aggregated in groups, which share the cost of finding and updating their line's signature.
-SHINGLES_PER_ROW = 32
+SHINGLES_PER_ROW = 16
+
+# Every group starts from the minima of its line's opening. It seldom beats them, which processors predict well.
+OPENING_SHINGLES = 32
 
 
 @dataclass(frozen=True)
@@ -24,25 +28,34 @@ class LineHashing:
     seed: int = 42
 
     def sketches(self, lines: DataFrame) -> DataFrame:
-        """Per ``digest`` of ``lines``, its ``copies`` and ``bands``. Tasks reduce their own copies before a shuffle."""
-        # Slicing a string takes time in proportion to the offset, so shingles are cut from fixed-width code units.
-        width, slots = 2 * self.shingle_chars, range(SHINGLES_PER_ROW)
-        firsts = F.expr(f"sequence(1, last, {2 * SHINGLES_PER_ROW})")
-        shingles = (f"substr(units, least(first + {2 * slot}, last), {width})" for slot in slots)
+        """Per ``digest`` of ``lines``, its ``copies`` and ``bands``. Only one copy of a line is cut into shingles."""
+        distinct = lines.groupBy("digest.high", "digest.low").agg(
+            F.count("*").alias("copies"), F.first("text").alias("text")
+        )
+        opening = self._shingles("1", OPENING_SHINGLES)
+        ceilings = {
+            f"ceiling{number}": F.expr(f"least({_products(opening, factor)})")
+            for number, factor in enumerate(self._factors())
+        }
+        firsts = F.expr(f"sequence(least({1 + 2 * OPENING_SHINGLES}, last), last, {2 * SHINGLES_PER_ROW})")
+        group = {f"shingle{slot}": F.expr(cut) for slot, cut in enumerate(self._shingles("first", SHINGLES_PER_ROW))}
         # Spark computes a hash that all minima have in common once, and need not pass it to each of them.
         minima = [
-            F.expr(f"min(least({', '.join(f'hash(shingle{slot}) * {factor}' for slot in slots)})) AS min{number}")
+            F.expr(f"min(least(ceiling{number}, {_products(group, factor)})) AS min{number}")
             for number, factor in enumerate(self._factors())
         ]
         # The products are meant to wrap around.
         with unchecked_arithmetic(lines):
             signed = (
-                lines.select("digest.*", F.encode("text", "UTF-16LE").alias("units"))
-                .selectExpr("*", f"greatest(length(units) - {width - 1}, 1) AS last")
-                .withColumn("first", F.explode(after(["high", "low", "units"], firsts)))
-                .selectExpr("*", *(f"{shingle} AS shingle{slot}" for slot, shingle in enumerate(shingles)))
-                .groupBy("high", "low")
-                .agg(F.count_if(F.col("first") == 1).alias("copies"), *minima)
+                distinct.select("high", "low", "copies", F.encode("text", "UTF-16LE").alias("units"))
+                .selectExpr("*", f"greatest(length(units) - {2 * self.shingle_chars - 1}, 1) AS last")
+                # Named twice in one step, each ceiling gets its own method. Together they are too long to compile.
+                .withColumns({**ceilings, "firsts": after(list(ceilings.values()), firsts)})
+                # An inner explode would add a filter for empty lists, which computes all ceilings once more.
+                .withColumn("first", F.explode_outer("firsts"))
+                .withColumns(group)
+                .groupBy("high", "low", "copies")
+                .agg(*minima)
             )
         bands = (
             F.xxhash64(F.lit(band), *(f"min{band * self.rows + row}" for row in range(self.rows)))
@@ -59,6 +72,11 @@ class LineHashing:
         draw = random.Random(self.seed)
         return [draw.getrandbits(31) | 1 for _ in range(self.bands * self.rows)]
 
+    def _shingles(self, first: str, count: int) -> list[str]:
+        """SQL for ``count`` shingles of ``units`` from the byte ``first`` on. Beyond the end, the last one repeats."""
+        # Slicing a string takes time in proportion to the offset, so shingles are cut from fixed-width code units.
+        return [f"substr(units, least({first} + {2 * slot}, last), {2 * self.shingle_chars})" for slot in range(count)]
+
     def _shingle_hashes(self, text: str) -> Column:
         """The shingle hashes of a column, with repeats. Bound to a variable, its bytes are not copied anew for each."""
         width = 4 * self.shingle_chars
@@ -83,3 +101,7 @@ class LineHashing:
         sets = texts.repartition("node").withColumn("text", F.array_distinct(self._shingle_hashes("text")))
         sets = sets.withColumn("share", 1 / F.size("text"))
         return sets.select("node", "component", F.explode_outer("text").alias("shingle"), "share")
+
+
+def _products(shingles: Iterable[str], factor: int) -> str:
+    return ", ".join(f"hash({shingle}) * {factor}" for shingle in shingles)

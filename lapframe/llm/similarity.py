@@ -10,13 +10,13 @@ The classes are exactly those that comparing every two texts of every bucket wou
    the difference of two small bitmaps, which is tested in a meeting before any text is fetched, and, in a crowded
    bucket, what a text has to itself, which removes the members of a template or a much-quoted passage beforehand.
 
-Everything here is a join or a partial aggregate, so no bucket or class has to fit in one task.
+Large buckets and classes pass only through joins and partial aggregates, so none has to fit in one task.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapframe.llm.components import connected_components, renamed
@@ -26,6 +26,10 @@ from lapframe.operators.joins import lookup, matching, not_matching
 # A bucket is crowded if it has more members than this, or if their bitmaps leave more pairs than there are members.
 SMALL_BUCKET = 1_024
 
+# A bucket is counted across tasks if it holds this many probes, which are one node in PROBE_STEP.
+LARGE_BUCKET_PROBES = 8
+PROBE_STEP = 128
+
 SLICE_MEMBERS = 2_048
 BITMAP_WORDS = 32
 ROUNDING = 1e-9
@@ -52,12 +56,20 @@ def shared_buckets(sketches: DataFrame) -> DataFrame:
     """The ``bucket``, ``node`` and bucket ``size`` of every membership but the lone ones.
 
     ``sketches`` is a stored table with one row per distinct text: a unique ``node`` number and its ``bands``, a list
-    of keys.
+    of keys. All memberships are counted exactly, in one shuffle; the probes decide only in which task.
     """
     memberships = sketches.select(F.explode("bands").alias("bucket"), "node")
-    sizes = stage(memberships.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1))
-    # The shared buckets are few and unique, so hashing them spares sorting all memberships.
-    return stage(memberships.join(sizes.hint("shuffle_hash"), "bucket"))
+    probes = memberships.where(F.pmod(F.xxhash64("node"), F.lit(PROBE_STEP)) == 0)
+    large = stage(probes.groupBy("bucket").agg(F.count("*").alias("probes")).where(f"probes >= {LARGE_BUCKET_PROBES}"))
+
+    # A window over one number is sorted by radix. Members of large buckets are scattered over it and left uncounted.
+    in_large = F.isnotnull("probes")
+    scattered = F.when(in_large, F.xxhash64("bucket", "node")).otherwise(F.col("bucket"))
+    size = F.count_if(~in_large).over(Window.partitionBy(scattered))
+    counted = lookup(memberships, large, ["bucket"]).withColumn("size", size)
+    shared = stage(counted.where(in_large | (F.col("size") > 1)))
+    totals = shared.where(in_large).groupBy("bucket").agg(F.count("*").alias("total"))
+    return stage(lookup(shared, totals, ["bucket"]).selectExpr("bucket", "node", "coalesce(total, size) AS size"))
 
 
 def similarity_classes(members: DataFrame, texts: DataFrame, measure: Measure) -> DataFrame:

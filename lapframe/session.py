@@ -30,13 +30,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a session setting another ``value`` for the length of a block."""
-    before = spark.conf.get(name)
+    """Give a session setting another ``value`` for the length of a block. One that was not set is unset again."""
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def rows_per_task(spark: SparkSession) -> int:

@@ -6,7 +6,7 @@ from itertools import product
 
 from pyspark.sql import functions as F
 
-from lapframe.llm.corpus import after
+from lapframe.llm.corpus import after, unchecked_arithmetic
 from lapframe.llm.line_dedup import dedup_lines
 from lapframe.llm.line_hashing import LineHashing
 from tests.llm.support import brute_force_classes, documents, id_order, odd_documents, prose, with_words_replaced
@@ -33,6 +33,20 @@ def brute_force(rows):
     return [results[row] for row in rows]
 
 
+def digested(spark, texts):
+    lines = frame(spark, "text string", [(text,) for text in texts]).repartition(4)
+    return lines.selectExpr("text", "struct(xxhash64(text) AS high, 0L AS low) AS digest")
+
+
+def exploded_rows(rows):
+    """How many rows the last explode made while ``rows``, a plan without joins or adaptive steps, were computed."""
+    rows.collect()
+    step = rows._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Generate":
+        step = step.children().head()
+    return step.longMetric("numOutputRows").value()
+
+
 def test_results_match_brute_force(spark):
     base, template = prose(0, 60), prose(1, 40)
     chain = [with_words_replaced(base, *range(0, 5 * edits, 5)) for edits in range(9)]
@@ -69,6 +83,39 @@ def test_a_signature_depends_on_the_set_of_shingles_alone(spark):
     assert spark.conf.get("spark.sql.ansi.enabled") == "true"
 
 
+def test_a_signature_holds_the_minima_over_all_shingles(spark):
+    hashing, lines = LineHashing(), digested(spark, [prose(length, 60)[:length] for length in range(1, 150)])
+    starts = "sequence(1, greatest(length(text) - 7, 1))"
+    hashes = f"transform({starts}, start -> hash(encode(substr(text, start, 8), 'UTF-16LE')))"
+    minima = [f"array_min(transform({hashes}, value -> value * {factor}))" for factor in hashing._factors()]
+    bands = (f"xxhash64({band}, {', '.join(minima[4 * band : 4 * band + 4])})" for band in range(9))
+    with unchecked_arithmetic(lines):
+        expected = lines.selectExpr("digest", "1L", f"array({', '.join(bands)})").collect()
+    assert sorted(hashing.sketches(lines).collect()) == sorted(expected)
+
+
+def test_copies_of_a_line_are_cut_into_shingles_once(spark, configure):
+    configure({"spark.sql.adaptive.enabled": False})
+    once, often = (LineHashing().sketches(digested(spark, [prose(0, 60)] * copies)) for copies in (1, 200))
+    assert exploded_rows(often) == exploded_rows(once) > 0
+    assert [row.copies for row in often.collect()] == [200]
+
+
+def test_signatures_need_no_method_that_is_too_long_for_the_jvm_to_compile(spark, configure, capsys):
+    configure({"spark.sql.adaptive.enabled": False})
+    LineHashing().sketches(digested(spark, [prose(0, 60)])).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out)]
+    assert 0 < min(sizes) <= max(sizes) < 8_000
+
+
+def test_the_settings_of_the_session_are_left_as_they_were(spark, configure):
+    configure({"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "1m"})
+    docs = documents(spark, [(1, "Home\nHome")])
+    before = spark.conf.getAll
+    assert_same_rows(dedup_lines(docs), [(1, 2, [1], "Home")])
+    assert spark.conf.getAll == before
+
+
 def test_costly_columns_are_computed_before_the_loop_over_elements(spark, capsys):
     rows = spark.range(2).selectExpr("id", "crc32(string(nullif(id, 0))) AS costly")
     exploded = rows.select(F.isnull("costly"), F.explode(after(["costly"], F.sequence(F.lit(0), "id"))))
